@@ -62,42 +62,38 @@ def is_stop_word(token: Column) -> Column:
 
 
 def _alternation(words) -> str:
-    return "(" + "|".join(sorted(words, key=lambda w: (-len(w), w))) + ")$"
+    return "|".join(sorted(words, key=lambda w: (-len(w), w)))
+
+
+# Marker put between a word's head and its region; never part of a token.
+_MARK = "\u0001"
+
+
+def _stem_patterns() -> tuple[str, ...]:
+    v, nv = f"[{VOWELS}]", f"[^{VOWELS}]"
+    s_end = f"[{S_ENDING_LETTERS}]"
+    region_start = f"[^{_MARK}]*{_MARK}"
+    step1 = (f"^(?:({region_start}.*?)(?:{_alternation(MAIN_SUFFIXES)})"
+             f"|(.*{s_end}{_MARK}|{region_start}.*{s_end})s)$")
+    step2 = f"^({region_start}.*(?=(?:{_alternation(CONSONANT_PAIRS)})$).).$"
+    step3 = f"^({region_start}.*?)(?:(?:lig|ig|els)|(lös)t|(full)t)$"
+    return (f"^(.*?{v}{nv})", f"^([^{_MARK}]{{2}}){_MARK}(.)", f"^([^{_MARK}]*)$", step1, step2, step3)
 
 
 def swedish_stem(token: Column) -> Column:
     """Snowball Swedish stem of a lower-case token.
 
     The region starts after the first non-vowel that follows a vowel, and no earlier than the
-    fourth letter; each step removes the longest listed ending lying wholly in the region.
+    fourth letter. A marker character is put at the region's start, so each step is one
+    end-anchored ``regexp_replace`` whose lazy prefix makes it remove the longest listed ending
+    lying wholly after the marker. Each step reads the previous one once, so the expression
+    stays small enough for whole-stage code generation.
     """
-    n = F.length(token)
-    head_match = F.regexp_extract(token, f"^(.*?[{VOWELS}][^{VOWELS}])", 1)
-    p1 = (
-        F.when(n < 3, n)
-        .when(head_match == "", n)
-        .otherwise(F.greatest(F.length(head_match), F.lit(3)))
-    )
-    head = token.substr(F.lit(1), p1)
-    region = token.substr(p1 + 1, n)
-
-    def without_last(s: Column, k: Column) -> Column:
-        return s.substr(F.lit(1), F.length(s) - k)
-
-    m1 = F.regexp_extract(region, _alternation(MAIN_SUFFIXES + ["s"]), 1)
-    before_s = token.substr(n - 1, F.lit(1))
-    r1 = (
-        F.when(m1 == "", region)
-        .when(m1 == "s", F.when(before_s.isin(list(S_ENDING_LETTERS)), without_last(region, F.lit(1)))
-              .otherwise(region))
-        .otherwise(without_last(region, F.length(m1)))
-    )
-    m2 = F.regexp_extract(r1, _alternation(CONSONANT_PAIRS), 1)
-    r2 = F.when(m2 == "", r1).otherwise(without_last(r1, F.lit(1)))
-    m3 = F.regexp_extract(r2, _alternation(OTHER_SUFFIXES), 1)
-    r3 = (
-        F.when(m3 == "", r2)
-        .when(m3.isin("löst", "fullt"), without_last(r2, F.lit(1)))
-        .otherwise(without_last(r2, F.length(m3)))
-    )
-    return F.concat(head, r3)
+    head, short_head, no_region, step1, step2, step3 = _stem_patterns()
+    w = F.regexp_replace(token, head, f"$1{_MARK}")
+    w = F.regexp_replace(w, short_head, f"$1$2{_MARK}")
+    w = F.regexp_replace(w, no_region, f"$1{_MARK}")
+    w = F.regexp_replace(w, step1, "$1$2")
+    w = F.regexp_replace(w, step2, "$1")
+    w = F.regexp_replace(w, step3, "$1$2$3")
+    return F.replace(w, F.lit(_MARK), F.lit(""))
