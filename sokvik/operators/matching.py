@@ -356,6 +356,17 @@ def _proximity_udf(slop: int):
     return weight
 
 
+@F.pandas_udf(T.DoubleType())
+def _proximity_weight_udf(lists: pd.Series, slop: pd.Series) -> pd.Series:
+    return pd.Series([_proximity_weight([(e["qoff"], e["positions"]) for e in ls], int(s))
+                      for ls, s in zip(lists, slop)], dtype="float64")
+
+
+def _proximity_udf_col(lists: Column, slop: Column) -> Column:
+    """Proximity weight of per-term position lists, with the slop taken per row."""
+    return _proximity_weight_udf(lists, slop)
+
+
 def match_proximity(ix: SearchIndex, text: str, slop: int, fields=TEXT_FIELDS) -> DataFrame:
     """Terms within ``slop`` of their query arrangement, in one field.
 

@@ -147,3 +147,34 @@ def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.union_sources(ingest_archives(spark, base_dir), ingest_catalog(spark, base_dir))
+
+
+# --- reference SQL (DuckDB, tables as views named after them) ------------------------------------
+
+FLAT_PAGE_TEXT_SQL = """
+SELECT pdf_url, page_no, translate(text, chr(13) || chr(10), '  ') AS text FROM page_texts
+"""
+
+CLEAN_PAGE_TEXT_SQL = """
+SELECT pdf_url, page_no, regexp_replace(translate(text, chr(13) || chr(10), '  '), '(- och)|- ', '\\1', 'g') AS text
+FROM page_texts
+"""
+
+ASSEMBLED_PAGES_SQL = """
+SELECT pdf_url, count(DISTINCT page_no)::BIGINT AS n_pages,
+       coalesce(string_agg(text, '' ORDER BY page_no, text), '') AS text
+FROM (SELECT DISTINCT pdf_url, page_no, text FROM page_texts) GROUP BY pdf_url
+"""
+
+UNSTORED_MEMBERS_SQL = """
+SELECT path, member, upper(regexp_replace(member, '\\.[^.]*$', '')) AS id, landed_at
+FROM archive_members
+WHERE upper(regexp_replace(member, '\\.[^.]*$', '')) NOT IN (SELECT id FROM document_store)
+"""
+
+FIRST_MEMBER_VERSIONS_SQL = """
+SELECT id, path, member, landed_at, content FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at, path, member, content) AS rn
+  FROM (SELECT upper(regexp_replace(member, '\\.[^.]*$', '')) AS id, * FROM archive_members))
+WHERE rn = 1
+"""

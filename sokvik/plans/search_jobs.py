@@ -252,3 +252,124 @@ def front_page_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     meta = stored_index(spark, base_dir).docs.select("id", "title")
     return (res.hits.select("rank", "id", "citation", "is_appendix").join(meta, "id")
             .select("rank", "id", "citation", "title", "is_appendix"))
+
+
+def batch_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every logged search request, query string included: total, facets and page of hits."""
+    from sokvik.operators.batch import batch_search as run
+    from sokvik.sources.tables import read_search_requests
+
+    return run(stored_index(spark, base_dir), read_search_requests(spark, base_dir))
+
+
+# --- reference SQL (DuckDB, tables as views named after them) ------------------------------------
+
+YEAR_NUMBER_KEY_SQL = """
+SELECT id, CAST(year AS VARCHAR) || ':' || lpad(d, CAST(greatest(3, length(d)) AS INTEGER), '0') AS year_number_sort
+FROM (SELECT id, year, regexp_replace(coalesce(number, ''), '\\P{Nd}', '', 'g') AS d FROM document_store)
+"""
+
+SEARCH_DOCUMENTS_SQL = """
+SELECT id, year, number, id || ' ' || CAST(year AS VARCHAR) || ':' || number AS id_year_number,
+       CAST(year AS VARCHAR) || ':' || lpad(d, CAST(greatest(3, length(d)) AS INTEGER), '0') AS year_number_sort,
+       title, title AS title_sort, url, urn, full_text, type, related_id
+FROM (SELECT *, regexp_replace(coalesce(number, ''), '\\P{Nd}', '', 'g') AS d FROM document_store)
+"""
+
+CITATION_LABELS_SQL = """
+SELECT id,
+       CASE type WHEN 'sou' THEN 'SOU' WHEN 'ds' THEN 'Ds' ELSE type END AS type_label,
+       CASE type WHEN 'sou' THEN 'SOU' WHEN 'ds' THEN 'Ds' ELSE type END || ' ' || CAST(year AS VARCHAR)
+         || ':' || number AS citation,
+       'https://lagtext.example.org/' || type || '/' || CAST(year AS VARCHAR) || ':' || number AS link
+FROM document_store
+"""
+
+MATCH_ALL_SQL = "SELECT id, 1.0::DOUBLE AS score FROM document_store"
+
+MATCH_YEAR_RANGE_SQL = "SELECT id, 1.0::DOUBLE AS score FROM document_store WHERE year BETWEEN 1970 AND 1976"
+
+MATCH_YEAR_SQL = "SELECT id, 1.0::DOUBLE AS score FROM document_store WHERE year = 2007"
+
+MATCH_URN_EXISTS_SQL = "SELECT id, 1.0::DOUBLE AS score FROM document_store WHERE urn IS NOT NULL"
+
+LINK_PARENTS_SQL = """
+SELECT c.id, c.related_id, p.id AS parent_id, p.title AS parent_title
+FROM document_store c LEFT JOIN document_store p ON upper(c.related_id) = upper(p.id)
+WHERE c.related_id IS NOT NULL AND c.related_id <> ''
+"""
+
+SANITIZED_TITLES_SQL = """
+SELECT id, replace(replace(replace(replace(replace(title, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'),
+       '&lt;em&gt;', '<em>'), '&lt;/em&gt;', '</em>') AS clean
+FROM document_store
+"""
+
+YEAR_NUMBER_ORDER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY year_number_sort DESC, id) AS INTEGER) AS rank, id, year_number_sort
+FROM (""" + YEAR_NUMBER_KEY_SQL + """)
+"""
+
+TITLE_ORDER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY title DESC, id) AS INTEGER) AS rank, id, title FROM document_store
+"""
+
+SECOND_PAGE_SQL = """
+WITH r AS (""" + YEAR_NUMBER_ORDER_SQL + """)
+SELECT rank, id, CAST(least(2, ceil((SELECT count(*) FROM r) / 12.0)) AS INTEGER) AS page
+FROM r WHERE rank > 12 * (least(2, ceil((SELECT count(*) FROM r) / 12.0)) - 1)
+  AND rank <= 12 * least(2, ceil((SELECT count(*) FROM r) / 12.0))
+"""
+
+SOU_2000S_COUNT_SQL = """
+SELECT count(*)::BIGINT AS total, CAST(ceil(count(*) / 12.0) AS BIGINT) AS pages
+FROM document_store WHERE type = 'sou' AND year >= 2000 AND year < 2010
+"""
+
+TYPE_FACET_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, type) AS INTEGER) AS rank, type AS tag,
+       count(*)::BIGINT AS count, type IN ('sou') AS selected
+FROM document_store WHERE type IS NOT NULL GROUP BY type ORDER BY count(*) DESC, type LIMIT 10
+"""
+
+YEAR_BUCKETS_SQL = """
+SELECT * FROM (VALUES (0, '1922-1929', 1922, 1930), (1, '1930-1939', 1930, 1940), (2, '1940-1949', 1940, 1950),
+  (3, '1950-1959', 1950, 1960), (4, '1960-1969', 1960, 1970), (5, '1970-1979', 1970, 1980),
+  (6, '1980-1989', 1980, 1990), (7, '1990-1999', 1990, 2000), (8, '2000-2009', 2000, 2010),
+  (9, '2010-2019', 2010, 2020), (10, '2020-', 2020, 2030)) AS b(bucket_no, label, lo, hi)
+"""
+
+YEAR_FACET_SQL = """
+SELECT b.label, b.lo, b.hi, count(d.id)::BIGINT AS count, b.label IN ('2000-2009') AS selected
+FROM (""" + YEAR_BUCKETS_SQL + """) b LEFT JOIN document_store d ON d.year >= b.lo AND d.year < b.hi
+GROUP BY b.bucket_no, b.label, b.lo, b.hi
+"""
+
+DS_HITS_SQL = "SELECT id, 1.0::DOUBLE AS score FROM document_store WHERE type IN ('ds')"
+
+SEVENTIES_AND_2000S_SQL = """
+SELECT id, 1.0::DOUBLE AS score FROM document_store
+WHERE (year >= 1970 AND year < 1980) OR (year >= 2000 AND year < 2010)
+"""
+
+FACETS_DS_2000S_SQL = """
+WITH t AS (
+  SELECT type AS tag, count(*)::BIGINT AS count FROM document_store
+  WHERE type IS NOT NULL AND year >= 2000 AND year < 2010 GROUP BY type ORDER BY count DESC, tag LIMIT 10),
+y AS (
+  SELECT b.label AS tag, count(d.id)::BIGINT AS count
+  FROM (""" + YEAR_BUCKETS_SQL + """) b LEFT JOIN document_store d
+    ON d.year >= b.lo AND d.year < b.hi AND d.type IN ('ds')
+  GROUP BY b.label)
+SELECT 'type' AS facet, tag, count, tag IN ('ds') AS selected FROM t
+UNION ALL SELECT 'year', tag, count, tag IN ('2000-2009') FROM y
+"""
+
+PRUNED_YEAR_FACET_SQL = """
+WITH y AS (
+  SELECT b.label AS tag, count(d.id)::BIGINT AS count
+  FROM (""" + YEAR_BUCKETS_SQL + """) b LEFT JOIN document_store d ON d.year >= b.lo AND d.year < b.hi
+  GROUP BY b.label)
+SELECT CAST(row_number() OVER (ORDER BY tag DESC) AS INTEGER) AS rank, tag, count, false AS selected
+FROM y WHERE count >= 2
+"""

@@ -60,21 +60,25 @@ def _relative(path: str, folder: str) -> str:
     return plain[i + len(marker):].lstrip("/") if i >= 0 else plain
 
 
-def _unzip_batches(folder: str):
+def _unzip_batches(folder: str, carry: tuple[str, ...] = ()):
+    """A ``mapInPandas`` function: one row per zip member, or one error row per bad archive."""
+    columns = ["path", "member", "content", "error", *carry]
+
     def unzip(batches):
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for i, (path, content) in enumerate(zip(pdf["path"], pdf["content"])):
                 rel = _relative(path, folder)
+                extra = tuple(pdf[c].iloc[i] for c in carry)
                 try:
                     with zipfile.ZipFile(io.BytesIO(content)) as zf:
                         for info in zf.infolist():
                             if info.is_dir():
                                 continue
-                            out.append((rel, info.filename, zf.read(info), None))
+                            out.append((rel, info.filename, zf.read(info), None, *extra))
                 except Exception as exc:
-                    out.append((rel, None, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["path", "member", "content", "error"])
+                    out.append((rel, None, None, f"{type(exc).__name__}: {exc}", *extra))
+            yield pd.DataFrame(out, columns=columns)
     return unzip
 
 
