@@ -87,14 +87,22 @@ def stem_vocabulary(tokens: DataFrame) -> DataFrame:
     return tokens.select("token").distinct().select("token", A.swedish_stem(F.col("token")).alias("stem"))
 
 
-def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+def _partitions(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None) -> DataFrame:
     """Per term, field and document: tf, sorted positions and the field's non-stop length.
 
-    ``dl`` is computed on the document row before exploding, so it needs no join; the stem is
-    computed per occurrence inside code generation, which avoids a join with the vocabulary.
+    Documents are first hash-partitioned by ``id``: analysis then runs in parallel however
+    the input files are laid out, and the grouping by ``(term, field, id)`` needs no second
+    shuffle, because partitioning on ``id`` already clusters it. ``dl`` is computed on the
+    document row before exploding, and the stem per occurrence inside code generation, so
+    neither needs a join.
     """
     stop = list(A.swedish_stop_words())
-    rows = _field_rows(search_docs, fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
+    n = partitions or _partitions(search_docs.sparkSession)
+    rows = _field_rows(search_docs.repartition(n, "id"), fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
     rows = rows.withColumn("dl", F.size(F.filter("toks", lambda t: ~t.isin(stop))).cast("int"))
     occ = rows.select("id", "field", "dl", F.posexplode("toks").alias("pos", "token"))
     occ = occ.where(~F.col("token").isin(stop)).withColumn("term", A.swedish_stem(F.col("token")))
@@ -158,15 +166,16 @@ def build_index(docs: DataFrame) -> SearchIndex:
 def write_index(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Analyse ``docs`` and write the index tables under ``path``.
 
+    Search documents are written hash-spread by ``id`` (the stored table may be one file).
     Postings are range-partitioned on ``(term, id)`` (a hot term spreads over several files)
     and sorted by term inside each file, so Parquet statistics prune a term lookup.
     """
     spark = docs.sparkSession
+    n = _partitions(spark)
     sdocs = to_search_documents(docs)
-    sdocs.write.mode(mode).parquet(f"{path}/docs")
+    sdocs.repartition(n, "id").write.mode(mode).parquet(f"{path}/docs")
     sdocs = spark.read.parquet(f"{path}/docs")
-    postings = build_postings(sdocs)
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    postings = build_postings(sdocs, partitions=n)
     (postings.repartitionByRange(n, "term", "id")
      .sortWithinPartitions("term", "field", "id")
      .write.mode(mode).parquet(f"{path}/postings"))
