@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+from urllib.parse import urlparse
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -52,12 +53,17 @@ class ArchiveRead:
     unreadable: DataFrame
 
 
+def _plain(uri: str) -> str:
+    """A URI without its scheme: ``host/path`` for remote stores, ``path`` for local files."""
+    p = urlparse(uri)
+    body = p.path if p.scheme in ("", "file") else p.netloc + p.path
+    return body.strip("/")
+
+
 def _relative(path: str, folder: str) -> str:
-    marker = folder.split("://", 1)[-1].lstrip("/").rstrip("/")
-    plain = path.split("://", 1)[-1]
-    plain = plain.split(":", 1)[-1] if plain.startswith("file:") else plain
-    i = plain.find(marker)
-    return plain[i + len(marker):].lstrip("/") if i >= 0 else plain
+    """``path`` relative to ``folder``, whatever scheme either is written with."""
+    plain, base = _plain(path), _plain(folder)
+    return plain[len(base):].lstrip("/") if plain.startswith(base) else plain
 
 
 def _unzip_batches(folder: str, carry: tuple[str, ...] = ()):
