@@ -170,18 +170,17 @@ def validation_reason_col() -> Column:
 def flag_duplicates(df: DataFrame, key: str = "id", order=MEMBER_ORDER) -> DataFrame:
     """Add ``_dup``: true for every row of a key but its first in ``order``.
 
-    The first order value per key comes from a grouped ``min`` (skew-safe); only rows tied
-    with it, i.e. exact repeats, are numbered with a window, and those groups stay small.
+    The input is checkpointed once, so the upstream work is not repeated by the branches
+    below. The first order value per key comes from a grouped ``min`` (partially aggregated,
+    so a hot key is not gathered in one task); only exact repeats of a full order value are
+    numbered with a window, and those groups stay small.
     """
-    firsts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
-    j = df.join(firsts, key, "left")
-    tie = F.coalesce(F.struct(*order) == F.col("_first"), F.lit(False))
-    j = j.withColumn("_tie", tie)
-    ties = j.where(F.col("_tie")).withColumn(
-        "_n", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    rest = j.where(~F.col("_tie")).withColumn("_n", F.lit(2))
-    out = ties.unionByName(rest)
-    return out.withColumn("_dup", F.col(key).isNotNull() & (F.col("_n") > 1)).drop("_first", "_tie", "_n")
+    base = df.checkpoint()
+    firsts = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
+    j = base.join(firsts, key, "left")
+    repeat_no = F.row_number().over(Window.partitionBy(key, *order).orderBy(*order))
+    not_first = F.coalesce(F.struct(*order) != F.col("_first"), F.lit(False)) | (repeat_no > 1)
+    return j.withColumn("_dup", F.col(key).isNotNull() & not_first).drop("_first")
 
 
 def validate_documents(candidates: DataFrame, order=MEMBER_ORDER) -> DataFrame:
