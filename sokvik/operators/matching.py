@@ -188,7 +188,10 @@ def match_not(ix: SearchIndex, keep: str | None, exclude: str) -> DataFrame:
 
 
 def match_group(ix: SearchIndex, all_of=(), any_of=(), none_of=()) -> DataFrame:
-    """All of ``all_of``, at least one of ``any_of`` (when given) and none of ``none_of``."""
+    """All of ``all_of``, at least one of ``any_of`` (when given) and none of ``none_of``.
+
+    Stop words drop out of every list first; a list left empty imposes nothing.
+    """
     spark = ix.spark
     t_all = analyse_words(spark, all_of)
     t_any = analyse_words(spark, any_of)
@@ -196,12 +199,8 @@ def match_group(ix: SearchIndex, all_of=(), any_of=(), none_of=()) -> DataFrame:
     excluded = (ix.postings.where(F.col("term").isin(t_none) & F.col("field").isin(list(TEXT_FIELDS)))
                 .select("id") if t_none else None)
     if not t_all and not t_any:
-        if any_of and not all_of:
-            return empty_matches(spark)
         base = match_all(ix)
         return base if excluded is None else base.join(excluded, "id", "left_anti")
-    if any_of and not t_any:
-        return empty_matches(spark)
     terms = list(dict.fromkeys(t_all + t_any))
     ts = term_scores(ix, terms)
     in_all = F.col("term").isin(t_all) if t_all else F.lit(False)

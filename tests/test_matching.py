@@ -38,6 +38,8 @@ def ids(df):
     (lambda ix: M.match_not(ix, None, "hund"), ["G1", "G2", "G4", "G5", "G7"]),
     (lambda ix: M.match_group(ix, ["veterinär"], ["katt", "havsörn"], []), ["G3"]),
     (lambda ix: M.match_group(ix, [], [], ["hund"]), ["G1", "G2", "G4", "G5", "G7"]),
+    (lambda ix: M.match_group(ix, ["veterinär"], ["och"], []), ["G3"]),
+    (lambda ix: M.match_group(ix, [], ["och"], ["hund"]), ["G1", "G2", "G4", "G5", "G7"]),
     (lambda ix: M.match_phrase(ix, "katter i träd"), ["G1"]),
     (lambda ix: M.match_phrase(ix, "katter träd"), []),
     (lambda ix: M.match_phrase(ix, "i"), []),
