@@ -36,6 +36,23 @@ def test_incremental_equals_rebuilt(spark):
     assert not any(r[2] == "G2" and r[0] == "integritet" for r in _postings(inc))
 
 
+def test_new_ids_are_added_as_deltas(spark):
+    docs = golden_docs(spark)
+    root = scratch_path(spark, "ix-delta")
+    S.rebuild_index(spark, docs.where(F.col("id").isin("G1", "G2")), root)
+    S.upsert_index(spark, root, docs.where(F.col("id").isin("G3", "G4")))
+    v = S.upsert_index(spark, root, docs.where(F.col("id").isin("G5", "G6", "G7")))
+    assert len(S._manifest(spark, v)["postings"]) == 3
+    full_root = scratch_path(spark, "ix-delta-full")
+    S.rebuild_index(spark, docs, full_root)
+    inc, full = S.open_index(spark, root), S.open_index(spark, full_root)
+    assert _postings(inc) == _postings(full)
+    assert _stats(inc) == _stats(full)
+    assert sorted(r["id"] for r in inc.docs.collect()) == sorted(r["id"] for r in full.docs.collect())
+    v2 = S.upsert_index(spark, root, docs.where(F.col("id") == "G1").withColumn("title", F.lit("Ny")))
+    assert len(S._manifest(spark, v2)["postings"]) == 1
+
+
 def test_uncommitted_versions_are_invisible(spark):
     root = scratch_path(spark, "ix-commit")
     assert S.open_index(spark, root) is None
