@@ -7,8 +7,6 @@ Everything here runs inside the JVM, so it stays in whole-stage code generation.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,12 +32,20 @@ CONSONANT_PAIRS = "dd gd nn dt gt kt tt".split()
 OTHER_SUFFIXES = "lig ig els löst fullt".split()
 
 
-@lru_cache(maxsize=1)
-def swedish_stop_words() -> tuple[str, ...]:
-    """Snowball's Swedish stop-word list, as shipped with Spark ML."""
-    from pyspark.ml.feature import StopWordsRemover
+# Snowball's Swedish stop-word list (114 words), as shipped with Spark ML's StopWordsRemover.
+SWEDISH_STOP_WORDS = tuple("""
+och det att i en jag hon som han på den med var sig för så till är men ett om hade de av icke mig du
+henne då sin nu har inte hans honom skulle hennes där min man ej vid kunde något från ut när efter upp
+vi dem vara vad över än dig kan sina här ha mot alla under någon eller allt mycket sedan ju denna själv
+detta åt utan varit hur ingen mitt ni bli blev oss din dessa några deras blir mina samma vilken er sådan
+vår blivit dess inom mellan sådant varför varje vilka ditt vem vilket sitta sådana vart dina vars vårt
+våra ert era vilkas
+""".split())
+
 
-    return tuple(StopWordsRemover.loadDefaultStopWords("swedish"))
+def swedish_stop_words() -> tuple[str, ...]:
+    """The Swedish stop-word list used for documents and queries."""
+    return SWEDISH_STOP_WORDS
 
 
 def tokens_of(text: Column) -> Column:
@@ -66,18 +72,29 @@ def _alternation(words) -> str:
 
 
 # Marker put between a word's head and its region; never part of a token.
-_MARK = "\u0001"
+MARK = "\u0001"
+
 
+def stem_steps() -> list[tuple[str, tuple[int, ...], bool]]:
+    """The stemmer as ``(pattern, groups, mark)`` steps of an end-anchored regex replace.
 
-def _stem_patterns() -> tuple[str, ...]:
+    Each step replaces the whole match by the listed groups in order, followed by the region
+    marker when ``mark`` is set. The patterns use no lookaround, so the same steps run in
+    Java's and in RE2's regex engines.
+    """
     v, nv = f"[{VOWELS}]", f"[^{VOWELS}]"
     s_end = f"[{S_ENDING_LETTERS}]"
-    region_start = f"[^{_MARK}]*{_MARK}"
-    step1 = (f"^(?:({region_start}.*?)(?:{_alternation(MAIN_SUFFIXES)})"
-             f"|(.*{s_end}{_MARK}|{region_start}.*{s_end})s)$")
-    step2 = f"^({region_start}.*(?=(?:{_alternation(CONSONANT_PAIRS)})$).).$"
-    step3 = f"^({region_start}.*?)(?:(?:lig|ig|els)|(lös)t|(full)t)$"
-    return (f"^(.*?{v}{nv})", f"^([^{_MARK}]{{2}}){_MARK}(.)", f"^([^{_MARK}]*)$", step1, step2, step3)
+    region_start = f"[^{MARK}]*{MARK}"
+    pairs = "|".join(f"({a}){b}" for a, b in CONSONANT_PAIRS)
+    return [
+        (f"^(.*?{v}{nv})", (1,), True),
+        (f"^([^{MARK}]{{2}}){MARK}(.)", (1, 2), True),
+        (f"^([^{MARK}]*)$", (1,), True),
+        (f"^(?:({region_start}.*?)(?:{_alternation(MAIN_SUFFIXES)})|(.*{s_end}{MARK}|{region_start}.*{s_end})s)$",
+         (1, 2), False),
+        (f"^({region_start}.*?)(?:{pairs})$", tuple(range(1, len(CONSONANT_PAIRS) + 2)), False),
+        (f"^({region_start}.*?)(?:(?:lig|ig|els)|(lös)t|(full)t)$", (1, 2, 3), False),
+    ]
 
 
 def swedish_stem(token: Column) -> Column:
@@ -89,11 +106,7 @@ def swedish_stem(token: Column) -> Column:
     lying wholly after the marker. Each step reads the previous one once, so the expression
     stays small enough for whole-stage code generation.
     """
-    head, short_head, no_region, step1, step2, step3 = _stem_patterns()
-    w = F.regexp_replace(token, head, f"$1{_MARK}")
-    w = F.regexp_replace(w, short_head, f"$1$2{_MARK}")
-    w = F.regexp_replace(w, no_region, f"$1{_MARK}")
-    w = F.regexp_replace(w, step1, "$1$2")
-    w = F.regexp_replace(w, step2, "$1")
-    w = F.regexp_replace(w, step3, "$1$2$3")
-    return F.replace(w, F.lit(_MARK), F.lit(""))
+    w = token
+    for pattern, groups, mark in stem_steps():
+        w = F.regexp_replace(w, pattern, "".join(f"${g}" for g in groups) + (MARK if mark else ""))
+    return F.replace(w, F.lit(MARK), F.lit(""))

@@ -37,6 +37,24 @@ def oracle_queries() -> dict[str, str]:
         "assemble_pages": GJ.ASSEMBLED_PAGES_SQL,
         "skip_existing_ids": GJ.UNSTORED_MEMBERS_SQL,
         "first_member_versions": GJ.FIRST_MEMBER_VERSIONS_SQL,
+        "tokenize": SJ.TOKENS_SQL,
+        "remove_stopwords": SJ.STOPPED_TOKENS_SQL,
+        "stem_vocabulary": SJ.STEMS_SQL,
+        "build_postings": SJ.POSTINGS_SQL,
+        "corpus_stats": SJ.CORPUS_STATS_SQL,
+        "score_bm25": SJ.BM25_SQL,
+        "score_best_field": SJ.BEST_FIELD_SQL,
+        "match_term": SJ.MATCH_TERM_SQL,
+        "match_and": SJ.MATCH_AND_SQL,
+        "match_or": SJ.MATCH_OR_SQL,
+        "boost_matches": SJ.BOOSTED_TERM_SQL,
+        "sort_by_relevance": SJ.RELEVANCE_ORDER_SQL,
+        "top_relevant_both_terms": SJ.TOP_BOTH_TERMS_SQL,
+        "project_hits": SJ.PROJECTED_HITS_SQL,
+        "match_prefix": SJ.PREFIX_SQL,
+        "match_wildcard": SJ.WILDCARD_SQL,
+        "match_regex": SJ.REGEX_SQL,
+        "match_in_field": SJ.TITLE_OR_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }

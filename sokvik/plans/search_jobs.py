@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sokvik.functions import analysis as A
 from sokvik.operators import facets as FC
 from sokvik.operators import index as IX
 from sokvik.operators import matching as M
@@ -373,3 +374,111 @@ WITH y AS (
 SELECT CAST(row_number() OVER (ORDER BY tag DESC) AS INTEGER) AS rank, tag, count, false AS selected
 FROM y WHERE count >= 2
 """
+
+
+# The analyser and BM25 written out in DuckDB SQL, built from the same stemmer steps and stop
+# list as the Spark expressions, for the index and scoring jobs with default parameters.
+
+def _sql_str(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _stem_sql(expr: str) -> str:
+    for pattern, groups, mark in A.stem_steps():
+        repl = _sql_str("".join(f"\\{g}" for g in groups)) + (" || chr(1)" if mark else "")
+        expr = f"regexp_replace({expr}, {_sql_str(pattern)}, {repl})"
+    return f"replace({expr}, chr(1), '')"
+
+
+_STOP_SQL = "(" + ", ".join(_sql_str(w) for w in A.SWEDISH_STOP_WORDS) + ")"
+_BOOST_SQL = "CASE field " + " ".join(f"WHEN '{f}' THEN {b}" for f, b in IX.FIELD_BOOSTS.items()) + " END"
+_PRIORITY_SQL = "CASE field " + " ".join(f"WHEN '{f}' THEN {p}" for f, p in M.FIELD_PRIORITY.items()) + " END"
+
+_TOKENS_CTE = f"""
+fields AS (
+  SELECT id, 'id_year_number' AS field, id || ' ' || CAST(year AS VARCHAR) || ':' || number AS value FROM document_store
+  UNION ALL SELECT id, 'title', title FROM document_store
+  UNION ALL SELECT id, 'full_text', full_text FROM document_store),
+arrays AS (SELECT id, field, regexp_extract_all(value, '{A.TOKEN_PATTERN}') AS toks FROM fields WHERE value IS NOT NULL),
+tokens AS (SELECT id, field, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, lower(unnest(toks)) AS token
+           FROM arrays),
+kept AS (SELECT * FROM tokens WHERE token NOT IN {_STOP_SQL}),
+lengths AS (SELECT id, field, count(*) AS dl FROM kept GROUP BY id, field),
+postings AS (
+  SELECT term, field, id, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(dl) AS INTEGER) AS dl,
+         list(pos ORDER BY pos) AS positions
+  FROM (SELECT k.id, k.field, k.pos, {_stem_sql('k.token')} AS term, l.dl
+        FROM kept k JOIN lengths l ON k.id = l.id AND k.field = l.field)
+  GROUP BY term, field, id),
+field_stats AS (SELECT field, count(*) AS n_docs, avg(dl) AS avg_dl FROM lengths GROUP BY field),
+stats AS (SELECT p.field, p.term, count(*) AS df, any_value(s.n_docs) AS n_docs, any_value(s.avg_dl) AS avg_dl
+          FROM postings p JOIN field_stats s ON p.field = s.field GROUP BY p.field, p.term)"""
+
+
+def _terms_cte(words) -> str:
+    values = ", ".join(f"({_sql_str(w)})" for w in words)
+    return f"""
+query_words(w) AS (VALUES {values}),
+query_terms AS (SELECT DISTINCT {_stem_sql('lower(w)')} AS term FROM query_words WHERE lower(w) NOT IN {_STOP_SQL}),
+bm25 AS (
+  SELECT p.id, p.field, p.term,
+         ln(1 + (s.n_docs - s.df + 0.5) / (s.df + 0.5)) * p.tf * 2.2
+           / (p.tf + 1.2 * (0.25 + 0.75 * p.dl / s.avg_dl)) AS score
+  FROM postings p JOIN stats s ON p.field = s.field AND p.term = s.term
+  WHERE p.term IN (SELECT term FROM query_terms)),
+best AS (
+  SELECT id, term, arg_max(score * {_BOOST_SQL}, [score * {_BOOST_SQL}, {_PRIORITY_SQL}]) AS score,
+         arg_max(field, [score * {_BOOST_SQL}, {_PRIORITY_SQL}]) AS best_field
+  FROM bm25 GROUP BY id, term)"""
+
+
+TOKENS_SQL = f"WITH {_TOKENS_CTE} SELECT id, field, pos, token FROM tokens"
+
+STOPPED_TOKENS_SQL = f"WITH {_TOKENS_CTE} SELECT id, field, pos, token FROM kept"
+
+STEMS_SQL = f"WITH {_TOKENS_CTE} SELECT token, {_stem_sql('token')} AS stem FROM (SELECT DISTINCT token FROM kept)"
+
+POSTINGS_SQL = f"WITH {_TOKENS_CTE} SELECT term, field, id, tf, dl, positions FROM postings"
+
+CORPUS_STATS_SQL = f"WITH {_TOKENS_CTE} SELECT field, term, df, n_docs, avg_dl FROM stats"
+
+BM25_SQL = f"WITH {_TOKENS_CTE}, {_terms_cte(WORDS)} SELECT id, field, term, score FROM bm25"
+
+BEST_FIELD_SQL = f"WITH {_TOKENS_CTE}, {_terms_cte(WORDS)} SELECT id, term, score, best_field FROM best"
+
+MATCH_TERM_SQL = f"WITH {_TOKENS_CTE}, {_terms_cte([WORD])} SELECT id, score FROM best"
+
+MATCH_AND_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(WORDS)}
+SELECT id, sum(score) AS score FROM best GROUP BY id HAVING count(*) = (SELECT count(*) FROM query_terms)"""
+
+MATCH_OR_SQL = f"WITH {_TOKENS_CTE}, {_terms_cte(WORDS)} SELECT id, sum(score) AS score FROM best GROUP BY id"
+
+BOOSTED_TERM_SQL = f"WITH {_TOKENS_CTE}, {_terms_cte([WORD])} SELECT id, score * 2.0 AS score FROM best"
+
+RELEVANCE_ORDER_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(WORDS)},
+hits AS (SELECT id, sum(score) AS score FROM best GROUP BY id HAVING count(*) = (SELECT count(*) FROM query_terms))
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score FROM hits"""
+
+TOP_BOTH_TERMS_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(WORDS)},
+hits AS (SELECT id, sum(score) AS score FROM best GROUP BY id HAVING count(*) = (SELECT count(*) FROM query_terms)),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank, id, score FROM hits)
+SELECT r.rank, r.id, r.score, d.year, d.number, d.type, d.title
+FROM ranked r JOIN document_store d ON r.id = d.id WHERE r.rank <= 12"""
+
+PROJECTED_HITS_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(WORDS)},
+hits AS (SELECT id, sum(score) AS score FROM best GROUP BY id HAVING count(*) = (SELECT count(*) FROM query_terms))
+SELECT d.id, d.year, d.number, d.type, d.title, d.url, d.urn, d.related_id, h.score,
+       coalesce(d.related_id <> '', false) AS is_appendix
+FROM hits h JOIN document_store d ON h.id = d.id"""
+
+PREFIX_SQL = f"""WITH {_TOKENS_CTE}
+SELECT id, max({_BOOST_SQL}) AS score FROM postings WHERE starts_with(term, 'rymd') GROUP BY id"""
+
+WILDCARD_SQL = f"""WITH {_TOKENS_CTE}
+SELECT id, max({_BOOST_SQL}) AS score FROM postings WHERE term LIKE 'tr_st' GROUP BY id"""
+
+REGEX_SQL = f"""WITH {_TOKENS_CTE}
+SELECT id, max({_BOOST_SQL}) AS score FROM postings WHERE regexp_full_match(term, 'dom[a-z]*') GROUP BY id"""
+
+TITLE_OR_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(("polis", "domstol"))}
+SELECT id, 3.0 * sum(score) AS score FROM bm25 WHERE field = 'title' GROUP BY id"""

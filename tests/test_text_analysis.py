@@ -97,3 +97,47 @@ def test_citations(spark):
     df = spark.createDataFrame([("sou", 2007, "100"), ("ds", 2001, "7"), ("prop", 1999, "3")], "t string, y int, n string")
     got = [r[0] for r in df.select(X.citation_col(F.col("t"), F.col("y"), F.col("n"))).collect()]
     assert got == ["SOU 2007:100", "Ds 2001:7", "prop 1999:3"]
+
+
+def _python_stem(w: str) -> str:
+    """Snowball Swedish, written directly from the algorithm's description."""
+    vowels = set(A.VOWELS)
+    p1 = len(w)
+    for i in range(1, len(w)):
+        if w[i - 1] in vowels and w[i] not in vowels:
+            p1 = i + 1
+            break
+    p1 = max(p1, 3)
+
+    def in_region(suffix: str, word: str) -> bool:
+        return word.endswith(suffix) and len(word) - len(suffix) >= p1
+
+    endings = [e for e in A.MAIN_SUFFIXES + ["s"] if in_region(e, w)]
+    if endings:
+        e = max(endings, key=len)
+        if e != "s":
+            w = w[: -len(e)]
+        elif len(w) >= 2 and w[-2] in A.S_ENDING_LETTERS:
+            w = w[:-1]
+    if any(in_region(pair, w) for pair in A.CONSONANT_PAIRS):
+        w = w[:-1]
+    endings = [e for e in A.OTHER_SUFFIXES if in_region(e, w)]
+    if endings:
+        e = max(endings, key=len)
+        w = w[:-1] if e in ("löst", "fullt") else w[: -len(e)]
+    return w
+
+
+def test_stems_agree_with_a_direct_implementation(spark, small_dir):
+    from sokvik.operators import index as IX
+    from sokvik.sources.tables import read_documents
+
+    vocab = IX.stem_vocabulary(IX.remove_stopwords(IX.tokenize(IX.to_search_documents(read_documents(spark, small_dir)))))
+    rows = vocab.collect()
+    assert len(rows) > 1000
+    extra = ["bröllops", "fullt", "fulltt", "löst", "ålöst", "anden", "arnas", "heterna", "klokhet", "bilagorna",
+             "tt", "äädd", "abakus", "aaas", "hetens", "kattens", "lagligt", "läsligheten"]
+    got = _one_col(spark, extra, A.swedish_stem)
+    bad = [(r["token"], r["stem"], _python_stem(r["token"])) for r in rows if r["stem"] != _python_stem(r["token"])]
+    bad += [(w, got[w], _python_stem(w)) for w in extra if got[w] != _python_stem(w)]
+    assert bad == []
