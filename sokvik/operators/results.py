@@ -200,15 +200,24 @@ def highlight_column(text: Column, terms: list[str], size: int = FRAGMENT_SIZE,
     fragments runs in an Arrow-batched Python function.
     """
     toks = A.tokens_of(text)
-    marks = F.transform(toks, lambda t: F.lit(False)) if not terms else \
-        F.transform(toks, lambda t: A.swedish_stem(F.lower(t)).isin(terms))
+    marks = F.transform(toks, lambda t: F.lit(False)) if not terms else F.transform(toks, lambda t: _is_match(t, terms))
     return _fragments_udf(size, n)(F.coalesce(text, F.lit("")), A.separators_of(text), toks, marks)
 
 
+def _is_match(token: Column, terms: list[str]) -> Column:
+    """Whether a token's stem is a query term; a stem is a prefix of its token, so the cheap
+    prefix test runs first and the stemmer only for tokens that pass it."""
+    low = F.lower(token)
+    prefix = None
+    for t in terms:
+        prefix = low.startswith(t) if prefix is None else prefix | low.startswith(t)
+    return prefix & A.swedish_stem(low).isin(terms)
+
+
 def has_term_col(text: Column, terms: list[str]) -> Column:
     if not terms:
         return F.lit(False)
-    return F.exists(A.tokens_of(text), lambda t: A.swedish_stem(F.lower(t)).isin(terms))
+    return F.exists(A.tokens_of(text), lambda t: _is_match(t, terms))
 
 
 def highlight_fragments(docs: DataFrame, terms: list[str], size: int = FRAGMENT_SIZE,

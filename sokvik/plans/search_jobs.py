@@ -206,7 +206,9 @@ def sanitize_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
 def highlight_fragments(spark: SparkSession, base_dir: str, words=WORDS, size: int = R.FRAGMENT_SIZE,
                         n: int = R.FRAGMENTS_PER_DOC) -> DataFrame:
     ix = stored_index(spark, base_dir)
-    return R.highlight_fragments(ix.docs, M.analyse_words(spark, words), size, n)
+    terms = M.analyse_words(spark, words)
+    holders = ix.postings.where(F.col("term").isin(terms) & (F.col("field") == "full_text")).select("id")
+    return R.highlight_fragments(ix.docs.join(holders, "id", "left_semi"), terms, size, n)
 
 
 def highlight_title(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from sokvik.sources.tables import DOCUMENT_SCHEMA
 
-# id, type, year, number, title, full_text, related_id
+# Documents made up for the tests: id, type, year, number, title, full_text, related_id.
 GOLDEN = [
     ("G1", "sou", 1922, "1 första serien", "Katter", "katter i träd", ""),
     ("G2", "sou", 1975, "10", "Polis och domstol", "fysisk integritet och personnummer", ""),

@@ -43,6 +43,7 @@ def docs_df(spark, rows=()):
 
 
 def test_parse_and_attachment_rules(spark):
+    # Records made up for the test, including truncated JSON and Latin-1 bytes.
     rows = [
         ("a.zip", "x1.json", BOM + record(bilaga=[{"dok_id": "x2", "fil_url": "u1"}, {"dok_id": "x1", "fil_url": "u2"},
                                                   {"dok_id": "X1", "fil_url": "u3"}]), T0),
@@ -97,6 +98,7 @@ def test_anchor_rules():
 
 
 def test_ingest_archives_end_to_end(spark):
+    # Records made up for the test; the last one is deliberately broken JSON.
     rows = [
         ("sou-2001.json.zip", "x1.json", BOM + record(bilaga={"dok_id": "x1", "fil_url": "u1"},
                                                        html="<p>ut-\nredning</p><script>s</script>"), T0),
@@ -144,6 +146,7 @@ def _write_zip(path, members):
 
 
 def test_zip_round_trip_reports_unreadable(spark):
+    # Archives made up for the test; broken.zip is deliberately not a zip file.
     folder = scratch_path(spark, "zips").replace("file:", "")
     _write_zip(f"{folder}/landing/archives/sou-2001.json.zip", [("x1.json", b"1"), ("X2.JSON", b"22"), ("noext", b"")])
     with open(f"{folder}/landing/archives/broken.zip", "wb") as fh:
@@ -167,6 +170,7 @@ def test_append_is_insert_only_and_idempotent(spark):
     assert got == {"A": "old", "B": "b"}
 
 
+# A catalogue page made up for the test.
 CATALOG = ('<html><body><a href="/sou/">Start</a><div>'
            '<a href="http://urn.example.org/resolve?urn=urn:x:1">1922:1 första serien</a> Om katter<br>\n'
            '<a href="http://urn.example.org/resolve?lang=sv&amp;urn=urn%3Ax%3A2">19?8:4</a> Fel år<br>\n'
