@@ -178,3 +178,76 @@ SELECT id, path, member, landed_at, content FROM (
   FROM (SELECT upper(regexp_replace(member, '\\.[^.]*$', '')) AS id, * FROM archive_members))
 WHERE rn = 1
 """
+
+_RECORDS_CTE = """
+decoded AS (
+  SELECT path, member, landed_at,
+         try(decode(CASE WHEN content[1:3] = '\\xEF\\xBB\\xBF'::BLOB THEN content[4:] ELSE content END)) AS t
+  FROM archive_members),
+records AS (
+  SELECT path, member, landed_at, ok, CASE WHEN ok THEN t END AS j
+  FROM (SELECT *, CASE WHEN coalesce(json_valid(t), false) THEN json_type(t) = 'OBJECT' ELSE false END AS ok
+        FROM decoded)),
+parsed AS (
+  SELECT path, member, landed_at, ok,
+         json_extract_string(j, '$.dokumentstatus.dokument.dok_id') AS dok_id,
+         json_extract_string(j, '$.dokumentstatus.dokument.rm') AS rm,
+         json_extract_string(j, '$.dokumentstatus.dokument.nummer') AS nummer,
+         json_extract_string(j, '$.dokumentstatus.dokument.typ') AS typ,
+         json_extract_string(j, '$.dokumentstatus.dokument.titel') AS titel,
+         json_extract_string(j, '$.dokumentstatus.dokument.relaterat_id') AS relaterat_id,
+         json_extract_string(j, '$.dokumentstatus.dokument.html') AS html,
+         coalesce(json_type(j, '$.dokumentstatus.dokbilaga') NOT IN ('NULL'), false) AS has_attachment_block,
+         coalesce(json_exists(json_extract(j, '$.dokumentstatus.dokbilaga'), '$.bilaga')
+                  AND json_type(j, '$.dokumentstatus.dokbilaga') = 'OBJECT', false) AS has_bilaga_key,
+         CASE WHEN json_type(j, '$.dokumentstatus.dokbilaga.bilaga') NOT IN ('NULL')
+              THEN json_extract(j, '$.dokumentstatus.dokbilaga.bilaga') END AS bilaga
+  FROM records),
+flat AS (
+  SELECT path, member, landed_at, ok, has_attachment_block, has_bilaga_key, bilaga,
+         CASE WHEN ok THEN upper(dok_id) ELSE upper(regexp_replace(member, '\\.[^.]*$', '')) END AS id,
+         CASE WHEN regexp_full_match(trim(rm), '[+-]?[0-9]+') THEN TRY_CAST(trim(rm) AS INTEGER) END AS year,
+         nummer AS number, relaterat_id AS related_id, typ AS type, titel AS title, html
+  FROM parsed),
+attached AS (
+  SELECT *, CASE json_type(bilaga)
+              WHEN 'OBJECT' THEN json_extract_string(bilaga, '$.fil_url')
+              WHEN 'ARRAY' THEN json_extract_string(list_filter(CAST(json_extract(bilaga, '$[*]') AS JSON[]),
+                   lambda e: upper(json_extract_string(e, '$.dok_id')) = id)[1], '$.fil_url') END AS pdf_url
+  FROM flat)"""
+
+PARSED_RECORDS_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, member, ok, dok_id, rm, nummer, typ, titel, relaterat_id, html, has_attachment_block,
+       CAST(bilaga AS VARCHAR) AS bilaga FROM parsed"""
+
+FLAT_RECORDS_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, member, id, year, number, related_id, type, title, html FROM flat WHERE ok"""
+
+REPORT_TYPES_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, member, id, year, number, related_id, type, title, html FROM flat WHERE ok AND type IN ('sou', 'ds')"""
+
+ATTACHMENTS_SQL = f"WITH {_RECORDS_CTE} SELECT path, member, id, pdf_url FROM attached WHERE ok"
+
+QUARANTINE_SQL = f"""WITH {_RECORDS_CTE}
+SELECT path, member, id, reason FROM (
+  SELECT path, member, id,
+         CASE WHEN NOT ok THEN 'bad_json'
+              WHEN type IS NULL OR type NOT IN ('sou', 'ds') THEN NULL
+              WHEN year IS NULL THEN 'bad_year'
+              WHEN NOT has_attachment_block OR NOT has_bilaga_key THEN 'no_attachment'
+              WHEN pdf_url IS NULL OR pdf_url = '' THEN 'no_pdf_url' END AS reason
+  FROM attached) WHERE reason IS NOT NULL"""
+
+OVERRIDDEN_TITLES_SQL = f"""WITH {_RECORDS_CTE}
+SELECT f.path, f.member, f.id,
+       CASE WHEN f.year BETWEEN 2000 AND 2004 AND o.title IS NOT NULL THEN o.title ELSE f.title END AS title,
+       coalesce(f.year BETWEEN 2000 AND 2004 AND o.title IS NOT NULL, false) AS overridden
+FROM flat f LEFT JOIN title_overrides o
+  ON upper(f.type) || ' ' || CAST(f.year AS VARCHAR) || ':' || f.number = o.doc_key
+WHERE f.ok AND f.type IN ('sou', 'ds') AND f.year IS NOT NULL"""
+
+LANDING_URNS_SQL = """
+SELECT url, CASE WHEN v <> '' THEN url_decode(replace(v, '+', ' ')) END AS urn FROM (
+  SELECT url, substr(list_filter(string_split(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), '&'),
+                                 lambda p: starts_with(p, 'urn='))[1], 5) AS v
+  FROM (SELECT DISTINCT url FROM landing_pages))"""

@@ -55,6 +55,13 @@ def oracle_queries() -> dict[str, str]:
         "match_wildcard": SJ.WILDCARD_SQL,
         "match_regex": SJ.REGEX_SQL,
         "match_in_field": SJ.TITLE_OR_SQL,
+        "parse_json_records": GJ.PARSED_RECORDS_SQL,
+        "flatten_metadata": GJ.FLAT_RECORDS_SQL,
+        "filter_doc_types": GJ.REPORT_TYPES_SQL,
+        "select_attachment": GJ.ATTACHMENTS_SQL,
+        "quarantine_records": GJ.QUARANTINE_SQL,
+        "override_titles": GJ.OVERRIDDEN_TITLES_SQL,
+        "url_query_param": GJ.LANDING_URNS_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }
