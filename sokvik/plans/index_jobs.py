@@ -43,3 +43,14 @@ FROM document_store
 """
 
 PENDING_DOCUMENTS_SQL = "SELECT * FROM document_store WHERE NOT is_indexed"
+
+def _field_summary_sql() -> str:
+    from sokvik.plans.search_jobs import _TOKENS_CTE
+
+    return f"""WITH {_TOKENS_CTE}
+SELECT s.field, s.n_docs, s.avg_dl, p.n_terms, p.n_postings FROM field_stats s JOIN (
+  SELECT field, count(DISTINCT term) AS n_terms, count(*) AS n_postings FROM postings GROUP BY field) p
+ON s.field = p.field"""
+
+
+INDEX_FIELD_SUMMARY_SQL = _field_summary_sql()

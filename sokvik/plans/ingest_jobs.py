@@ -251,3 +251,28 @@ SELECT url, CASE WHEN v <> '' THEN url_decode(replace(v, '+', ' ')) END AS urn F
   SELECT url, substr(list_filter(string_split(regexp_extract(url, '^[^?#]*\\?([^#]*)', 1), '&'),
                                  lambda p: starts_with(p, 'urn='))[1], 5) AS v
   FROM (SELECT DISTINCT url FROM landing_pages))"""
+
+VALIDATION_FAILURES_SQL = f"""WITH {_RECORDS_CTE},
+accepted AS (
+  SELECT *, CASE WHEN NOT ok THEN 'bad_json'
+                 WHEN type IS NULL OR type NOT IN ('sou', 'ds') THEN 'filtered'
+                 WHEN year IS NULL THEN 'bad_year'
+                 WHEN NOT has_attachment_block OR NOT has_bilaga_key THEN 'no_attachment'
+                 WHEN pdf_url IS NULL OR pdf_url = '' THEN 'no_pdf_url' END AS check_failed
+  FROM attached),
+candidates AS (
+  SELECT a.path, a.member, a.id, a.landed_at, a.year, a.number, a.type,
+         CASE WHEN a.year BETWEEN 2000 AND 2004 AND o.title IS NOT NULL THEN o.title ELSE a.title END AS title
+  FROM accepted a LEFT JOIN title_overrides o
+    ON upper(a.type) || ' ' || CAST(a.year AS VARCHAR) || ':' || a.number = o.doc_key
+  WHERE a.check_failed IS NULL),
+numbered AS (
+  SELECT *, CASE WHEN id IS NULL THEN 1
+                 ELSE row_number() OVER (PARTITION BY id ORDER BY landed_at, path, member) END AS n
+  FROM candidates)
+SELECT path, member, id, reason FROM (
+  SELECT path, member, id,
+         CASE WHEN id IS NULL THEN 'null_id' WHEN year IS NULL THEN 'null_year'
+              WHEN number IS NULL THEN 'null_number' WHEN type IS NULL THEN 'null_type'
+              WHEN title IS NULL THEN 'null_title' WHEN n > 1 THEN 'duplicate_id' END AS reason
+  FROM numbered) WHERE reason IS NOT NULL"""

@@ -62,6 +62,11 @@ def oracle_queries() -> dict[str, str]:
         "quarantine_records": GJ.QUARANTINE_SQL,
         "override_titles": GJ.OVERRIDDEN_TITLES_SQL,
         "url_query_param": GJ.LANDING_URNS_SQL,
+        "front_page_listing": SJ.FRONT_PAGE_SQL,
+        "match_not": SJ.MATCH_NOT_SQL,
+        "match_group": SJ.MATCH_GROUP_SQL,
+        "rebuild_index": IJ.INDEX_FIELD_SUMMARY_SQL,
+        "validate_documents": GJ.VALIDATION_FAILURES_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }

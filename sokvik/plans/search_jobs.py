@@ -484,3 +484,25 @@ SELECT id, max({_BOOST_SQL}) AS score FROM postings WHERE regexp_full_match(term
 
 TITLE_OR_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(("polis", "domstol"))}
 SELECT id, 3.0 * sum(score) AS score FROM bm25 WHERE field = 'title' GROUP BY id"""
+
+FRONT_PAGE_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, id,
+       CASE type WHEN 'sou' THEN 'SOU' WHEN 'ds' THEN 'Ds' ELSE type END || ' ' || CAST(year AS VARCHAR) || ':'
+         || number AS citation, title, coalesce(related_id <> '', false) AS is_appendix
+FROM (SELECT *, row_number() OVER (ORDER BY year_number_sort DESC, id) AS rank FROM (""" + SEARCH_DOCUMENTS_SQL + """))
+WHERE rank <= 12
+"""
+
+_EXCLUDED_CTE = f"""excluded AS (
+  SELECT DISTINCT id FROM postings
+  WHERE field IN ('id_year_number', 'title', 'full_text') AND term = {_stem_sql("'hund'")})"""
+
+MATCH_NOT_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(["katt"])}, {_EXCLUDED_CTE}
+SELECT id, score FROM best WHERE id NOT IN (SELECT id FROM excluded)"""
+
+MATCH_GROUP_SQL = f"""WITH {_TOKENS_CTE}, {_terms_cte(["veterinär", "katt", "havsörn"])},
+all_terms AS (SELECT {_stem_sql("'veterinär'")} AS term),
+any_terms AS (SELECT {_stem_sql("'katt'")} AS term UNION SELECT {_stem_sql("'havsörn'")})
+SELECT id, sum(score) AS score FROM best GROUP BY id
+HAVING count(*) FILTER (WHERE term IN (SELECT term FROM all_terms)) = (SELECT count(*) FROM all_terms)
+   AND count(*) FILTER (WHERE term IN (SELECT term FROM any_terms)) > 0"""
