@@ -42,11 +42,15 @@ def with_member_id(members: DataFrame) -> DataFrame:
     return members.withColumn("id", X.strip_extension_upper(F.col("member")))
 
 
-def skip_existing_ids(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Members whose id is not stored; content is never read for the dropped ones."""
+def skip_existing_ids(members: DataFrame, docs: DataFrame, max_broadcast_ids: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Members whose id is not stored; content is never parsed for the dropped ones.
+
+    The stored ids are broadcast when their count is within ``max_broadcast_ids``, so the
+    member bytes are not shuffled for the anti join; beyond that the planner joins them.
+    """
     if "id" not in members.columns:
         members = with_member_id(members)
-    return members.join(docs.select("id"), "id", "left_anti")
+    return members.join(broadcast_if_small(docs.select("id"), max_broadcast_ids), "id", "left_anti")
 
 
 def first_member_versions(members: DataFrame, order=MEMBER_ORDER) -> DataFrame:
