@@ -63,6 +63,8 @@ def oracle_queries() -> dict[str, str]:
         "override_titles": GJ.OVERRIDDEN_TITLES_SQL,
         "url_query_param": GJ.LANDING_URNS_SQL,
         "front_page_listing": SJ.FRONT_PAGE_SQL,
+        "match_phrase": SJ.PHRASE_SQL,
+        "match_proximity": SJ.PROXIMITY_SQL,
         "match_not": SJ.MATCH_NOT_SQL,
         "match_group": SJ.MATCH_GROUP_SQL,
         "rebuild_index": IJ.INDEX_FIELD_SUMMARY_SQL,

@@ -506,3 +506,29 @@ any_terms AS (SELECT {_stem_sql("'katt'")} AS term UNION SELECT {_stem_sql("'hav
 SELECT id, sum(score) AS score FROM best GROUP BY id
 HAVING count(*) FILTER (WHERE term IN (SELECT term FROM all_terms)) = (SELECT count(*) FROM all_terms)
    AND count(*) FILTER (WHERE term IN (SELECT term FROM any_terms)) > 0"""
+
+_PAIR_CTE = f"""
+pair AS (
+  SELECT a.id, a.field, a.positions AS p0, b.positions AS p1, a.dl,
+         s0.n_docs, s0.avg_dl,
+         ln(1 + (s0.n_docs - s0.df + 0.5) / (s0.df + 0.5)) + ln(1 + (s1.n_docs - s1.df + 0.5) / (s1.df + 0.5)) AS idf
+  FROM postings a JOIN postings b ON a.id = b.id AND a.field = b.field
+  JOIN stats s0 ON s0.field = a.field AND s0.term = a.term
+  JOIN stats s1 ON s1.field = b.field AND s1.term = b.term
+  WHERE a.term = {_stem_sql("'fysisk'")} AND b.term = {_stem_sql("'integritet'")})"""
+
+
+def _pair_score_sql(tf: str) -> str:
+    return f"""SELECT id, max(score) AS score FROM (
+  SELECT id, idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / avg_dl)) * {_BOOST_SQL} AS score
+  FROM (SELECT *, {tf} AS tf FROM pair)) WHERE score > 0 GROUP BY id"""
+
+
+PHRASE_SQL = f"""WITH {_TOKENS_CTE}, {_PAIR_CTE}
+{_pair_score_sql("CAST(len(list_filter(p0, lambda x: list_contains(p1, x + 1))) AS DOUBLE)")}"""
+
+PROXIMITY_SQL = f"""WITH {_TOKENS_CTE}, {_PAIR_CTE}
+{_pair_score_sql('''list_sum(list_transform(p0, lambda x:
+    CASE WHEN list_min(list_transform(list_filter(p1, lambda y: y <> x), lambda y: abs(y - 1 - x))) <= 5
+         THEN 1.0 / (1 + list_min(list_transform(list_filter(p1, lambda y: y <> x), lambda y: abs(y - 1 - x))))
+         ELSE 0.0 END))''')}"""
