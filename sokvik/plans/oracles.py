@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from sokvik.plans import index_jobs as IJ
 from sokvik.plans import ingest_jobs as GJ
+from sokvik.plans import log_jobs as LJ
+from sokvik.plans import report_jobs as RJ
 from sokvik.plans import search_jobs as SJ
 
 
@@ -69,6 +71,8 @@ def oracle_queries() -> dict[str, str]:
         "match_group": SJ.MATCH_GROUP_SQL,
         "rebuild_index": IJ.INDEX_FIELD_SUMMARY_SQL,
         "validate_documents": GJ.VALIDATION_FAILURES_SQL,
+        "request_volume": LJ.REQUEST_VOLUME_SQL,
+        "multi_part_reports": RJ.MULTI_PART_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }
