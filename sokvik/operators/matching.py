@@ -157,8 +157,8 @@ def match_term(ix: SearchIndex, word: str) -> DataFrame:
     return term_scores(ix, terms).select("id", "score")
 
 
-def _combine(ix: SearchIndex, words, require_all: bool) -> DataFrame:
-    terms = analyse_words(ix.spark, words)
+def _combine(ix: SearchIndex, words, require_all: bool, terms: list[str] | None = None) -> DataFrame:
+    terms = analyse_words(ix.spark, words) if terms is None else terms
     if not terms:
         return empty_matches(ix.spark)
     agg = term_scores(ix, terms).groupBy("id").agg(F.sum("score").alias("score"), F.count("*").alias("n"))
@@ -167,9 +167,9 @@ def _combine(ix: SearchIndex, words, require_all: bool) -> DataFrame:
     return agg.select("id", "score")
 
 
-def match_and(ix: SearchIndex, words) -> DataFrame:
-    """Every word must match, each in any field; scores add."""
-    return _combine(ix, words, True)
+def match_and(ix: SearchIndex, words, terms: list[str] | None = None) -> DataFrame:
+    """Every word must match, each in any field; scores add. ``terms``: already analysed words."""
+    return _combine(ix, words, True, terms)
 
 
 def match_or(ix: SearchIndex, words) -> DataFrame:
