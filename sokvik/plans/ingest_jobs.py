@@ -97,6 +97,31 @@ def ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
                            TB.read_title_overrides(spark, base_dir))
 
 
+def ingest_archives_into(spark: SparkSession, base_dir: str, store_path: str, rejects_path: str) -> int:
+    """Ingest ``base_dir``'s archive members into the document table at ``store_path``.
+
+    New documents are appended (stored rows never change) and rejects are written to
+    ``rejects_path``; a second run over the same members appends nothing. Returns the number
+    of documents appended.
+    """
+    from sokvik.sources.sink import append_documents, read_store
+
+    res = I.ingest_archives(_members(spark, base_dir), read_store(spark, store_path),
+                            TB.read_title_overrides(spark, base_dir))
+    res.rejects.write.mode("overwrite").parquet(rejects_path)
+    return append_documents(res.documents, store_path)
+
+
+def ingest_catalog_into(spark: SparkSession, base_dir: str, store_path: str, rejects_path: str) -> int:
+    """Ingest ``base_dir``'s catalogue, landing pages and page texts into ``store_path``."""
+    from sokvik.sources.sink import append_documents, read_store
+
+    docs, rejects = C.ingest_catalog(TB.read_catalog_pages(spark, base_dir), TB.read_landing_pages(spark, base_dir),
+                                     TB.read_page_texts(spark, base_dir), read_store(spark, store_path))
+    rejects.write.mode("overwrite").parquet(rejects_path)
+    return append_documents(docs, store_path)
+
+
 # --- catalogue jobs ------------------------------------------------------------------------------
 
 def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
