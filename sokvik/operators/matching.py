@@ -82,6 +82,18 @@ def analyse_words(spark: SparkSession, words) -> list[str]:
     return out
 
 
+_STOP_STEMS: set[str] | None = None
+
+
+def stop_word_stems(spark: SparkSession) -> set[str]:
+    """Stems of the stop words themselves (stop-word tokens never reach the postings)."""
+    global _STOP_STEMS
+    if _STOP_STEMS is None:
+        df = spark.createDataFrame([(w,) for w in A.swedish_stop_words()], "w string")
+        _STOP_STEMS = {r[0] for r in df.select(A.swedish_stem(F.col("w"))).collect()}
+    return _STOP_STEMS
+
+
 def _boost_col(field: Column, boosts: dict[str, float]) -> Column:
     expr = None
     for f, b in boosts.items():

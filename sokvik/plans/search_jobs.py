@@ -207,8 +207,12 @@ def highlight_fragments(spark: SparkSession, base_dir: str, words=WORDS, size: i
                         n: int = R.FRAGMENTS_PER_DOC) -> DataFrame:
     ix = stored_index(spark, base_dir)
     terms = M.analyse_words(spark, words)
-    holders = ix.postings.where(F.col("term").isin(terms) & (F.col("field") == "full_text")).select("id")
-    return R.highlight_fragments(ix.docs.join(holders, "id", "left_semi"), terms, size, n)
+    docs = ix.docs
+    if not set(terms) & M.stop_word_stems(spark):
+        # No stop word stems to a query term, so every matching body token is in the postings.
+        holders = ix.postings.where(F.col("term").isin(terms) & (F.col("field") == "full_text")).select("id")
+        docs = docs.join(holders, "id", "left_semi")
+    return R.highlight_fragments(docs, terms, size, n)
 
 
 def highlight_title(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
