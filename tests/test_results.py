@@ -123,3 +123,47 @@ def test_project_and_parents(ix, spark):
     assert "full_text" not in R.project_hits(M.match_all(ix), ix.docs).columns
     parents = R.link_parent_documents(golden_docs(spark)).collect()
     assert [(r["id"], r["parent_id"], r["parent_title"]) for r in parents] == [("G6", "G4", "Ärenden om integritet")]
+
+
+def _python_fragments(text, terms, size=150, n=4):
+    import html
+
+    import regex
+
+    from test_text_analysis import _python_stem
+
+    spans = [(m.start(), m.end()) for m in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text)]
+    marks = [_python_stem(text[s:e].lower()) in terms for s, e in spans]
+    if not any(marks):
+        return []
+    groups = {}
+    for (s, e), mk in zip(spans, marks):
+        groups.setdefault(s // size, []).append((s, e, mk))
+    scored = sorted(((-sum(m for _, _, m in g), k) for k, g in groups.items() if any(m for _, _, m in g)))[:n]
+    out = []
+    for _, k in sorted(scored, key=lambda x: x[1]):
+        g = groups[k]
+        pos, pieces = g[0][0], []
+        for s, e, mk in g:
+            if mk:
+                pieces += [html.escape(text[pos:s]), "<em>" + html.escape(text[s:e]) + "</em>"]
+                pos = e
+        pieces.append(html.escape(text[pos:g[-1][1]]))
+        out.append("".join(pieces).replace("&#x27;", "'"))
+    return out
+
+
+def test_fragments_match_a_direct_implementation(spark, small_dir):
+    from sokvik.plans import search_jobs as SJ
+    from sokvik.sources.tables import read_documents
+
+    terms = M.analyse_words(spark, ["integritet", "domstol"])
+    got = {}
+    for r in SJ.highlight_fragments(spark, small_dir).collect():
+        got.setdefault(r["id"], []).append((r["fragment_no"], r["fragment"]))
+    want = {}
+    for r in read_documents(spark, small_dir).select("id", "full_text").collect():
+        frags = _python_fragments(r["full_text"] or "", set(terms))
+        if frags:
+            want[r["id"]] = frags
+    assert {k: [f for _, f in sorted(v)] for k, v in got.items()} == want
