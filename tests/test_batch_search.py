@@ -88,3 +88,32 @@ def test_batch_agrees_with_single_requests(spark, ix):
     assert out[1]["total"] == single.total_count
     assert [h["score"] for h in out[1]["hits"]] == pytest.approx(
         [r["score"] for r in single.hits.orderBy("rank").collect()])
+
+
+def test_batch_agrees_with_search_on_the_request_log(spark, small_dir):
+    import regex
+
+    from sokvik.operators.index import read_index, write_index
+    from sokvik.sources.tables import read_documents, read_search_requests
+
+    path = scratch_path(spark, "small-index")
+    write_index(read_documents(spark, small_dir), path)
+    ix = read_index(spark, path)
+    requests = read_search_requests(spark, small_dir)
+    batch = {r["request_id"]: r for r in batch_search(ix, requests).collect()}
+    checked = 0
+    for r in requests.collect():
+        q = r["q"] or ""
+        if not regex.fullmatch(r"[\p{L} ]*", q) or {"OR", "NOT"} & set(q.split()):
+            continue
+        try:
+            res = search(ix, q.split(), r["type"], r["year"], r["sort_by"] or None, r["order_by"], r["page"])
+        except ValueError:
+            assert batch[r["request_id"]]["error"] is not None
+            continue
+        got = batch[r["request_id"]]
+        assert got["error"] is None
+        assert (got["total"], got["page"]) == (res.total_count, res.page)
+        assert [h["id"] for h in got["hits"]] == [h["id"] for h in res.hits.orderBy("rank").collect()]
+        checked += 1
+    assert checked > 5
