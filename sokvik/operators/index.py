@@ -91,6 +91,15 @@ def _partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def spread(df: DataFrame, n: int) -> DataFrame:
+    """``df`` spread over ``n`` partitions when it has fewer, as it was otherwise.
+
+    A small table stored as one file would leave later scans to a single task; a large one
+    is already split by its files and row groups and needs no extra shuffle.
+    """
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None) -> DataFrame:
     """Per term, field and document: tf, sorted positions and the field's non-stop length.
 
@@ -166,14 +175,14 @@ def build_index(docs: DataFrame) -> SearchIndex:
 def write_index(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Analyse ``docs`` and write the index tables under ``path``.
 
-    Search documents are written hash-spread by ``id`` (the stored table may be one file).
-    Postings are range-partitioned on ``(term, id)`` (a hot term spreads over several files)
+    Search documents keep the input's layout (only an input with fewer partitions than the
+    shuffle partition count is spread), so the documents are shuffled once, by the postings
+    build. Postings are range-partitioned on ``(term, id)`` (a hot term spreads over several files)
     and sorted by term inside each file, so Parquet statistics prune a term lookup.
     """
     spark = docs.sparkSession
     n = _partitions(spark)
-    sdocs = to_search_documents(docs)
-    sdocs.repartition(n, "id").write.mode(mode).parquet(f"{path}/docs")
+    spread(to_search_documents(docs), n).write.mode(mode).parquet(f"{path}/docs")
     sdocs = spark.read.parquet(f"{path}/docs")
     postings = build_postings(sdocs, partitions=n)
     (postings.repartitionByRange(n, "term", "id")
