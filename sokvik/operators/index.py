@@ -91,30 +91,36 @@ def _partitions(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def spread(df: DataFrame, n: int) -> DataFrame:
-    """``df`` spread over ``n`` partitions when it has fewer, as it was otherwise.
+def by_id(search_docs: DataFrame, n: int) -> DataFrame:
+    """Search documents range-partitioned and sorted by ``id``: the layout of a documents table.
 
-    A small table stored as one file would leave later scans to a single task; a large one
-    is already split by its files and row groups and needs no extra shuffle.
+    Each written file then covers one id range with sorted row groups, so fetching a page's
+    bodies by ``id IN (...)`` reads only the row groups holding those ids.
     """
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    return search_docs.repartitionByRange(n, "id").sortWithinPartitions("id")
 
 
-def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None) -> DataFrame:
+def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None,
+                   by_term: bool = False) -> DataFrame:
     """Per term, field and document: tf, sorted positions and the field's non-stop length.
 
-    Documents are first hash-partitioned by ``id``: analysis then runs in parallel however
-    the input files are laid out, and the grouping by ``(term, field, id)`` needs no second
-    shuffle, because partitioning on ``id`` already clusters it. ``dl`` is computed on the
-    document row before exploding, and the stem per occurrence inside code generation, so
-    neither needs a join.
+    By default documents are first hash-partitioned by ``id``: analysis then runs in parallel
+    however the input files are laid out, and the grouping by ``(term, field, id)`` needs no
+    second shuffle, because partitioning on ``id`` already clusters it. With ``by_term`` the
+    token occurrences are instead range-partitioned on ``(term, id)`` before grouping, which
+    gives the term-clustered layout of a stored postings table in the same single shuffle.
+    ``dl`` is computed on the document row before exploding, and the stem per occurrence
+    inside code generation, so neither needs a join.
     """
     stop = list(A.swedish_stop_words())
     n = partitions or _partitions(search_docs.sparkSession)
-    rows = _field_rows(search_docs.repartition(n, "id"), fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
+    source = search_docs if by_term else search_docs.repartition(n, "id")
+    rows = _field_rows(source, fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
     rows = rows.withColumn("dl", F.size(F.filter("toks", lambda t: ~t.isin(stop))).cast("int"))
     occ = rows.select("id", "field", "dl", F.posexplode("toks").alias("pos", "token"))
     occ = occ.where(~F.col("token").isin(stop)).withColumn("term", A.swedish_stem(F.col("token")))
+    if by_term:
+        occ = occ.repartitionByRange(n, "term", "id")
     return (
         occ.groupBy("term", "field", "id")
         .agg(F.count("*").cast("int").alias("tf"), F.first("dl").alias("dl"),
@@ -123,6 +129,17 @@ def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int |
     )
 
 
+def write_postings(postings: DataFrame, path: str, n: int, mode: str = "overwrite",
+                   clustered: bool = False) -> None:
+    """Write postings range-partitioned on ``(term, id)`` and sorted by term in each file.
+
+    ``clustered`` says the rows already come range-partitioned that way (``by_term`` output),
+    so no further shuffle is added.
+    """
+    rows = postings if clustered else postings.repartitionByRange(n, "term", "id")
+    rows.sortWithinPartitions("term", "field", "id").write.mode(mode).parquet(path)
+
+
 def field_lengths(search_docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
     """``id, field, dl``: non-stop tokens per document field, computed row by row."""
     stop = list(A.swedish_stop_words())
@@ -175,19 +192,17 @@ def build_index(docs: DataFrame) -> SearchIndex:
 def write_index(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Analyse ``docs`` and write the index tables under ``path``.
 
-    Search documents keep the input's layout (only an input with fewer partitions than the
-    shuffle partition count is spread), so the documents are shuffled once, by the postings
-    build. Postings are range-partitioned on ``(term, id)`` (a hot term spreads over several files)
-    and sorted by term inside each file, so Parquet statistics prune a term lookup.
+    Two shuffles in all: search documents are range-partitioned and sorted by ``id`` (so a
+    page's bodies are fetched by id with row-group pruning), and token occurrences are
+    range-partitioned on ``(term, id)`` (so a term lookup reads few files and row groups, and
+    a very common term is spread over several files). Statistics come from the written
+    tables with partial aggregation.
     """
     spark = docs.sparkSession
     n = _partitions(spark)
-    spread(to_search_documents(docs), n).write.mode(mode).parquet(f"{path}/docs")
+    by_id(to_search_documents(docs), n).write.mode(mode).parquet(f"{path}/docs")
     sdocs = spark.read.parquet(f"{path}/docs")
-    postings = build_postings(sdocs, partitions=n)
-    (postings.repartitionByRange(n, "term", "id")
-     .sortWithinPartitions("term", "field", "id")
-     .write.mode(mode).parquet(f"{path}/postings"))
+    write_postings(build_postings(sdocs, partitions=n, by_term=True), f"{path}/postings", n, mode, clustered=True)
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
     fstats = field_stats(sdocs)
     fstats.write.mode(mode).parquet(f"{path}/field_stats")
