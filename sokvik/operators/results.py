@@ -229,9 +229,15 @@ def highlight_fragments(docs: DataFrame, terms: list[str], size: int = FRAGMENT_
         "id", (F.col("fragment_no") + 1).cast("int").alias("fragment_no"), "fragment")
 
 
+def title_html_col(title: Column, terms: list[str], size: int = FRAGMENT_SIZE) -> Column:
+    """The first highlighted fragment of a title holding a query term, else the escaped title."""
+    first = F.get(highlight_column(title, terms, size, FRAGMENTS_PER_DOC), 0)
+    return (F.when(title.isNull(), F.lit(None)).when(has_term_col(title, terms), first)
+            .otherwise(X.html_escape_col(title)))
+
+
 def highlight_title(docs: DataFrame, terms: list[str], size: int = FRAGMENT_SIZE) -> DataFrame:
     """``id, title_html, marked``: the first highlighted title fragment, else the escaped title."""
     marked = has_term_col(F.col("title"), terms)
-    first = F.get(highlight_column(F.col("title"), terms, size, FRAGMENTS_PER_DOC), 0)
-    html = F.when(F.col("title").isNull(), F.lit(None)).when(marked, first).otherwise(X.html_escape_col(F.col("title")))
-    return docs.select("id", html.alias("title_html"), F.coalesce(marked, F.lit(False)).alias("marked"))
+    return docs.select("id", title_html_col(F.col("title"), terms, size).alias("title_html"),
+                       F.coalesce(marked, F.lit(False)).alias("marked"))
