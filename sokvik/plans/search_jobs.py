@@ -14,7 +14,7 @@ from sokvik.operators import facets as FC
 from sokvik.operators import index as IX
 from sokvik.operators import matching as M
 from sokvik.operators import results as R
-from sokvik.operators.search import search
+from sokvik.operators.search import SearchResponse, search
 from sokvik.plans.store import stored_index
 from sokvik.sources.tables import read_documents
 
@@ -238,9 +238,16 @@ def paginate(spark: SparkSession, base_dir: str, page: int = 2, per_page: int =
     return R.paginate(sort_by_year_number(spark, base_dir), page, per_page)
 
 
+def search_request(spark: SparkSession, base_dir: str, words=("integritet",), types=(), years=(),
+                   sort_by: str | None = None, order: str = "desc", page: int = 1) -> SearchResponse:
+    """One whole request: the page of hits, the total and page count, and both facets."""
+    return search(stored_index(spark, base_dir), words, types, years, sort_by, order, page)
+
+
 def search_results(spark: SparkSession, base_dir: str, words=("integritet",), types=(), years=(),
                    sort_by: str | None = None, order: str = "desc", page: int = 1) -> DataFrame:
-    return search(stored_index(spark, base_dir), words, types, years, sort_by, order, page).hits
+    """The page of hits of one request (``search_request`` also returns total and facets)."""
+    return search_request(spark, base_dir, words, types, years, sort_by, order, page).hits
 
 
 def top_relevant_both_terms(spark: SparkSession, base_dir: str, w1: str = "integritet",
@@ -253,9 +260,14 @@ def top_relevant_both_terms(spark: SparkSession, base_dir: str, w1: str = "integ
     return top.join(meta, "id").select("rank", "id", "score", "year", "number", "type", "title")
 
 
+def front_page(spark: SparkSession, base_dir: str) -> SearchResponse:
+    """The landing view: no query, no filters, page 1; total and facets over all documents."""
+    return search(stored_index(spark, base_dir))
+
+
 def front_page_listing(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest twelve documents by year and number (facets come with ``search``)."""
-    res = search(stored_index(spark, base_dir))
+    """The newest twelve documents by year and number (``front_page`` adds total and facets)."""
+    res = front_page(spark, base_dir)
     meta = stored_index(spark, base_dir).docs.select("id", "title")
     return (res.hits.select("rank", "id", "citation", "is_appendix").join(meta, "id")
             .select("rank", "id", "citation", "title", "is_appendix"))

@@ -167,3 +167,14 @@ def test_fragments_match_a_direct_implementation(spark, small_dir):
         if frags:
             want[r["id"]] = frags
     assert {k: [f for _, f in sorted(v)] for k, v in got.items()} == want
+
+
+def test_front_page_returns_total_and_facets(spark, small_dir):
+    from sokvik.plans import search_jobs as SJ
+    from sokvik.sources.tables import read_documents
+
+    res = SJ.front_page(spark, small_dir)
+    n = read_documents(spark, small_dir).count()
+    assert res.total_count == n and res.page == 1 and res.hits.count() == min(12, n)
+    assert sum(r["count"] for r in res.type_facet.collect()) == n
+    assert all(r["count"] >= 2 for r in res.year_facet.collect())
