@@ -21,9 +21,18 @@ def count_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.count_pending(read_documents(spark, base_dir))
 
 
+def load_pending(spark: SparkSession, base_dir: str, index_root: str) -> tuple[DataFrame, DataFrame]:
+    """Index every unindexed stored document into the index store at ``index_root``.
+
+    Returns the document table after the job (flags derived from the index) and a report
+    of indexed and failed counts. Nothing is written when nothing is pending.
+    """
+    return S.index_pending(spark, read_documents(spark, base_dir), index_root)
+
+
 def index_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index every unindexed stored document; returns the document table after the job."""
-    after, _ = S.index_pending(spark, read_documents(spark, base_dir), scratch_path(spark, "index-store"))
+    after, _ = load_pending(spark, base_dir, scratch_path(spark, "index-store"))
     return after
 
 
