@@ -63,3 +63,9 @@ ON s.field = p.field"""
 
 
 INDEX_FIELD_SUMMARY_SQL = _field_summary_sql()
+
+# Every pending document ends up in the index and every other row was flagged already.
+INDEXED_STORE_SQL = """
+SELECT id, urn, year, number, type, title, source, url, full_text, related_id, true AS is_indexed
+FROM document_store
+"""

@@ -73,6 +73,7 @@ def oracle_queries() -> dict[str, str]:
         "validate_documents": GJ.VALIDATION_FAILURES_SQL,
         "request_volume": LJ.REQUEST_VOLUME_SQL,
         "multi_part_reports": RJ.MULTI_PART_SQL,
+        "index_pending": IJ.INDEXED_STORE_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }
