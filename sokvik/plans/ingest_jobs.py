@@ -301,3 +301,40 @@ SELECT path, member, id, reason FROM (
               WHEN number IS NULL THEN 'null_number' WHEN type IS NULL THEN 'null_type'
               WHEN title IS NULL THEN 'null_title' WHEN n > 1 THEN 'duplicate_id' END AS reason
   FROM numbered) WHERE reason IS NOT NULL"""
+
+INGEST_REPORT_SQL = """WITH members AS (
+  SELECT *, upper(regexp_replace(member, '\\.[^.]*$', '')) AS mid FROM archive_members),
+live AS (
+  SELECT *, row_number() OVER (PARTITION BY mid ORDER BY landed_at, path, member, content) AS rn
+  FROM members WHERE mid NOT IN (SELECT id FROM document_store)),
+chosen AS (SELECT path, member, landed_at, content FROM live WHERE rn = 1),
+""" + _RECORDS_CTE.replace("FROM archive_members", "FROM chosen") + """,
+checked AS (
+  SELECT *, CASE WHEN NOT ok THEN 'rejected'
+                 WHEN type IS NULL OR type NOT IN ('sou', 'ds') THEN 'filtered_type'
+                 WHEN year IS NULL OR NOT has_attachment_block OR NOT has_bilaga_key
+                      OR pdf_url IS NULL OR pdf_url = '' THEN 'rejected' END AS outcome,
+            CASE WHEN NOT ok THEN 'bad_json'
+                 WHEN type IS NULL OR type NOT IN ('sou', 'ds') THEN NULL
+                 WHEN year IS NULL THEN 'bad_year'
+                 WHEN NOT has_attachment_block OR NOT has_bilaga_key THEN 'no_attachment'
+                 WHEN pdf_url IS NULL OR pdf_url = '' THEN 'no_pdf_url' END AS reason
+  FROM attached),
+candidates AS (
+  SELECT c.*, CASE WHEN c.year BETWEEN 2000 AND 2004 AND o.title IS NOT NULL THEN o.title ELSE c.title END AS final_title
+  FROM checked c LEFT JOIN title_overrides o
+    ON upper(c.type) || ' ' || CAST(c.year AS VARCHAR) || ':' || c.number = o.doc_key
+  WHERE c.outcome IS NULL),
+validated AS (
+  SELECT CASE WHEN id IS NULL THEN 'null_id' WHEN year IS NULL THEN 'null_year'
+              WHEN number IS NULL THEN 'null_number' WHEN type IS NULL THEN 'null_type'
+              WHEN final_title IS NULL THEN 'null_title'
+              WHEN row_number() OVER (PARTITION BY id ORDER BY landed_at, path, member) > 1
+                   AND id IS NOT NULL THEN 'duplicate_id' END AS reason
+  FROM candidates),
+outcomes AS (
+  SELECT 'skipped_stored' AS status, NULL AS reason FROM members WHERE mid IN (SELECT id FROM document_store)
+  UNION ALL SELECT 'skipped_repeat', NULL FROM live WHERE rn > 1
+  UNION ALL SELECT outcome, reason FROM checked WHERE outcome IS NOT NULL
+  UNION ALL SELECT CASE WHEN reason IS NULL THEN 'inserted' ELSE 'rejected' END, reason FROM validated)
+SELECT status, reason, count(*) AS count FROM outcomes GROUP BY status, reason"""

@@ -74,6 +74,7 @@ def oracle_queries() -> dict[str, str]:
         "request_volume": LJ.REQUEST_VOLUME_SQL,
         "multi_part_reports": RJ.MULTI_PART_SQL,
         "index_pending": IJ.INDEXED_STORE_SQL,
+        "ingest_report": GJ.INGEST_REPORT_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
         "scan_pending": IJ.PENDING_DOCUMENTS_SQL,
     }
