@@ -211,3 +211,13 @@ def test_assemble_spreads_a_long_pdf_over_chunks(spark):
     got = C.assemble_pages(texts, chunk=100).first()
     assert got["n_pages"] == 2501
     assert got["text"] == "".join(f"{p};" for p in range(1, 2501)) + "x"
+
+
+def test_anchor_auto_closing_like_a_browser():
+    # Malformed pages made up for the test.
+    got = anchors("<a href=1>x<a href=2>y</a> efter")
+    assert [(a["href"], a["text"], a["next_text"]) for a in got] == [("1", "x", "efter"), ("2", "y", "efter")]
+    got = anchors("<p>a <a href=1>x</a> text<p>b <a href=2>y</a>")
+    assert [(a["text"], a["next_text"]) for a in got] == [("x", "text"), ("y", None)]
+    got = anchors("<ul><li><a href=1>x</a> ett<li><a href=2>y</a> två</ul>")
+    assert [(a["text"], a["next_text"]) for a in got] == [("x", "ett"), ("y", "två")]
