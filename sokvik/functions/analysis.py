@@ -48,6 +48,26 @@ def swedish_stop_words() -> tuple[str, ...]:
     return SWEDISH_STOP_WORDS
 
 
+# Analysers: ``swedish`` drops stop words and stems; ``simple`` keeps lower-cased tokens as they are.
+ANALYZERS = ("swedish", "simple")
+
+
+def check_analyzer(analyzer: str) -> str:
+    if analyzer not in ANALYZERS:
+        raise ValueError(f"unknown analyser: {analyzer!r}")
+    return analyzer
+
+
+def stop_words(analyzer: str = "swedish") -> tuple[str, ...]:
+    """Tokens the analyser drops (keeping the positions of the others)."""
+    return SWEDISH_STOP_WORDS if check_analyzer(analyzer) == "swedish" else ()
+
+
+def term_of(token: Column, analyzer: str = "swedish") -> Column:
+    """The indexed term of a lower-case token under the analyser."""
+    return swedish_stem(token) if check_analyzer(analyzer) == "swedish" else token
+
+
 def tokens_of(text: Column) -> Column:
     """Array of the original-case word tokens of ``text``, in order."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN_PATTERN), 0)

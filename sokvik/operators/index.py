@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from sokvik.functions import analysis as A
 from sokvik.functions import text as X
+from sokvik.sources import fs as FS
 
 # Searchable text fields of a search document and their query-time boosts.
 TEXT_FIELDS = ("id_year_number", "title", "full_text")
@@ -101,7 +102,7 @@ def by_id(search_docs: DataFrame, n: int) -> DataFrame:
 
 
 def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None,
-                   by_term: bool = False) -> DataFrame:
+                   by_term: bool = False, analyzer: str = "swedish") -> DataFrame:
     """Per term, field and document: tf, sorted positions and the field's non-stop length.
 
     By default documents are first hash-partitioned by ``id``: analysis then runs in parallel
@@ -112,13 +113,13 @@ def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int |
     ``dl`` is computed on the document row before exploding, and the stem per occurrence
     inside code generation, so neither needs a join.
     """
-    stop = list(A.swedish_stop_words())
+    stop = list(A.stop_words(analyzer))
     n = partitions or _partitions(search_docs.sparkSession)
     source = search_docs if by_term else search_docs.repartition(n, "id")
     rows = _field_rows(source, fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
     rows = rows.withColumn("dl", F.size(F.filter("toks", lambda t: ~t.isin(stop))).cast("int"))
     occ = rows.select("id", "field", "dl", F.posexplode("toks").alias("pos", "token"))
-    occ = occ.where(~F.col("token").isin(stop)).withColumn("term", A.swedish_stem(F.col("token")))
+    occ = occ.where(~F.col("token").isin(stop)).withColumn("term", A.term_of(F.col("token"), analyzer))
     if by_term:
         occ = occ.repartitionByRange(n, "term", "id")
     return (
@@ -140,21 +141,21 @@ def write_postings(postings: DataFrame, path: str, n: int, mode: str = "overwrit
     rows.sortWithinPartitions("term", "field", "id").write.mode(mode).parquet(path)
 
 
-def field_lengths(search_docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+def field_lengths(search_docs: DataFrame, fields=TEXT_FIELDS, analyzer: str = "swedish") -> DataFrame:
     """``id, field, dl``: non-stop tokens per document field, computed row by row."""
-    stop = list(A.swedish_stop_words())
+    stop = list(A.stop_words(analyzer))
     rows = _field_rows(search_docs, fields)
     dl = F.size(F.filter(A.lower_tokens(F.col("value")), lambda t: ~t.isin(stop)))
     return rows.select("id", "field", dl.cast("int").alias("dl"))
 
 
-def field_stats(search_docs: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
+def field_stats(search_docs: DataFrame, fields=TEXT_FIELDS, analyzer: str = "swedish") -> DataFrame:
     """``field, n_docs, avg_dl`` over the documents with at least one term in the field.
 
     Aggregated from document rows with map-side partial sums, so only a few rows per task
     are shuffled instead of the postings.
     """
-    lengths = field_lengths(search_docs, fields).where(F.col("dl") > 0)
+    lengths = field_lengths(search_docs, fields, analyzer).where(F.col("dl") > 0)
     return lengths.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
 
 
@@ -175,21 +176,25 @@ class SearchIndex:
     postings: DataFrame
     stats: DataFrame
     field_stats: DataFrame
+    analyzer: str = "swedish"
 
     @property
     def spark(self) -> SparkSession:
         return self.docs.sparkSession
 
 
-def build_index(docs: DataFrame) -> SearchIndex:
+def build_index(docs: DataFrame, analyzer: str = "swedish") -> SearchIndex:
     """An unmaterialised index over stored documents (plans only; nothing runs)."""
     sdocs = to_search_documents(docs)
-    postings = build_postings(sdocs)
-    fstats = field_stats(sdocs)
-    return SearchIndex(sdocs, postings, corpus_stats(postings, fstats), fstats)
+    postings = build_postings(sdocs, analyzer=analyzer)
+    fstats = field_stats(sdocs, analyzer=analyzer)
+    return SearchIndex(sdocs, postings, corpus_stats(postings, fstats), fstats, analyzer)
 
 
-def write_index(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
+ANALYZER_FILE = "_analyzer"
+
+
+def write_index(docs: DataFrame, path: str, mode: str = "overwrite", analyzer: str = "swedish") -> None:
     """Analyse ``docs`` and write the index tables under ``path``.
 
     Two shuffles in all: search documents are range-partitioned and sorted by ``id`` (so a
@@ -200,15 +205,24 @@ def write_index(docs: DataFrame, path: str, mode: str = "overwrite") -> None:
     """
     spark = docs.sparkSession
     n = _partitions(spark)
+    A.check_analyzer(analyzer)
     by_id(to_search_documents(docs), n).write.mode(mode).parquet(f"{path}/docs")
     sdocs = spark.read.parquet(f"{path}/docs")
-    write_postings(build_postings(sdocs, partitions=n, by_term=True), f"{path}/postings", n, mode, clustered=True)
+    write_postings(build_postings(sdocs, partitions=n, by_term=True, analyzer=analyzer), f"{path}/postings", n, mode,
+                   clustered=True)
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
-    fstats = field_stats(sdocs)
+    fstats = field_stats(sdocs, analyzer=analyzer)
     fstats.write.mode(mode).parquet(f"{path}/field_stats")
     fstats = spark.read.parquet(f"{path}/field_stats")
     (corpus_stats(postings, fstats).repartitionByRange(max(n // 4, 1), "term")
      .sortWithinPartitions("term").write.mode(mode).parquet(f"{path}/stats"))
+    FS.write_text(spark, f"{path}/{ANALYZER_FILE}", analyzer)
+
+
+def index_analyzer(spark: SparkSession, path: str) -> str:
+    """The analyser an index folder was built with (``swedish`` when not recorded)."""
+    marker = f"{path}/{ANALYZER_FILE}"
+    return FS.read_text(spark, marker).strip() if FS.exists(spark, marker) else "swedish"
 
 
 def read_index(spark: SparkSession, path: str) -> SearchIndex:
@@ -217,4 +231,5 @@ def read_index(spark: SparkSession, path: str) -> SearchIndex:
         spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings"),
         spark.read.parquet(f"{path}/stats"),
         spark.read.parquet(f"{path}/field_stats"),
+        index_analyzer(spark, path),
     )

@@ -42,24 +42,24 @@ def empty_matches(spark: SparkSession) -> DataFrame:
 # Query analysis (bounded by the query's size)
 
 
-def analyse_text(spark: SparkSession, text: str) -> list[tuple[str, str, int]]:
-    """``(token, stem_or_None, position)`` per token of ``text``; stop words get ``None``.
+def analyse_text(spark: SparkSession, text: str, analyzer: str = "swedish") -> list[tuple[str, str, int]]:
+    """``(token, term_or_None, position)`` per token of ``text``; stop words get ``None``.
 
     Uses the document analyser on a one-row DataFrame, so query and documents agree.
     """
     df = spark.createDataFrame([(text,)], "t string")
-    stop = list(A.swedish_stop_words())
+    stop = list(A.stop_words(analyzer))
     rows = (
         df.select(F.posexplode(A.lower_tokens(F.col("t"))).alias("pos", "token"))
         .select("pos", "token",
-                F.when(F.col("token").isin(stop), F.lit(None)).otherwise(A.swedish_stem(F.col("token"))).alias("stem"))
+                F.when(F.col("token").isin(stop), F.lit(None)).otherwise(A.term_of(F.col("token"), analyzer)).alias("stem"))
         .collect()
     )
     return sorted((r["token"], r["stem"], r["pos"]) for r in rows)
 
 
-def analyse_words(spark: SparkSession, words) -> list[str]:
-    """Distinct stems of single-token query words, stop words dropped, in first-seen order.
+def analyse_words(spark: SparkSession, words, analyzer: str = "swedish") -> list[str]:
+    """Distinct terms of single-token query words, stop words dropped, in first-seen order.
 
     A word that is not exactly one token raises ``ValueError``.
     """
@@ -67,11 +67,11 @@ def analyse_words(spark: SparkSession, words) -> list[str]:
     if not words:
         return []
     df = spark.createDataFrame(list(enumerate(words)), "i int, w string")
-    stop = list(A.swedish_stop_words())
+    stop = list(A.stop_words(analyzer))
     toks = A.lower_tokens(F.col("w"))
     rows = df.select(
         "i", "w", F.size(toks).alias("n"),
-        F.when(F.get(toks, 0).isin(stop), F.lit(None)).otherwise(A.swedish_stem(F.get(toks, 0))).alias("stem"),
+        F.when(F.get(toks, 0).isin(stop), F.lit(None)).otherwise(A.term_of(F.get(toks, 0), analyzer)).alias("stem"),
     ).collect()
     out: list[str] = []
     for r in sorted(rows, key=lambda r: r["i"]):
@@ -82,16 +82,16 @@ def analyse_words(spark: SparkSession, words) -> list[str]:
     return out
 
 
-_STOP_STEMS: set[str] | None = None
+_STOP_STEMS: dict[str, set[str]] = {}
 
 
-def stop_word_stems(spark: SparkSession) -> set[str]:
-    """Stems of the stop words themselves (stop-word tokens never reach the postings)."""
-    global _STOP_STEMS
-    if _STOP_STEMS is None:
-        df = spark.createDataFrame([(w,) for w in A.swedish_stop_words()], "w string")
-        _STOP_STEMS = {r[0] for r in df.select(A.swedish_stem(F.col("w"))).collect()}
-    return _STOP_STEMS
+def stop_word_stems(spark: SparkSession, analyzer: str = "swedish") -> set[str]:
+    """Terms of the stop words themselves (stop-word tokens never reach the postings)."""
+    if analyzer not in _STOP_STEMS:
+        words = A.stop_words(analyzer)
+        df = spark.createDataFrame([(w,) for w in words], "w string")
+        _STOP_STEMS[analyzer] = {r[0] for r in df.select(A.term_of(F.col("w"), analyzer)).collect()} if words else set()
+    return _STOP_STEMS[analyzer]
 
 
 def _boost_col(field: Column, boosts: dict[str, float]) -> Column:
@@ -163,14 +163,14 @@ def match_all(ix: SearchIndex) -> DataFrame:
 
 def match_term(ix: SearchIndex, word: str) -> DataFrame:
     """Documents holding one analysed word in any text field, scored by the best field."""
-    terms = analyse_words(ix.spark, [word])
+    terms = analyse_words(ix.spark, [word], ix.analyzer)
     if not terms:
         return empty_matches(ix.spark)
     return term_scores(ix, terms).select("id", "score")
 
 
 def _combine(ix: SearchIndex, words, require_all: bool, terms: list[str] | None = None) -> DataFrame:
-    terms = analyse_words(ix.spark, words) if terms is None else terms
+    terms = analyse_words(ix.spark, words, ix.analyzer) if terms is None else terms
     if not terms:
         return empty_matches(ix.spark)
     agg = term_scores(ix, terms).groupBy("id").agg(F.sum("score").alias("score"), F.count("*").alias("n"))
@@ -192,7 +192,7 @@ def match_or(ix: SearchIndex, words) -> DataFrame:
 def match_not(ix: SearchIndex, keep: str | None, exclude: str) -> DataFrame:
     """``keep NOT exclude``; a bare negation (``keep`` None) starts from every document."""
     base = match_all(ix) if keep is None else match_term(ix, keep)
-    ex_terms = analyse_words(ix.spark, [exclude])
+    ex_terms = analyse_words(ix.spark, [exclude], ix.analyzer)
     if not ex_terms:
         return base
     excluded = ix.postings.where(F.col("term").isin(ex_terms) & F.col("field").isin(list(TEXT_FIELDS))).select("id")
@@ -205,9 +205,9 @@ def match_group(ix: SearchIndex, all_of=(), any_of=(), none_of=()) -> DataFrame:
     Stop words drop out of every list first; a list left empty imposes nothing.
     """
     spark = ix.spark
-    t_all = analyse_words(spark, all_of)
-    t_any = analyse_words(spark, any_of)
-    t_none = analyse_words(spark, none_of)
+    t_all = analyse_words(spark, all_of, ix.analyzer)
+    t_any = analyse_words(spark, any_of, ix.analyzer)
+    t_none = analyse_words(spark, none_of, ix.analyzer)
     excluded = (ix.postings.where(F.col("term").isin(t_none) & F.col("field").isin(list(TEXT_FIELDS)))
                 .select("id") if t_none else None)
     if not t_all and not t_any:
@@ -237,7 +237,7 @@ def match_in_field(ix: SearchIndex, field: str, words, op: str = "AND", boosts=N
     if op not in ("AND", "OR"):
         raise ValueError(f"unknown operator: {op}")
     boosts = FIELD_BOOSTS if boosts is None else boosts
-    terms = analyse_words(ix.spark, words)
+    terms = analyse_words(ix.spark, words, ix.analyzer)
     if not terms:
         return empty_matches(ix.spark)
     s = score_bm25(ix, terms, fields=(field,))
@@ -251,9 +251,9 @@ def match_in_field(ix: SearchIndex, field: str, words, op: str = "AND", boosts=N
 # Positional matchers
 
 
-def query_terms(spark: SparkSession, text: str) -> list[tuple[str, int]]:
-    """Non-stop stems of ``text`` with their query positions (stop words counted)."""
-    return [(stem, pos) for _, stem, pos in sorted(analyse_text(spark, text), key=lambda r: r[2])
+def query_terms(spark: SparkSession, text: str, analyzer: str = "swedish") -> list[tuple[str, int]]:
+    """Non-stop terms of ``text`` with their query positions (stop words counted)."""
+    return [(stem, pos) for _, stem, pos in sorted(analyse_text(spark, text, analyzer), key=lambda r: r[2])
             if stem is not None]
 
 
@@ -291,7 +291,7 @@ def match_phrase(ix: SearchIndex, text: str, fields=TEXT_FIELDS) -> DataFrame:
     A phrase occurrence starts at ``p`` when every term ``i`` is at ``p + offset_i``: shift
     each term's position array by its offset and intersect the arrays, all in the JVM.
     """
-    qterms = query_terms(ix.spark, text)
+    qterms = query_terms(ix.spark, text, ix.analyzer)
     if not qterms:
         return empty_matches(ix.spark)
     g = _positional_groups(ix, qterms, fields)
@@ -385,7 +385,7 @@ def match_proximity(ix: SearchIndex, text: str, slop: int, fields=TEXT_FIELDS) -
     """
     if slop is None or slop < 0:
         raise ValueError("slop must be >= 0")
-    qterms = query_terms(ix.spark, text)
+    qterms = query_terms(ix.spark, text, ix.analyzer)
     if not qterms:
         return empty_matches(ix.spark)
     g = _positional_groups(ix, qterms, fields)

@@ -193,51 +193,54 @@ def _fragments_udf(size: int, n: int):
     return frag
 
 
-def highlight_column(text: Column, terms: list[str], size: int = FRAGMENT_SIZE, n: int = FRAGMENTS_PER_DOC) -> Column:
+def highlight_column(text: Column, terms: list[str], size: int = FRAGMENT_SIZE, n: int = FRAGMENTS_PER_DOC,
+                     analyzer: str = "swedish") -> Column:
     """Array of highlighted fragments of ``text`` for analysed query ``terms``.
 
     Tokens and stems come from the JVM analyser; only the per-document assembly of
     fragments runs in an Arrow-batched Python function.
     """
     toks = A.tokens_of(text)
-    marks = F.transform(toks, lambda t: F.lit(False)) if not terms else F.transform(toks, lambda t: _is_match(t, terms))
+    marks = (F.transform(toks, lambda t: F.lit(False)) if not terms
+             else F.transform(toks, lambda t: _is_match(t, terms, analyzer)))
     return _fragments_udf(size, n)(F.coalesce(text, F.lit("")), A.separators_of(text), toks, marks)
 
 
-def _is_match(token: Column, terms: list[str]) -> Column:
+def _is_match(token: Column, terms: list[str], analyzer: str = "swedish") -> Column:
     """Whether a token's stem is a query term; a stem is a prefix of its token, so the cheap
     prefix test runs first and the stemmer only for tokens that pass it."""
     low = F.lower(token)
     prefix = None
     for t in terms:
         prefix = low.startswith(t) if prefix is None else prefix | low.startswith(t)
-    return prefix & A.swedish_stem(low).isin(terms)
+    return prefix & A.term_of(low, analyzer).isin(terms)
 
 
-def has_term_col(text: Column, terms: list[str]) -> Column:
+def has_term_col(text: Column, terms: list[str], analyzer: str = "swedish") -> Column:
     if not terms:
         return F.lit(False)
-    return F.exists(A.tokens_of(text), lambda t: _is_match(t, terms))
+    return F.exists(A.tokens_of(text), lambda t: _is_match(t, terms, analyzer))
 
 
 def highlight_fragments(docs: DataFrame, terms: list[str], size: int = FRAGMENT_SIZE,
-                        n: int = FRAGMENTS_PER_DOC, field: str = "full_text") -> DataFrame:
+                        n: int = FRAGMENTS_PER_DOC, field: str = "full_text", analyzer: str = "swedish") -> DataFrame:
     """``id, fragment_no, fragment`` for documents whose ``field`` holds a query term."""
-    d = docs.select("id", F.col(field).alias("_text")).where(has_term_col(F.col("_text"), terms))
-    frags = d.select("id", highlight_column(F.col("_text"), terms, size, n).alias("frags"))
+    d = docs.select("id", F.col(field).alias("_text")).where(has_term_col(F.col("_text"), terms, analyzer))
+    frags = d.select("id", highlight_column(F.col("_text"), terms, size, n, analyzer).alias("frags"))
     return frags.select("id", F.posexplode("frags").alias("fragment_no", "fragment")).select(
         "id", (F.col("fragment_no") + 1).cast("int").alias("fragment_no"), "fragment")
 
 
-def title_html_col(title: Column, terms: list[str], size: int = FRAGMENT_SIZE) -> Column:
+def title_html_col(title: Column, terms: list[str], size: int = FRAGMENT_SIZE, analyzer: str = "swedish") -> Column:
     """The first highlighted fragment of a title holding a query term, else the escaped title."""
-    first = F.get(highlight_column(title, terms, size, FRAGMENTS_PER_DOC), 0)
-    return (F.when(title.isNull(), F.lit(None)).when(has_term_col(title, terms), first)
+    first = F.get(highlight_column(title, terms, size, FRAGMENTS_PER_DOC, analyzer), 0)
+    return (F.when(title.isNull(), F.lit(None)).when(has_term_col(title, terms, analyzer), first)
             .otherwise(X.html_escape_col(title)))
 
 
-def highlight_title(docs: DataFrame, terms: list[str], size: int = FRAGMENT_SIZE) -> DataFrame:
+def highlight_title(docs: DataFrame, terms: list[str], size: int = FRAGMENT_SIZE,
+                    analyzer: str = "swedish") -> DataFrame:
     """``id, title_html, marked``: the first highlighted title fragment, else the escaped title."""
-    marked = has_term_col(F.col("title"), terms)
-    return docs.select("id", title_html_col(F.col("title"), terms, size).alias("title_html"),
+    marked = has_term_col(F.col("title"), terms, analyzer)
+    return docs.select("id", title_html_col(F.col("title"), terms, size, analyzer).alias("title_html"),
                        F.coalesce(marked, F.lit(False)).alias("marked"))

@@ -111,12 +111,12 @@ def match_exists(spark: SparkSession, base_dir: str, field: str = "urn") -> Data
 
 def score_bm25(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
     ix = stored_index(spark, base_dir)
-    return M.score_bm25(ix, M.analyse_words(spark, words))
+    return M.score_bm25(ix, M.analyse_words(spark, words, ix.analyzer))
 
 
 def score_best_field(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
     ix = stored_index(spark, base_dir)
-    return M.score_best_field(M.score_bm25(ix, M.analyse_words(spark, words)))
+    return M.score_best_field(M.score_bm25(ix, M.analyse_words(spark, words, ix.analyzer)))
 
 
 def boost_matches(spark: SparkSession, base_dir: str, word: str = WORD, factor: float = 2.0) -> DataFrame:
@@ -206,20 +206,20 @@ def sanitize_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
 def highlight_fragments(spark: SparkSession, base_dir: str, words=WORDS, size: int = R.FRAGMENT_SIZE,
                         n: int = R.FRAGMENTS_PER_DOC) -> DataFrame:
     ix = stored_index(spark, base_dir)
-    terms = M.analyse_words(spark, words)
+    terms = M.analyse_words(spark, words, ix.analyzer)
     docs = ix.docs
-    if not set(terms) & M.stop_word_stems(spark):
+    if not set(terms) & M.stop_word_stems(spark, ix.analyzer):
         # No stop word stems to a query term, so every matching body token is in the postings.
         holders = ix.postings.where(F.col("term").isin(terms) & (F.col("field") == "full_text")).select("id")
         docs = docs.join(holders, "id", "left_semi")
-    return R.highlight_fragments(docs, terms, size, n)
+    return R.highlight_fragments(docs, terms, size, n, analyzer=ix.analyzer)
 
 
 def highlight_title(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
     ix = stored_index(spark, base_dir)
     hits = M.match_or(ix, words).select("id")
     docs = ix.docs.join(hits, "id", "left_semi")
-    return R.highlight_title(docs, M.analyse_words(spark, words))
+    return R.highlight_title(docs, M.analyse_words(spark, words, ix.analyzer), analyzer=ix.analyzer)
 
 
 def sort_by_relevance(spark: SparkSession, base_dir: str, words=WORDS, order: str = "desc") -> DataFrame:

@@ -26,18 +26,18 @@ def _table_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(state))
 
 
-def stored_index(spark: SparkSession, base_dir: str) -> SearchIndex:
+def stored_index(spark: SparkSession, base_dir: str, analyzer: str = "swedish") -> SearchIndex:
     """The search index of ``base_dir``'s document table, built once per session and table state.
 
     The index tables are written under the session's shared checkpoint folder, so every
     search reads Parquet postings sorted by term instead of re-analysing the corpus. A change
     of the table's files (an append, say) leads to a new build.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"),
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), analyzer,
            _table_state(spark, table_path(base_dir, "document_store")))
     path = _INDEX_PATHS.get(key)
     if path is None:
         path = scratch_path(spark, "index")
-        write_index(read_documents(spark, base_dir), path)
+        write_index(read_documents(spark, base_dir), path, analyzer=analyzer)
         _INDEX_PATHS[key] = path
     return read_index(spark, path)
