@@ -1,0 +1 @@
+"""DataFrame operators: ingest, the search index and its upkeep, matching, facets and results."""
