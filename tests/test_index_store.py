@@ -49,6 +49,11 @@ def test_new_ids_are_added_as_deltas(spark):
     assert _postings(inc) == _postings(full)
     assert _stats(inc) == _stats(full)
     assert sorted(r["id"] for r in inc.docs.collect()) == sorted(r["id"] for r in full.docs.collect())
+    compacted = S.compact_index(spark, root)
+    assert compacted != v and len(S._manifest(spark, compacted)["postings"]) == 1
+    again = S.open_index(spark, root)
+    assert _postings(again) == _postings(full) and _stats(again) == _stats(full)
+    assert S.compact_index(spark, root) == compacted
     v2 = S.upsert_index(spark, root, docs.where(F.col("id") == "G1").withColumn("title", F.lit("Ny")))
     assert len(S._manifest(spark, v2)["postings"]) == 1
 
