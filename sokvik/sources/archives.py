@@ -169,3 +169,19 @@ def fetch_urls(urls: DataFrame, partitions: int | None = None, timeout: float =
     spark = urls.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return urls.select("url").repartition(n, "url").mapInPandas(_fetch_batches(timeout), FETCH_SCHEMA)
+
+
+def land_urls(urls: DataFrame, landing_path: str, partitions: int | None = None, timeout: float = 60.0) -> int:
+    """Download every URL of ``urls`` and append the results to the landing table.
+
+    Each download is one row ``url, fetched_at, status, content, error``; a refetch adds a
+    new row, so the landing table keeps the history of fetches (readers take the latest
+    successful one). Returns the number of rows appended.
+    """
+    fetched = fetch_urls(urls, partitions, timeout).persist()
+    try:
+        n = fetched.count()
+        fetched.write.mode("append").parquet(landing_path)
+    finally:
+        fetched.unpersist()
+    return n

@@ -221,3 +221,19 @@ def test_anchor_auto_closing_like_a_browser():
     assert [(a["text"], a["next_text"]) for a in got] == [("x", "text"), ("y", None)]
     got = anchors("<ul><li><a href=1>x</a> ett<li><a href=2>y</a> två</ul>")
     assert [(a["text"], a["next_text"]) for a in got] == [("x", "ett"), ("y", "två")]
+
+
+def test_landing_urls_keeps_fetch_history(spark):
+    # Pages made up for the test, served from local files.
+    folder = scratch_path(spark, "pages").replace("file:", "")
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/a.html", "w", encoding="utf-8") as fh:
+        fh.write("<a href='x.pdf'>PDF</a>")
+    urls = spark.createDataFrame([(f"file://{folder}/a.html",), (f"file://{folder}/saknas.html",)], "url string")
+    landing = scratch_path(spark, "landing")
+    assert AR.land_urls(urls, landing, partitions=2) == 2
+    assert AR.land_urls(urls, landing, partitions=2) == 2
+    rows = spark.read.parquet(landing).collect()
+    ok = [r for r in rows if r["error"] is None]
+    assert len(rows) == 4 and len(ok) == 2
+    assert all(bytes(r["content"]) == b"<a href='x.pdf'>PDF</a>" for r in ok)
