@@ -159,6 +159,16 @@ def field_stats(search_docs: DataFrame, fields=TEXT_FIELDS, analyzer: str = "swe
     return lengths.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
 
 
+def field_stats_from_postings(postings: DataFrame) -> DataFrame:
+    """``field, n_docs, avg_dl`` from postings: every posting carries its field's length.
+
+    Only the narrow ``field, id, dl`` columns are read, and the distinct (field, document)
+    pairs are partially aggregated before the shuffle, so the text is not analysed again.
+    """
+    per_doc = postings.groupBy("field", "id").agg(F.first("dl").alias("dl"))
+    return per_doc.groupBy("field").agg(F.count("*").alias("n_docs"), F.avg("dl").alias("avg_dl"))
+
+
 def corpus_stats(postings: DataFrame, fstats: DataFrame) -> DataFrame:
     """``field, term, df, n_docs, avg_dl``: the inputs of BM25, over the whole index.
 
@@ -201,7 +211,7 @@ def write_index(docs: DataFrame, path: str, mode: str = "overwrite", analyzer: s
     page's bodies are fetched by id with row-group pruning), and token occurrences are
     range-partitioned on ``(term, id)`` (so a term lookup reads few files and row groups, and
     a very common term is spread over several files). Statistics come from the written
-    tables with partial aggregation.
+    postings with partial aggregation, without analysing the text again.
     """
     spark = docs.sparkSession
     n = _partitions(spark)
@@ -211,7 +221,7 @@ def write_index(docs: DataFrame, path: str, mode: str = "overwrite", analyzer: s
     write_postings(build_postings(sdocs, partitions=n, by_term=True, analyzer=analyzer), f"{path}/postings", n, mode,
                    clustered=True)
     postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
-    fstats = field_stats(sdocs, analyzer=analyzer)
+    fstats = field_stats_from_postings(postings)
     fstats.write.mode(mode).parquet(f"{path}/field_stats")
     fstats = spark.read.parquet(f"{path}/field_stats")
     (corpus_stats(postings, fstats).repartitionByRange(max(n // 4, 1), "term")
