@@ -14,10 +14,12 @@ from sokvik.sources.tables import read_documents
 
 
 def scan_pending(spark: SparkSession, base_dir: str, reindex: bool = False) -> DataFrame:
+    """Stored documents still to be indexed (all of them when reindexing)."""
     return S.scan_pending(read_documents(spark, base_dir), reindex)
 
 
 def count_pending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many stored documents are not indexed, and whether a load should run."""
     return S.count_pending(read_documents(spark, base_dir))
 
 

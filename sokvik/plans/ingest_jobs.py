@@ -35,26 +35,32 @@ def _flat(spark, base_dir) -> DataFrame:
 # --- archive jobs --------------------------------------------------------------------------------
 
 def parse_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive member decoded (one BOM removed) and parsed as a JSON record."""
     return _parse(_members(spark, base_dir).select("path", "member", "content")).select(*PARSED_COLUMNS)
 
 
 def flatten_metadata(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id, year, number, parent id, type, title and HTML of every parsed record."""
     return _flat(spark, base_dir).select(*FLAT_COLUMNS)
 
 
 def filter_doc_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed records of report types ``sou`` and ``ds`` only."""
     return I.filter_doc_types(_flat(spark, base_dir)).select(*FLAT_COLUMNS)
 
 
 def select_attachment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The PDF URL of every parsed record from its attachment block."""
     return I.select_attachment(_flat(spark, base_dir)).select("path", "member", "id", "pdf_url")
 
 
 def quarantine_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive members that cannot become documents, with the first failing reason."""
     return I.quarantine_records(_members(spark, base_dir))
 
 
 def override_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record titles of 2000-2004 replaced by their looked-up alternative."""
     rows = I.filter_doc_types(_flat(spark, base_dir)).where(F.col("year").isNotNull())
     out = I.override_titles(rows, TB.read_title_overrides(spark, base_dir))
     return out.select("path", "member", "id", "title", "overridden")
@@ -70,29 +76,34 @@ def validate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def skip_existing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive members whose id is not stored yet (content is not read)."""
     members = _members(spark, base_dir).select("path", "member", "landed_at")
     out = I.skip_existing_ids(members, TB.read_documents(spark, base_dir))
     return out.select("path", "member", "id", "landed_at")
 
 
 def first_member_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One version of each archive document id: the earliest landing."""
     out = I.first_member_versions(_members(spark, base_dir))
     return out.select("id", "path", "member", "landed_at", "content")
 
 
 def html_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plain text of every record's HTML, without scripts, styles and comments."""
     parsed = _parse(_members(spark, base_dir).select("path", "member", "content"))
     rows = parsed.where(F.col("ok") & F.col("html").isNotNull())
     return rows.select("path", "member", html_text_col(F.col("html")).alias("text"))
 
 
 def ingest_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New documents from the archive members that are not stored yet."""
     res = I.ingest_archives(_members(spark, base_dir), TB.read_documents(spark, base_dir),
                             TB.read_title_overrides(spark, base_dir))
     return res.documents
 
 
 def ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many archive members were inserted, skipped, filtered or rejected, by reason."""
     return I.ingest_report(_members(spark, base_dir), TB.read_documents(spark, base_dir),
                            TB.read_title_overrides(spark, base_dir))
 
@@ -125,52 +136,63 @@ def ingest_catalog_into(spark: SparkSession, base_dir: str, store_path: str, rej
 # --- catalogue jobs ------------------------------------------------------------------------------
 
 def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every anchor of every successful catalogue fetch."""
     return C.extract_links(C.successful_fetches(TB.read_catalog_pages(spark, base_dir)))
 
 
 def filter_links(spark: SparkSession, base_dir: str, needle: str = C.RESOLVER_HOST) -> DataFrame:
+    """Catalogue anchors pointing at the URN resolver."""
     return C.filter_links(extract_links(spark, base_dir), needle)
 
 
 def parse_catalog_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries (year, number, title, link, URN) of the latest good fetches."""
     return C.parse_catalog_entries(TB.read_catalog_pages(spark, base_dir))
 
 
 def url_query_param(spark: SparkSession, base_dir: str, name: str = "urn") -> DataFrame:
+    """The decoded ``urn`` parameter of every landing-page URL."""
     urls = TB.read_landing_pages(spark, base_dir).select("url").distinct()
     return urls.select("url", X.url_query_param_col(F.col("url"), name).alias("urn"))
 
 
 def skip_existing_urns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue entries whose URN is not stored yet."""
     entries = C.parse_catalog_entries(TB.read_catalog_pages(spark, base_dir))
     return C.skip_existing_urns(entries, TB.read_documents(spark, base_dir)).select("url", "pos", "urn", "href")
 
 
 def resolve_file_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The PDF link (first anchor) of every landing page."""
     return C.resolve_file_links(TB.read_landing_pages(spark, base_dir))
 
 
 def assemble_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every PDF's page texts joined in page order."""
     return C.assemble_pages(TB.read_page_texts(spark, base_dir))
 
 
 def flatten_newlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page texts with every CR and LF turned into a space."""
     p = TB.read_page_texts(spark, base_dir)
     return p.select("pdf_url", "page_no", X.flatten_newlines_col(F.col("text")).alias("text"))
 
 
 def dehyphenate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page texts flattened, with words split over lines rejoined."""
     p = TB.read_page_texts(spark, base_dir)
     return p.select("pdf_url", "page_no", X.clean_page_text(F.col("text")).alias("text"))
 
 
 def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New scanned-series documents from the catalogue, landing pages and page texts."""
     docs, _ = C.ingest_catalog(TB.read_catalog_pages(spark, base_dir), TB.read_landing_pages(spark, base_dir),
                                TB.read_page_texts(spark, base_dir), TB.read_documents(spark, base_dir))
     return docs
 
 
 def union_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New documents of both sources in one table."""
     return C.union_sources(ingest_archives(spark, base_dir), ingest_catalog(spark, base_dir))
 
 

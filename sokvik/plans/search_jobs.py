@@ -29,114 +29,140 @@ def _hits(ix, words) -> DataFrame:
 # --- analysis and index tables -----------------------------------------------------------------
 
 def to_search_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored documents projected to search documents with the composite identifier and sort keys."""
     return IX.to_search_documents(read_documents(spark, base_dir))
 
 
 def year_number_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The year-and-number sort key of every stored document."""
     return IX.year_number_key(read_documents(spark, base_dir))
 
 
 def tokenize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lower-cased word tokens with positions of every searchable field of every stored document."""
     return IX.tokenize(IX.to_search_documents(read_documents(spark, base_dir)))
 
 
 def remove_stopwords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tokens without Swedish stop words; the remaining tokens keep their positions."""
     return IX.remove_stopwords(tokenize(spark, base_dir))
 
 
 def stem_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct indexed token with its Swedish stem."""
     return IX.stem_vocabulary(remove_stopwords(spark, base_dir))
 
 
 def build_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The positional postings of the stored documents (term, field, document, tf, positions, length)."""
     return stored_index(spark, base_dir).postings
 
 
 def corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per field and term: document frequency, documents with the field, mean field length."""
     return stored_index(spark, base_dir).stats
 
 
 # --- matching and scoring ------------------------------------------------------------------------
 
 def match_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored document with a constant score (the empty query)."""
     return M.match_all(stored_index(spark, base_dir))
 
 
 def match_term(spark: SparkSession, base_dir: str, word: str = WORD) -> DataFrame:
+    """Documents holding one analysed word in any text field, scored by the best boosted field."""
     return M.match_term(stored_index(spark, base_dir), word)
 
 
 def match_in_field(spark: SparkSession, base_dir: str, field: str = "title",
                    words=("polis", "domstol"), op: str = "OR") -> DataFrame:
+    """Words matched in one text field only, combined with AND or OR."""
     return M.match_in_field(stored_index(spark, base_dir), field, words, op)
 
 
 def match_phrase(spark: SparkSession, base_dir: str, text: str = "fysisk integritet") -> DataFrame:
+    """Documents with the words at their query distances within one field."""
     return M.match_phrase(stored_index(spark, base_dir), text)
 
 
 def match_proximity(spark: SparkSession, base_dir: str, text: str = "fysisk integritet",
                     slop: int = 5) -> DataFrame:
+    """Documents with the words near each other (within the slop) in one field."""
     return M.match_proximity(stored_index(spark, base_dir), text, slop)
 
 
 def match_prefix(spark: SparkSession, base_dir: str, prefix: str = "rymd") -> DataFrame:
+    """Documents with an indexed term starting with the prefix (truncation search)."""
     return M.match_prefix(stored_index(spark, base_dir), prefix)
 
 
 def match_wildcard(spark: SparkSession, base_dir: str, pattern: str = "tr?st") -> DataFrame:
+    """Documents with an indexed term matching the ``?``/``*`` pattern."""
     return M.match_wildcard(stored_index(spark, base_dir), pattern)
 
 
 def match_exact(spark: SparkSession, base_dir: str, field: str = "year", value=2007) -> DataFrame:
+    """Documents whose integer or keyword field equals the value."""
     return M.match_exact(stored_index(spark, base_dir), field, value)
 
 
 def match_range(spark: SparkSession, base_dir: str, lo=1970, hi=1976,
                 include_lo: bool = True, include_hi: bool = True) -> DataFrame:
+    """Documents whose year lies in the range."""
     return M.match_range(stored_index(spark, base_dir), lo, hi, include_lo, include_hi)
 
 
 def match_fuzzy(spark: SparkSession, base_dir: str, word: str = "domstol", max_edits: int = 2) -> DataFrame:
+    """Documents with a term within ``max_edits`` edits of the word."""
     return M.match_fuzzy(stored_index(spark, base_dir), word, max_edits)
 
 
 def match_regex(spark: SparkSession, base_dir: str, pattern: str = "dom[a-z]*") -> DataFrame:
+    """Documents with a whole term matching the regular expression."""
     return M.match_regex(stored_index(spark, base_dir), pattern)
 
 
 def match_exists(spark: SparkSession, base_dir: str, field: str = "urn") -> DataFrame:
+    """Documents whose field has a value (an empty string counts)."""
     return M.match_exists(stored_index(spark, base_dir), field)
 
 
 def score_bm25(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """BM25 of each query term in each field of each document holding it."""
     ix = stored_index(spark, base_dir)
     return M.score_bm25(ix, M.analyse_words(spark, words, ix.analyzer))
 
 
 def score_best_field(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """Each query term's best boosted field score per document."""
     ix = stored_index(spark, base_dir)
     return M.score_best_field(M.score_bm25(ix, M.analyse_words(spark, words, ix.analyzer)))
 
 
 def boost_matches(spark: SparkSession, base_dir: str, word: str = WORD, factor: float = 2.0) -> DataFrame:
+    """One clause's matches with their scores multiplied by a factor."""
     return M.boost_matches(M.match_term(stored_index(spark, base_dir), word), factor)
 
 
 def match_and(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """Documents matching every word (each in any field); scores add."""
     return M.match_and(stored_index(spark, base_dir), words)
 
 
 def match_or(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """Documents matching at least one word; scores of matching words add."""
     return M.match_or(stored_index(spark, base_dir), words)
 
 
 def match_not(spark: SparkSession, base_dir: str, keep: str | None = "katt", exclude: str = "hund") -> DataFrame:
+    """Documents matching one word and not another."""
     return M.match_not(stored_index(spark, base_dir), keep, exclude)
 
 
 def match_group(spark: SparkSession, base_dir: str, all_of=("veterinär",), any_of=("katt", "havsörn"),
                 none_of=()) -> DataFrame:
+    """All of some words, at least one of others, none of a third set."""
     return M.match_group(stored_index(spark, base_dir), all_of, any_of, none_of)
 
 
@@ -144,28 +170,33 @@ def match_group(spark: SparkSession, base_dir: str, all_of=("veterinär",), any_
 
 def count_hits(spark: SparkSession, base_dir: str, words=(), types=("sou",), years=("2000-2009",),
                per_page: int = R.PER_PAGE) -> DataFrame:
+    """Total hits after the facet selections, and the number of pages."""
     ix = stored_index(spark, base_dir)
     hits = FC.with_meta(ix, _hits(ix, words))
     return FC.count_hits(FC.filter_range_facet(FC.filter_terms_facet(hits, types), years), per_page)
 
 
 def terms_facet(spark: SparkSession, base_dir: str, words=(), selected=("sou",), size: int = 10) -> DataFrame:
+    """Hit counts per document type, top ten, with the selected flag."""
     ix = stored_index(spark, base_dir)
     return FC.terms_facet(FC.with_meta(ix, _hits(ix, words)), selected, size)
 
 
 def range_facet(spark: SparkSession, base_dir: str, words=(), selected=("2000-2009",)) -> DataFrame:
+    """Hit counts in the eleven year buckets, empty ones included."""
     ix = stored_index(spark, base_dir)
     return FC.range_facet(FC.with_meta(ix, _hits(ix, words)), selected)
 
 
 def multi_select_facets(spark: SparkSession, base_dir: str, words=(), types=("ds",),
                         years=("2000-2009",)) -> DataFrame:
+    """Both facets, each counted under the other facet's selection only."""
     ix = stored_index(spark, base_dir)
     return FC.multi_select_facets(FC.with_meta(ix, _hits(ix, words)), types, years)
 
 
 def prune_facet(spark: SparkSession, base_dir: str, words=(), types=(), years=(), min_count: int = 2) -> DataFrame:
+    """The year facet as shown: buckets with at least two hits, label descending."""
     ix = stored_index(spark, base_dir)
     facets = FC.multi_select_facets(FC.with_meta(ix, _hits(ix, words)), types, years)
     year = facets.where(F.col("facet") == "year").select(F.col("tag").alias("label"), "count", "selected")
@@ -173,12 +204,14 @@ def prune_facet(spark: SparkSession, base_dir: str, words=(), types=(), years=()
 
 
 def filter_terms_facet(spark: SparkSession, base_dir: str, words=(), types=("ds",)) -> DataFrame:
+    """Hits of the selected document types."""
     ix = stored_index(spark, base_dir)
     return FC.filter_terms_facet(FC.with_meta(ix, _hits(ix, words)), types).select("id", "score")
 
 
 def filter_range_facet(spark: SparkSession, base_dir: str, words=(), years=("1970-1979", "2000-2009"),
                        types=()) -> DataFrame:
+    """Hits in the selected year buckets (and selected types)."""
     ix = stored_index(spark, base_dir)
     hits = FC.filter_range_facet(FC.with_meta(ix, _hits(ix, words)), years)
     return FC.filter_terms_facet(hits, types).select("id", "score")
@@ -187,24 +220,29 @@ def filter_range_facet(spark: SparkSession, base_dir: str, words=(), years=("197
 # --- results -------------------------------------------------------------------------------------
 
 def project_hits(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """Hit metadata without the body, with the appendix flag."""
     ix = stored_index(spark, base_dir)
     return R.project_hits(_hits(ix, words), ix.docs)
 
 
 def link_parent_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each appendix with its main document."""
     return R.link_parent_documents(read_documents(spark, base_dir))
 
 
 def citation_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Display citation and external link of every stored document."""
     return R.citation_labels(read_documents(spark, base_dir))
 
 
 def sanitize_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every title made safe to show: markup escaped except ``<em>`` marks."""
     return R.sanitize_fragments(read_documents(spark, base_dir).select("id", "title"), "title").select("id", "clean")
 
 
 def highlight_fragments(spark: SparkSession, base_dir: str, words=WORDS, size: int = R.FRAGMENT_SIZE,
                         n: int = R.FRAGMENTS_PER_DOC) -> DataFrame:
+    """Up to four marked body excerpts per document holding a query term."""
     ix = stored_index(spark, base_dir)
     terms = M.analyse_words(spark, words, ix.analyzer)
     docs = ix.docs
@@ -216,6 +254,7 @@ def highlight_fragments(spark: SparkSession, base_dir: str, words=WORDS, size: i
 
 
 def highlight_title(spark: SparkSession, base_dir: str, words=WORDS) -> DataFrame:
+    """The title of each hit with query terms marked, or the escaped title."""
     ix = stored_index(spark, base_dir)
     hits = M.match_or(ix, words).select("id")
     docs = ix.docs.join(hits, "id", "left_semi")
@@ -223,18 +262,22 @@ def highlight_title(spark: SparkSession, base_dir: str, words=WORDS) -> DataFram
 
 
 def sort_by_relevance(spark: SparkSession, base_dir: str, words=WORDS, order: str = "desc") -> DataFrame:
+    """All hits numbered by score (six decimals), ties by id."""
     return R.sort_by_relevance(M.match_and(stored_index(spark, base_dir), words), order)
 
 
 def sort_by_year_number(spark: SparkSession, base_dir: str, order: str = "desc") -> DataFrame:
+    """All stored documents numbered by year and number key."""
     return R.sort_by_year_number(IX.to_search_documents(read_documents(spark, base_dir)), order)
 
 
 def sort_by_title(spark: SparkSession, base_dir: str, order: str = "desc") -> DataFrame:
+    """All stored documents numbered by raw title in code-point order."""
     return R.sort_by_title(IX.to_search_documents(read_documents(spark, base_dir)), order)
 
 
 def paginate(spark: SparkSession, base_dir: str, page: int = 2, per_page: int = R.PER_PAGE) -> DataFrame:
+    """One page of twelve from the year-and-number order; a page past the end is the last."""
     return R.paginate(sort_by_year_number(spark, base_dir), page, per_page)
 
 
