@@ -75,3 +75,12 @@ def test_fragments_cover_only_whole_tokens(tokens, size, n):
     assert (len(frags) > 0) == any(marks)
     for f in frags:
         assert "<em>" in f and f.replace("<em>", "").replace("</em>", "") in text
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(0, 5), min_size=1, max_size=60), st.integers(1, 9))
+def test_global_numbering_is_a_total_order(spark, scores, parts):
+    rows = [(f"d{i:03d}", float(s)) for i, s in enumerate(scores)]
+    df = spark.createDataFrame(rows, "id string, score double").repartition(parts)
+    got = [r["id"] for r in R.sort_by_relevance(df).orderBy("rank").collect()]
+    assert got == [i for i, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
