@@ -8,7 +8,6 @@ import os
 import zipfile
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from sokvik.operators import catalog as C
