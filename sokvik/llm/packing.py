@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -35,13 +36,13 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def byte_tokenizer(path: str) -> Callable[[str], bytes]:
-    """Byte-level BPE of whole texts, as little-endian 32-bit ids; ``path`` is a file of ranks."""
+    """Byte-level BPE of whole texts, as the bytes of 32-bit ids; ``path`` is a file of ranks."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+    encode = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda text: array("I", encode(text)).tobytes()
 
 
 def cut_pieces(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -216,13 +217,15 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, small: int = SMALL, groups
     numbered = parted.withColumn("_row", F.row_number().over(own) - 1)
     numbered = numbered.join(offsets, (F.col("length") == F.col("_length")) & (F.col("_part") == F.col("_at")))
 
+    names = pieces.columns
+
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rank = batch.column("_rank").to_numpy()
             at = target[np.searchsorted(starts, batch.column("length").to_numpy() * width + rank, "right") - 1]
-            kept = [batch.column(name) for name in pieces.columns]
+            kept = [batch.column(name) for name in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(at[:, 1] + rank - at[:, 0]), pa.array(at[:, 2])],
-                                             [*pieces.columns, "sequence_id", "offset"])
+                                             [*names, "sequence_id", "offset"])
 
     schema = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes) + ", sequence_id long, offset long"
     ranked = numbered.select(*pieces.columns, (F.col("_before") + F.col("_row")).alias("_rank"))
