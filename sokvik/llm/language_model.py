@@ -23,6 +23,8 @@ from sokvik.session import scratch_path
 HELD_OUT = (7, 2)
 #: Text bytes whose bigrams one counting task gathers.
 SHARD_BYTES = 24_000_000
+#: Bytes hashed at once, and bytes of text counted or scored at once.
+PIECE_BYTES, COUNTED_BYTES, SCORED_BYTES = 1 << 20, 12_000_000, 4_000_000
 
 START, END = np.uint64(0x51ED270B9F1B2C35), np.uint64(0xA0761D6478BD642F)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -38,46 +40,66 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of an odd number and of its inverse, modulo 2^64, for as many bytes as a batch has."""
+class WordHasher:
+    """Hashes all words of many texts at once, a piece of bytes at a time.
 
-    def __init__(self):
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int):
-        if len(self.up) < n:
-            inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
-            self.up = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, _ODD)]))
-            self.down = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(2 * n, inverse)]))
-        return self.up[:n], self.down[:n]
-
-
-def token_hashes(texts: pa.Array, powers: _Powers) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, lengths)``: each text's word hashes followed by the end token's, and their numbers.
-
-    All texts are hashed at once as one byte string: a word's hash is a difference of running
-    sums, shifted to the word's start.
+    A word's hash is a difference of running sums over its piece, shifted to the word's start by
+    powers of an odd number, which has an inverse modulo 2^64.
     """
-    data, bounds = bytearray(), [0]
-    for text in texts:
-        data += text.as_py().encode("utf-8", "replace")
-        data += b" "
-        bounds.append(len(data))
-    raw = np.frombuffer(data, np.uint8)
-    up, down = powers.upto(len(raw))
-    white = _WHITE[raw]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * up)])
-    before = np.concatenate([np.ones(1, bool), white[:-1]]) if len(raw) else white
-    starts, ends = np.flatnonzero(before & ~white), np.flatnonzero(~before & white)
-    hashes = _mix((sums[ends] - sums[starts]) * down[starts])
-    after = np.searchsorted(starts, np.array(bounds[1:]))
-    return np.insert(hashes, after, END), np.diff(after, prepend=0) + 1
-
-
-def _pairs(tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+
+    def __init__(self, piece: int = PIECE_BYTES):
+        self.piece = piece
+        self._grow(piece)
+
+    def _grow(self, n: int) -> None:
+        inverse = np.uint64(pow(int(_ODD), -1, 1 << 64))
+        self.up, self.down = (np.cumprod(np.full(n, base)) for base in (_ODD, inverse))
+
+    def _words(self, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and starts of the words of a piece that ends with white space."""
+        if len(raw) > len(self.up):
+            self._grow(len(raw))
+        white = _WHITE[raw]
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[raw] * self.up[:len(raw)])])
+        before = np.concatenate([np.ones(1, bool), white[:-1]])
+        starts, ends = np.flatnonzero(before & ~white), np.flatnonzero(~before & white)
+        return _mix((sums[ends] - sums[starts]) * self.down[starts]), starts
+
+    def tokens(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``(hashes, lengths)``: each text's words followed by its end, and their numbers."""
+        data = [text.encode("utf-8", "replace") + b" " for text in texts]
+        bounds = np.cumsum([len(d) for d in data])
+        raw = np.frombuffer(b"".join(data), np.uint8)
+        hashes, starts, at = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+        while at < len(raw):
+            end = at + self.piece
+            while end < len(raw) and not (white := _WHITE[raw[end - 1:end + self.piece]]).any():
+                end += self.piece
+            end = min(len(raw), end + int(white.argmax())) if end < len(raw) else len(raw)
+            found, first = self._words(raw[at:end])
+            hashes.append(found)
+            starts.append(first + at)
+            at = end
+        after = np.searchsorted(np.concatenate(starts), bounds)
+        return np.insert(np.concatenate(hashes), after, END), np.diff(after, prepend=0) + 1
+
+
+def _groups(texts: pa.Array, size: int) -> Iterator[tuple[int, int, list[str]]]:
+    """Cut a batch into runs of rows of about ``size`` bytes, so that memory depends on neither rows nor texts."""
+    start, held = 0, 0
+    rows: list[str] = []
+    for i, text in enumerate(texts):
+        rows.append(text.as_py())
+        held += len(rows[-1])
+        if held >= size or i == len(texts) - 1:
+            yield start, i + 1, rows
+            start, held, rows = i + 1, 0, []
+
+
+def _pairs(tokens: np.ndarray, lengths: np.ndarray, start=START) -> np.ndarray:
     """The token before each token; a text's first one follows the start."""
-    previous = np.concatenate([[START], tokens[:-1]])
-    previous[np.cumsum(lengths)[:-1]] = START
+    previous = np.concatenate([[start], tokens[:-1]])
+    previous[np.cumsum(lengths)[:-1]] = start
     return previous
 
 
@@ -97,11 +119,22 @@ def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
 
 
+def _count_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs in order, and the sum of their counts."""
+    order = np.lexsort((second, first))
+    first, second = first[order], second[order]
+    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(first)), bool), (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
+    return first[new], second[new], np.add.reduceat(counts[order], new)
+
+
 def discounts(counts: list[int]) -> np.ndarray:
-    """The discounts of counts 1, 2 and 3 or more, from how many n-grams occur 1, 2, 3 and 4 times."""
+    """The discounts of counts 1, 2 and 3 or more, from how many n-grams occur 1, 2, 3 and 4 times.
+
+    Each is at least 0.1, so that very few n-grams still leave some mass for unseen words.
+    """
     n1, n2, n3, n4 = (max(1, n) for n in counts)
     y = n1 / (n1 + 2 * n2)
-    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
 def _write(path: str, **arrays: np.ndarray) -> None:
@@ -137,26 +170,23 @@ def _count_bigrams(texts: DataFrame, shards: int) -> DataFrame:
     """Blocks of distinct bigrams per batch and shard: two words' hashes each, and their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = _Powers()
+        hasher = WordHasher()
         for batch in batches:
-            tokens, lengths = token_hashes(batch.column(0), powers)
-            first = _pairs(tokens, lengths)
-            order = np.lexsort((tokens, first))
-            first, second = first[order], tokens[order]
-            new = np.flatnonzero(np.concatenate([np.ones(min(1, len(first)), bool), (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
-            counts = np.diff(np.append(new, len(first))).astype(np.uint32)
-            yield _blocks(_shard(first[new], shards), np.stack([first[new], second[new]], 1), counts)
+            for _, _, rows in _groups(batch.column(0), COUNTED_BYTES):
+                tokens, lengths = hasher.tokens(rows)
+                first, second, counts = _count_pairs(_pairs(tokens, lengths), tokens, np.ones(len(tokens), np.int64))
+                yield _blocks(_shard(first, shards), np.stack([first, second], 1), counts.astype(np.uint32))
 
     return texts.mapInArrow(count, BLOCK)
 
 
 def _blocks(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Rows that each hold one shard's share; ``shard`` must be ascending."""
+    """Rows that each hold one shard's share, column by column; ``shard`` must be ascending."""
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(shard)]]) if len(shard) else np.zeros(1, int)
     spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
     return pa.RecordBatch.from_arrays([
-        pa.array([int(shard[a]) for a, _ in spans], pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-        pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary())], ["shard", "keys", "counts"])
+        pa.array([int(shard[a]) for a, _ in spans], pa.int32()), pa.array([keys[a:b].T.tobytes() for a, b in spans], pa.binary()),
+        pa.array([counts[a:b].astype(np.uint32).T.tobytes() for a, b in spans], pa.binary())], ["shard", "keys", "counts"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list]]:
@@ -177,24 +207,27 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list
 def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
     """Count ``text`` rows and write the model under ``path``; returns its totals.
 
-    Files of shard ``s``: ``s/bigrams`` with ``s/terms`` (the discounted share of the bigram's
-    context), ``s/contexts`` with ``s/backoff`` (the mass left for shorter contexts), and, by a
-    shard of the word itself, ``s/words`` with ``s/seen`` (training count) and ``s/unigrams``.
+    Files of shard ``s``: ``s/bigrams`` with ``s/times`` (their counts); ``s/contexts``, the first
+    words, with ``s/total`` and how many words follow them once, twice and more often; and, by a
+    shard of the word itself, ``s/words`` with ``s/seen`` (training count) and ``s/after`` (how
+    many different words it follows).
     """
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = int(size // shard_bytes) + 1
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _shards(batches):
-            pair, n = np.concatenate(keys).reshape(-1, 2), np.concatenate(counts).astype(np.int64)
-            order = np.lexsort((pair[:, 1], pair[:, 0]))
-            pair, n = pair[order], n[order]
-            new = np.flatnonzero(np.concatenate([[True], (pair[1:] != pair[:-1]).any(1)]))
-            pair, n = pair[new], np.add.reduceat(n, new)
-            _write(f"{path}/{shard}", pairs=pair, counts=n.astype(np.uint32))
-            second, seen, after = _sum_by(pair[:, 1], n, np.ones(len(n), np.int64))
+            first, word, n = _count_pairs(*np.concatenate([k.reshape(2, -1) for k in keys], 1), np.concatenate(counts).astype(np.int64))
+            starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
+            kinds = {name: np.add.reduceat(kind, starts, dtype=np.uint32) for name, kind in
+                     (("once", n == 1), ("twice", n == 2), ("more", n > 2))}
+            _write(f"{path}/{shard}", contexts=first[starts], total=np.add.reduceat(n, starts), **kinds)
+            key = _bigram(first, word)
+            order = np.argsort(key)
+            _write(f"{path}/{shard}", bigrams=key[order], times=n[order].astype(np.uint32))
+            second, seen, after = _sum_by(word, n, np.ones(len(n), np.int64))
             of = _shard(second, shards)
-            both = np.stack([seen.astype(np.uint32), after.astype(np.uint32)], 1)
+            both = np.stack([seen, after], 1)
             times = np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype(np.uint64)
             yield _blocks(of, second, both)
             yield _blocks(np.array([-1]), times[None], np.zeros(1, np.uint32))
@@ -206,9 +239,9 @@ def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
 
     def unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _shards(batches):
-            both = np.concatenate(counts).reshape(-1, 2).astype(np.int64)
-            word, seen, after = _sum_by(np.concatenate(keys), both[:, 0], both[:, 1])
-            _write(f"{path}/{shard}", words=word, seen=seen.astype(np.int64), after=after.astype(np.int64))
+            both = np.concatenate([c.reshape(2, -1) for c in counts], 1).astype(np.int64)
+            word, seen, after = _sum_by(np.concatenate(keys), *both)
+            _write(f"{path}/{shard}", words=word, seen=seen, after=after)
             times = np.bincount(np.minimum(after, 5), minlength=6)[1:5]
             totals = np.array([*times, len(word), seen.sum(), after.sum(), (after >= 3).sum()], np.uint64)
             yield _blocks(np.array([-1]), totals[None], np.zeros(1, np.uint32))
@@ -218,17 +251,8 @@ def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
     unigram_d = discounts(totals[:4])
     n1, n2, _, _, vocabulary, tokens, continuations, n3 = totals
     left = float(unigram_d[1:] @ [n1, n2, n3]) / continuations if continuations else 1.0
-    model = {"shards": shards, "vocabulary": vocabulary, "tokens": tokens, "unseen": left / (vocabulary + 1)}
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.column(0).to_pylist():
-                _finish_shard(f"{path}/{shard}", bigram_d, unigram_d, continuations, model["unseen"])
-        yield batch.slice(0, 0)
-
-    numbers = texts.sparkSession.range(0, shards, 1, shards)
-    numbers.mapInArrow(finish, "id long").count()
-    return model
+    return {"shards": shards, "vocabulary": vocabulary, "tokens": tokens, "unseen": left / (vocabulary + 1),
+            "continuations": max(1, continuations), "bigram_d": bigram_d, "unigram_d": unigram_d}
 
 
 def _add_up(frame: DataFrame) -> list[int]:
@@ -237,26 +261,6 @@ def _add_up(frame: DataFrame) -> list[int]:
     return [int(v) for v in np.sum(rows, 0)] if rows else [0] * 4
 
 
-def _finish_shard(path: str, bigram_d: np.ndarray, unigram_d: np.ndarray, continuations: int, unseen: float) -> None:
-    """Turn a shard's counts into the terms of its probabilities, once the discounts are known."""
-    where, root = fs.FileSystem.from_uri(path)
-    if where.get_file_info(f"{root}/pairs").is_file:
-        pair, n = _map(f"{path}/pairs", "u8").reshape(-1, 2), _map(f"{path}/counts", "u4").astype(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], pair[1:, 0] != pair[:-1, 0]]))
-        total = np.add.reduceat(n, starts)
-        held = bigram_d[np.minimum(n, 3)]
-        share = (n - held) / np.repeat(total, np.diff(np.append(starts, len(n))))
-        key = _bigram(pair[:, 0], pair[:, 1])
-        order = np.argsort(key)
-        _write(path, bigrams=key[order], terms=share[order].astype(np.float32), contexts=np.array(pair[starts, 0]),
-               backoff=(np.add.reduceat(held, starts) / total).astype(np.float32))
-        where.delete_file(f"{root}/counts")
-        where.delete_file(f"{root}/pairs")
-    if where.get_file_info(f"{root}/after").is_file:
-        after = _map(f"{path}/after", "i8")
-        _write(path, unigrams=((after - unigram_d[np.minimum(after, 3)]) / continuations + unseen))
-
-
 class MappedModel:
     """The files of a fitted model, mapped when first used."""
 
@@ -289,16 +293,17 @@ class MappedModel:
     def score(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """``(known tokens, base score, model score)`` of each text."""
         starts = np.cumsum(lengths) - lengths
-        word, of = np.unique(tokens, return_inverse=True)
-        seen, unigram = self._look_up(word, "words", seen=("i8", 0), unigrams=("f8", self.model["unseen"]))
-        backoff, = self._look_up(word, "contexts", backoff=("f4", 1.0))
-        start_mass, = self._look_up(np.array([START]), "contexts", backoff=("f4", 1.0))
-        previous = _pairs(tokens, lengths)
-        left = np.concatenate([start_mass, backoff[of[:-1]]])
-        left[starts] = start_mass
-        pair, pair_of = np.unique(_bigram(previous, tokens), return_inverse=True)
-        term, = self._look_up(pair, "bigrams", terms=("f4", 0.0))
-        chance = np.log10(term[pair_of].astype(np.float64) + left.astype(np.float64) * unigram[of])
+        model, held = self.model, self.model["bigram_d"]
+        word, of = np.unique(np.concatenate([[START], tokens]), return_inverse=True)
+        seen, after = self._look_up(word, "words", seen=("i8", 0), after=("i8", 0))
+        total, *kinds = self._look_up(word, "contexts", total=("i8", 0), once=("u4", 0), twice=("u4", 0), more=("u4", 0))
+        context, of = _pairs(of[1:], lengths, of[0]), of[1:]
+        unigram = (after - model["unigram_d"][np.minimum(after, 3)]) / model["continuations"] + model["unseen"]
+        left = np.where(total > 0, held[1:] @ np.stack(kinds), 1.0) / np.maximum(total, 1)
+        pair, pair_of = np.unique(_bigram(word[context], tokens), return_inverse=True)
+        times, = self._look_up(pair, "bigrams", times=("u4", 0))
+        share = (times - held[np.minimum(times, 3)])[pair_of] / np.maximum(total, 1)[context]
+        chance = np.log10(share + left[context] * unigram[of])
         base = np.log10((seen + 1) / (self.model["tokens"] + self.model["vocabulary"] + 1))
         return tuple(np.add.reduceat(v, starts) for v in ((seen > 0).astype(np.int64)[of], base[of], chance))
 
@@ -307,11 +312,11 @@ def score_texts(docs: DataFrame, path: str, model: dict) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)``: log10 probabilities of every whole text."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mapped, powers = MappedModel(path, model), _Powers()
+        mapped, hasher = MappedModel(path, model), WordHasher()
         for batch in batches:
-            if batch.num_rows:
-                tokens, lengths = token_hashes(batch.column(1), powers)
-                columns = [batch.column(0), *map(pa.array, (lengths, *mapped.score(tokens, lengths)))]
+            for start, end, rows in _groups(batch.column(1), SCORED_BYTES):
+                tokens, lengths = hasher.tokens(rows)
+                columns = [batch.column(0)[start:end], *map(pa.array, (lengths, *mapped.score(tokens, lengths)))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text")).mapInArrow(
