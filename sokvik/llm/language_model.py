@@ -1,6 +1,6 @@
 """A word bigram language model with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the bigrams by shards of their first word. Each shard is written as sorted arrays
+Spark counts the bigrams by shards of their two words. Each shard is written as sorted arrays
 of 64-bit hashes with the terms of the probability beside them, and scoring tasks map those
 files into memory, so that no task holds the model itself.
 """
@@ -22,7 +22,7 @@ from sokvik.session import scratch_path
 
 HELD_OUT = (7, 2)
 #: Text bytes whose bigrams one counting task gathers.
-SHARD_BYTES = 24_000_000
+SHARD_BYTES = 16_000_000
 #: Bytes hashed at once, and bytes of text counted or scored at once.
 PIECE_BYTES, COUNTED_BYTES, SCORED_BYTES = 1 << 20, 12_000_000, 4_000_000
 
@@ -104,27 +104,33 @@ def _pairs(tokens: np.ndarray, lengths: np.ndarray, start=START) -> np.ndarray:
 
 
 def _bigram(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A bigram's hash; its top half comes from the first word alone, which keeps contexts together."""
-    return (first & np.uint64(0xFFFFFF0000000000)) | (_mix(first * _ODD + second) >> np.uint64(24))
+    return _mix(first * _ODD + second)
 
 
-def _shard(first: np.ndarray, shards: int) -> np.ndarray:
-    return ((first >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)
+def _shard(words: np.ndarray, shards: int) -> np.ndarray:
+    """An even cut of the range of hashes, ascending with them."""
+    return (((words >> np.uint64(40)) * np.uint64(shards)) >> np.uint64(24)).astype(np.int64)
+
+
+def _cell(first: np.ndarray, second: np.ndarray, side: int) -> np.ndarray:
+    """A bigram's shard, from a grid of both words: a very common word meets the others in ``side`` shards."""
+    return _shard(first, side) * side + _shard(second, side)
 
 
 def _sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in order, and the sums of their values."""
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
-    return keys[starts], *(np.add.reduceat(v[order], starts) if len(starts) else v for v in values)
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[starts], *(np.add.reduceat(v[order], starts, dtype=np.int64) for v in values)
 
 
 def _count_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct pairs in order, and the sum of their counts."""
     order = np.lexsort((second, first))
     first, second = first[order], second[order]
-    new = np.flatnonzero(np.concatenate([np.ones(min(1, len(first)), bool), (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
-    return first[new], second[new], np.add.reduceat(counts[order], new)
+    new = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
+    return first[new], second[new], np.add.reduceat(counts[order], new, dtype=np.int64)
 
 
 def discounts(counts: list[int]) -> np.ndarray:
@@ -166,7 +172,7 @@ def _map(path: str, kind: str) -> np.ndarray:
 BLOCK = "shard int, keys binary, counts binary"
 
 
-def _count_bigrams(texts: DataFrame, shards: int) -> DataFrame:
+def _count_bigrams(texts: DataFrame, side: int) -> DataFrame:
     """Blocks of distinct bigrams per batch and shard: two words' hashes each, and their counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,13 +181,15 @@ def _count_bigrams(texts: DataFrame, shards: int) -> DataFrame:
             for _, _, rows in _groups(batch.column(0), COUNTED_BYTES):
                 tokens, lengths = hasher.tokens(rows)
                 first, second, counts = _count_pairs(_pairs(tokens, lengths), tokens, np.ones(len(tokens), np.int64))
-                yield _blocks(_shard(first, shards), np.stack([first, second], 1), counts.astype(np.uint32))
+                yield _blocks(_cell(first, second, side), np.stack([first, second], 1), counts)
 
     return texts.mapInArrow(count, BLOCK)
 
 
 def _blocks(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """Rows that each hold one shard's share, column by column; ``shard`` must be ascending."""
+    """Rows that each hold one shard's share, column by column."""
+    order = np.argsort(shard, kind="stable")
+    shard, keys, counts = shard[order], keys[order], counts[order]
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(shard)) + 1, [len(shard)]]) if len(shard) else np.zeros(1, int)
     spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
     return pa.RecordBatch.from_arrays([
@@ -207,58 +215,48 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list
 def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
     """Count ``text`` rows and write the model under ``path``; returns its totals.
 
-    Files of shard ``s``: ``s/bigrams`` with ``s/times`` (their counts); ``s/contexts``, the first
-    words, with ``s/total`` and how many words follow them once, twice and more often; and, by a
-    shard of the word itself, ``s/words`` with ``s/seen`` (training count) and ``s/after`` (how
-    many different words it follows).
+    Files of shard ``s``: ``s/bigrams`` with their counts ``s/times``; and, by a shard of single
+    words, ``s/words`` with ``s/seen`` (training count), ``s/after`` (how many different words it
+    follows) and how many different words follow it once, twice and more often.
     """
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    shards = int(size // shard_bytes) + 1
+    side = int(np.ceil(np.sqrt(size / shard_bytes))) or 1
+    shards = side * side
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _shards(batches):
-            first, word, n = _count_pairs(*np.concatenate([k.reshape(2, -1) for k in keys], 1), np.concatenate(counts).astype(np.int64))
-            starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
-            kinds = {name: np.add.reduceat(kind, starts, dtype=np.uint32) for name, kind in
-                     (("once", n == 1), ("twice", n == 2), ("more", n > 2))}
-            _write(f"{path}/{shard}", contexts=first[starts], total=np.add.reduceat(n, starts), **kinds)
-            key = _bigram(first, word)
+            first, second, n = _count_pairs(*np.concatenate([k.reshape(2, -1) for k in keys], 1), np.concatenate(counts))
+            key = _bigram(first, second)
             order = np.argsort(key)
             _write(f"{path}/{shard}", bigrams=key[order], times=n[order].astype(np.uint32))
-            second, seen, after = _sum_by(word, n, np.ones(len(n), np.int64))
-            of = _shard(second, shards)
-            both = np.stack([seen, after], 1)
-            times = np.bincount(np.minimum(n, 5), minlength=6)[1:5].astype(np.uint64)
-            yield _blocks(of, second, both)
-            yield _blocks(np.array([-1]), times[None], np.zeros(1, np.uint32))
-
-    first = _count_bigrams(texts, shards).repartition(shards, "shard").sortWithinPartitions("shard")
-    words = settled(first.mapInArrow(gather, BLOCK))
-    times = words.where("shard = -1").select("keys")
-    bigram_d = discounts(_add_up(times))
-
-    def unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            none, once = np.zeros(len(n), np.uint32), np.ones(len(n), np.uint32)
+            before = _sum_by(first, none, none, n == 1, n == 2, n > 2)
+            behind = _sum_by(second, n, once, none, none, none)
+            words, *kinds = (np.concatenate(both) for both in zip(before, behind))
+            yield _blocks(_shard(words, shards), words, np.stack(kinds, 1))
+            yield _blocks(np.array([-1]), np.bincount(np.minimum(n, 5), minlength=6)[None, 1:5].astype(np.uint64), np.zeros(1))
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _shards(batches):
-            both = np.concatenate([c.reshape(2, -1) for c in counts], 1).astype(np.int64)
-            word, seen, after = _sum_by(np.concatenate(keys), *both)
-            _write(f"{path}/{shard}", words=word, seen=seen, after=after)
-            times = np.bincount(np.minimum(after, 5), minlength=6)[1:5]
-            totals = np.array([*times, len(word), seen.sum(), after.sum(), (after >= 3).sum()], np.uint64)
-            yield _blocks(np.array([-1]), totals[None], np.zeros(1, np.uint32))
-
-    by_word = words.where("shard >= 0").repartition(shards, "shard").sortWithinPartitions("shard")
-    totals = _add_up(settled(by_word.mapInArrow(unigrams, BLOCK)).select("keys")) or [0] * 8
-    unigram_d = discounts(totals[:4])
-    n1, n2, _, _, vocabulary, tokens, continuations, n3 = totals
-    left = float(unigram_d[1:] @ [n1, n2, n3]) / continuations if continuations else 1.0
-    return {"shards": shards, "vocabulary": vocabulary, "tokens": tokens, "unseen": left / (vocabulary + 1),
-            "continuations": max(1, continuations), "bigram_d": bigram_d, "unigram_d": unigram_d}
-
-
-def _add_up(frame: DataFrame) -> list[int]:
-    """Sum rows of a few counters, one row for each shard."""
-    rows = [np.frombuffer(r[0], np.uint64) for r in frame.toLocalIterator()]
-    return [int(v) for v in np.sum(rows, 0)] if rows else [0] * 4
+            if shard < 0:
+                found = [*np.sum(keys, 0).tolist(), *[0] * 8]
+            else:
+                word, seen, after, once, twice, more = _sum_by(np.concatenate(keys), *np.concatenate([c.reshape(5, -1) for c in counts], 1))
+                kinds = {name: kind.astype(np.uint32) for name, kind in (("after", after), ("once", once), ("twice", twice), ("more", more))}
+                _write(f"{path}/{shard}", words=word, seen=seen.astype(np.int64), **kinds)
+                of_after = np.bincount(np.minimum(after, 5).astype(np.int64), minlength=6)[1:5]
+                found = [0] * 4 + [int(v) for v in (*of_after, (after > 2).sum(), (seen > 0).sum(), seen.sum(), after.sum())]
+            yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in found], totals)
+
+    totals = [f"t{i}" for i in range(12)]
+    pairs = _count_bigrams(texts, side).repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(gather, BLOCK)
+    words = pairs.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(combine, ", ".join(f"{t} long" for t in totals))
+    summed = [v or 0 for v in words.agg(*[F.sum(t) for t in totals]).first()]
+    more, vocabulary, tokens, continuations = summed[8:]
+    unigram_d = discounts(summed[4:8])
+    left = float(unigram_d[1:] @ [*summed[4:6], more]) / continuations if continuations else 1.0
+    return {"side": side, "vocabulary": vocabulary, "tokens": tokens, "unseen": left / (vocabulary + 1),
+            "continuations": max(1, continuations), "bigram_d": discounts(summed[:4]), "unigram_d": unigram_d}
 
 
 class MappedModel:
@@ -275,33 +273,35 @@ class MappedModel:
             self.files[key] = _map(f"{self.path}/{shard}/{name}", kind) if found else np.empty(0, kind)
         return self.files[key]
 
-    def _look_up(self, keys: np.ndarray, index: str, **columns: tuple[str, float]) -> list[np.ndarray]:
-        """Values of sorted ``keys`` in each column, or the column's default where a key is missing."""
-        out = [np.full(len(keys), default, kind) for kind, default in columns.values()]
-        shard = _shard(keys, self.model["shards"])
-        cuts = np.searchsorted(shard, np.arange(self.model["shards"] + 1))
-        for s, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())):
-            stored = self._file(s, index, "u8")
-            if a == b or not len(stored):
+    def _look_up(self, keys: np.ndarray, shard: np.ndarray, index: str, **columns: str) -> list[np.ndarray]:
+        """Values of ``keys`` in each column, 0 where a key is missing; both arguments ascend by shard, then key."""
+        out = [np.zeros(len(keys), kind) for kind in columns.values()]
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1).tolist(), len(shard)]
+        for a, b in zip(cuts, cuts[1:]):
+            stored = self._file(int(shard[a]), index, "u8")
+            if not len(stored):
                 continue
             at = np.minimum(np.searchsorted(stored, keys[a:b]), len(stored) - 1)
             hit = np.flatnonzero(stored[at] == keys[a:b])
-            for values, (name, (kind, _)) in zip(out, columns.items()):
-                values[a + hit] = self._file(s, name, kind)[at[hit]]
+            for values, (name, kind) in zip(out, columns.items()):
+                values[a + hit] = self._file(int(shard[a]), name, kind)[at[hit]]
         return out
 
     def score(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """``(known tokens, base score, model score)`` of each text."""
         starts = np.cumsum(lengths) - lengths
-        model, held = self.model, self.model["bigram_d"]
+        model, held, side = self.model, self.model["bigram_d"], self.model["side"]
         word, of = np.unique(np.concatenate([[START], tokens]), return_inverse=True)
-        seen, after = self._look_up(word, "words", seen=("i8", 0), after=("i8", 0))
-        total, *kinds = self._look_up(word, "contexts", total=("i8", 0), once=("u4", 0), twice=("u4", 0), more=("u4", 0))
+        seen, after, *kinds = self._look_up(word, _shard(word, side * side), "words", seen="i8", after="u4", once="u4", twice="u4", more="u4")
         context, of = _pairs(of[1:], lengths, of[0]), of[1:]
         unigram = (after - model["unigram_d"][np.minimum(after, 3)]) / model["continuations"] + model["unseen"]
+        total = np.where(word == START, seen[word == END], seen)  # as many starts as ends, and each other word has a successor
         left = np.where(total > 0, held[1:] @ np.stack(kinds), 1.0) / np.maximum(total, 1)
-        pair, pair_of = np.unique(_bigram(word[context], tokens), return_inverse=True)
-        times, = self._look_up(pair, "bigrams", times=("u4", 0))
+        pair, example, pair_of = np.unique(_bigram(word[context], tokens), return_index=True, return_inverse=True)
+        cell = _cell(word[context[example]], tokens[example], side)
+        order = np.argsort(cell, kind="stable")
+        times = np.empty(len(pair), np.int64)
+        times[order], = self._look_up(pair[order], cell[order], "bigrams", times="u4")
         share = (times - held[np.minimum(times, 3)])[pair_of] / np.maximum(total, 1)[context]
         chance = np.log10(share + left[context] * unigram[of])
         base = np.log10((seen + 1) / (self.model["tokens"] + self.model["vocabulary"] + 1))
