@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sokvik.llm.common import remove_table, settled, stored, table, text_of
+from sokvik.operators.ingest import broadcast_if_small
 
 #: Words that a span has at least; passages of 50 words and more hold such a span wherever they are pasted.
 MIN_WORDS = 25
+#: Hashes of repeated spans, 8 bytes each, that are sent to every executor; more of them are joined by a shuffle.
+BROADCAST_SPANS = 1_000_000
 
 #: Where a sentence ends. A passage may be pasted into the middle of a sentence, whose ends then
 #: differ between documents; so sentences are also cut after punctuation within them and after
@@ -31,8 +34,8 @@ def sentences(text: str) -> list[str]:
 def spans(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hash, first, last)`` of the shortest span of at least ``min_words`` from every sentence on.
 
-    Consecutive spans overlap, so they cover a repeated passage but for a few words at its ends.
-    Case and the kind of white space make no difference.
+    The shortest spans that end at every sentence are added, so that a repeated passage is covered
+    up to its last sentence. Case and the kind of white space make no difference.
     """
     from xxhash import xxh64_intdigest
 
@@ -48,9 +51,12 @@ def spans(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray
     power = np.cumprod(np.full(len(full), _ODD))
     back = np.cumprod(np.full(len(full), _INVERSE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power)])
-    end = np.searchsorted(words, words[:-1] + min_words) - 1
-    end = end[end < len(full)]
-    start = np.arange(len(end))
+    places = np.arange(len(full))
+    last = np.searchsorted(words, words[:-1] + min_words) - 1
+    first = np.searchsorted(words, words[1:] - min_words, "right") - 1
+    ahead, behind = last < len(full), first >= 0
+    once = np.unique(np.concatenate([places[ahead] * len(full) + last[ahead], first[behind] * len(full) + places[behind]]))
+    start, end = once // len(full), once % len(full)
     mixed = (sums[end + 1] - sums[start]) * back[start]
     mixed = (mixed ^ (mixed >> np.uint64(31))) * _ODD
     return mixed.view(np.int64), full[start], full[end]
@@ -75,9 +81,10 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
     found, path = stored(texts.mapInArrow(hash_spans, "span long, doc_id long, first int, last int"), "sentence-spans")
-    origin = found.groupBy(F.col("span").alias("_span")).agg(
-        F.count("*").alias("_n"), F.min(F.struct("doc_id", "first", "last")).alias("_o")).where("_n > 1")
-    met = found.join(origin, F.col("span") == F.col("_span"))
+    again = settled(found.groupBy("span").count().where("count > 1").select(F.col("span").alias("_span")))
+    met = settled(found.join(broadcast_if_small(again, BROADCAST_SPANS), F.col("span") == F.col("_span")).drop("_span"))
+    origin = settled(met.groupBy(F.col("span").alias("_span")).agg(F.min(F.struct("doc_id", "first", "last")).alias("_o")))
+    met = met.join(origin, F.col("span") == F.col("_span"))
     same = F.col("doc_id") == F.col("_o.doc_id")
     after = F.when(same, F.greatest("first", F.col("_o.last") + 1)).otherwise(F.col("first"))
     later = ~same | (F.col("first") > F.col("_o.first"))
