@@ -67,12 +67,21 @@ def _lex(q: str) -> list[tuple[str, str, str | None]]:
     return out
 
 
+#: Slops beyond this reach across any page; a larger number means no more.
+MAX_SLOP = 1_000
+
+
+def _year(text: str) -> int:
+    """A typed year as a 32-bit integer; one beyond that range is as far off as its limit."""
+    return max(-(1 << 31), min((1 << 31) - 1, int(text[:30])))
+
+
 def _word_atom(w: str, field: str | None) -> dict | None:
     if field == "year":
-        return {"kind": "year", "lo": int(w), "hi": int(w)} if re.fullmatch(r"[+-]?\d+", w) else None
+        return {"kind": "year", "lo": _year(w), "hi": _year(w)} if re.fullmatch(r"[+-]?\d+", w) else None
     m = re.fullmatch(r"(.+?)~(\d*)", w)
     if m and not any(c in m.group(1) for c in "*?"):
-        n = int(m.group(2)) if m.group(2) else 2
+        n = int(m.group(2)[:9]) if m.group(2) else 2
         return {"kind": "fuzzy", "text": m.group(1), "slop": min(n, 2), "field": field}
     if w.endswith("*") and "?" not in w and "*" not in w[:-1]:
         return {"kind": "prefix", "text": w[:-1], "field": field} if len(w) > 1 else None
@@ -89,7 +98,7 @@ def _range_atom(text: str) -> dict | None:
     lo = None if lo == "*" else lo
     hi = None if hi == "*" else hi
     try:
-        return {"kind": "year", "lo": None if lo is None else int(lo), "hi": None if hi is None else int(hi)}
+        return {"kind": "year", "lo": None if lo is None else _year(lo), "hi": None if hi is None else _year(hi)}
     except ValueError:
         return None
 
@@ -144,7 +153,7 @@ class _Parser:
         if kind == ")":
             return [], []
         if kind == "PHRASE":
-            return [{"kind": "phrase", "text": text, "slop": int(extra) if extra else 0, "field": field}], []
+            return [{"kind": "phrase", "text": text, "slop": min(MAX_SLOP, int(extra[:9])) if extra else 0, "field": field}], []
         if kind == "RANGE":
             a = _range_atom(text) if field == "year" else None
             return ([a] if a else []), []

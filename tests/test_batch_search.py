@@ -117,3 +117,13 @@ def test_batch_agrees_with_search_on_the_request_log(spark, small_dir):
         assert [h["id"] for h in got["hits"]] == [h["id"] for h in res.hits.orderBy("rank").collect()]
         checked += 1
     assert checked > 5
+
+
+def test_patterns_match_terms_that_no_request_spells_out(spark, ix):
+    queries = ["rymd*", "tr?st", "katr~1", "year:99999999999", '"fysisk integritet"~99999999999']
+    rows = [(i, None, None, q, [], [], None, None, None) for i, q in enumerate(queries)]
+    alone = {r["request_id"]: r["total"] for r in batch_search(ix, spark.createDataFrame(rows, SEARCH_REQUEST_SCHEMA)).collect()}
+    assert [alone.get(i) for i in range(4)] == [1, 1, 2, 0]
+    rows += [(10 + i, None, None, q, [], [], None, None, None) for i, q in enumerate(["rymdforskning", "trist", "katt"])]
+    mixed = {r["request_id"]: r["total"] for r in batch_search(ix, spark.createDataFrame(rows, SEARCH_REQUEST_SCHEMA)).collect()}
+    assert {i: n for i, n in mixed.items() if i < 10} == alone

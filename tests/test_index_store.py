@@ -76,6 +76,10 @@ def test_pending_flags_follow_the_index(spark):
     assert report.first()["indexed"] == 5 and report.first()["failed"] == 0
     again, report2 = S.index_pending(spark, after, root)
     assert report2.first()["indexed"] == 0
+    version = S.current_version(spark, root)
+    repeated, report3 = S.index_pending(spark, docs, root)
+    assert report3.first()["indexed"] == 0 and repeated.where("NOT is_indexed").count() == 0
+    assert S.current_version(spark, root) == version
     empty = spark.createDataFrame([], docs.schema)
     c = S.count_pending(empty).first()
     assert (c["pending"], c["total"], c["run_load"]) == (0, 0, False)
