@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sokvik.llm.common import WHITE, WORD, running_sum, settled, table, text_of
+from sokvik.operators.ingest import broadcast_if_small
 from sokvik.operators.results import global_rank
 
 WEIGHTS = (1, 2, 3)
@@ -58,7 +59,7 @@ def source_cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
                               .otherwise(0).cast("int"))
     goal = goal.withColumn("rest", F.round("target").cast("long") - F.col("epochs") * F.col("source_size"))
     goal = settled(goal)
-    at = sums.join(goal.select(F.col("source").alias("_source"), "rest"), F.col("source").eqNullSafe(F.col("_source")))
+    at = sums.join(broadcast_if_small(goal.select(F.col("source").alias("_source"), "rest")), F.col("source").eqNullSafe(F.col("_source")))
     at = at.where((F.col("before") < F.col("rest")) & (F.col("before") + F.col("size") >= F.col("rest")))
     at = at.select("_source", F.col("key").alias("cut"), ((F.col("rest") - F.col("before")) / F.col("size")).alias("share"))
     return settled(goal.join(at, F.col("source").eqNullSafe(F.col("_source")), "left")
@@ -71,7 +72,7 @@ def _with_cuts(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     key = _random_key()
     partial = (F.when(key < F.col("_cut"), F.col("_size"))
                .when(key == F.col("_cut"), F.round(F.col("_size") * F.col("_share")).cast("long")).otherwise(F.lit(0)))
-    return docs.join(own, docs["source"].eqNullSafe(own["_source"])).withColumn("_partial", partial)
+    return docs.join(broadcast_if_small(own), docs["source"].eqNullSafe(own["_source"])).withColumn("_partial", partial)
 
 
 def mixture(docs: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
