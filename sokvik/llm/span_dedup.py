@@ -7,15 +7,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sokvik.llm.common import remove_table, settled, stored, table, text_of
+from sokvik.llm.common import settled, stored, table, text_of
 from sokvik.operators.ingest import broadcast_if_small
 
 #: Words that a span has at least; passages of 50 words and more hold such a span wherever they are pasted.
 MIN_WORDS = 25
-#: Hashes of repeated spans, 8 bytes each, that are sent to every executor; more of them are joined by a shuffle.
+#: Spans found ``FREQUENT`` times in about ``SAMPLE_DOCUMENTS`` documents are dealt over ``PARTS`` parts each, so that a
+#: passage of a third of all documents fills no single task. The sample decides where rows go, never which are found.
+SAMPLE_DOCUMENTS, FREQUENT, PARTS = 5_000, 10, 1_000
+#: Hashes of frequent spans, 8 bytes each, that are sent to every executor; more of them are joined by a shuffle.
 BROADCAST_SPANS = 1_000_000
 
 #: Where a sentence ends. A passage may be pasted into the middle of a sentence, whose ends then
@@ -75,22 +78,41 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             found = [spans(text.as_py(), min_words) for text in batch.column(1)]
             lengths = [len(s[0]) for s in found]
             ids = np.repeat(batch.column(0).to_numpy(zero_copy_only=False), lengths)
-            columns = [np.concatenate([s[i] for s in found]) if found else np.empty(0, np.int64) for i in range(3)]
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(ids, pa.int64()), pa.array(columns[1].astype(np.int32)),
-                                              pa.array(columns[2].astype(np.int32))], ["span", "doc_id", "first", "last"])
+            hashes, first, last = (np.concatenate([s[i] for s in found]) if found else np.empty(0, np.int64) for i in range(3))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(ids, pa.int64()), pa.array(first << 32 | last)],
+                                             ["span", "doc_id", "place"])
 
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    found, path = stored(texts.mapInArrow(hash_spans, "span long, doc_id long, first int, last int"), "sentence-spans")
-    again = settled(found.groupBy("span").count().where("count > 1").select(F.col("span").alias("_span")))
-    met = settled(found.join(broadcast_if_small(again, BROADCAST_SPANS), F.col("span") == F.col("_span")).drop("_span"))
-    origin = settled(met.groupBy(F.col("span").alias("_span")).agg(F.min(F.struct("doc_id", "first", "last")).alias("_o")))
-    met = met.join(origin, F.col("span") == F.col("_span"))
-    same = F.col("doc_id") == F.col("_o.doc_id")
-    after = F.when(same, F.greatest("first", F.col("_o.last") + 1)).otherwise(F.col("first"))
-    later = ~same | (F.col("first") > F.col("_o.first"))
-    repeated = settled(met.where(later).select("doc_id", after.alias("first"), "last").where("first <= last"))
-    remove_table(docs.sparkSession, path)
-    return repeated
+    schema = "span long, doc_id long, place long"  # first and last sentence in one number, as all spans are shuffled
+    sample = texts.sample(min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count())), seed=1)
+    frequent = settled(sample.mapInArrow(hash_spans, schema).groupBy("span").count()
+                       .where(F.col("count") >= FREQUENT).select(F.col("span").alias("_frequent")))
+    found = texts.mapInArrow(hash_spans, schema).join(
+        broadcast_if_small(frequent, BROADCAST_SPANS), F.col("span") == F.col("_frequent"), "left")
+    part = F.when(F.col("_frequent").isNotNull(), F.pmod(F.xxhash64("doc_id", "place"), F.lit(PARTS)) + 1).otherwise(0)
+    together = Window.partitionBy("span", "part")
+    met = found.select("span", "doc_id", "place", part.cast("int").alias("part")).select(
+        "*", F.count("*").over(together).alias("n"), F.min(F.struct("doc_id", "place")).over(together).alias("origin"))
+
+    # A span in one part is settled there; the parts of a frequent one first agree on its first place.
+    frequent_row = F.col("part") > 0
+    met = met.where(frequent_row | ((F.col("n") > 1) & _is_later())).select(
+        F.when(frequent_row, F.col("span")).alias("span"), "doc_id", "place", "origin")
+    met, _ = stored(met, "repeated-spans")
+    parted = met.where("span IS NOT NULL")
+    origins = parted.groupBy(F.col("span").alias("_span")).agg(F.min("origin").alias("_origin"))
+    parted = (parted.join(broadcast_if_small(settled(origins), BROADCAST_SPANS), F.col("span") == F.col("_span"))
+              .withColumn("origin", F.col("_origin")).where(_is_later()).select(*met.columns))
+    first = F.shiftright("place", 32)
+    last, origin_last = (F.col(place).bitwiseAND(0xFFFFFFFF) for place in ("place", "origin.place"))
+    after = F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest(first, origin_last + 1)).otherwise(first)
+    return (met.where("span IS NULL").unionAll(parted)
+            .select("doc_id", after.cast("int").alias("first"), last.cast("int").alias("last")).where("first <= last"))
+
+
+def _is_later() -> Column:
+    """Whether a span stands at another place than its first one."""
+    return (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("place") > F.col("origin.place"))
 
 
 def without_ranges(text: str, ranges: list) -> tuple[str, int]:
