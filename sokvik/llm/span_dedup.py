@@ -96,18 +96,15 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     # A span in one part is settled there; the parts of a frequent one first agree on its first place.
     frequent_row = F.col("part") > 0
-    met = met.where(frequent_row | ((F.col("n") > 1) & _is_later())).select(
-        F.when(frequent_row, F.col("span")).alias("span"), "doc_id", "place", "origin")
-    met, _ = stored(met, "repeated-spans")
-    parted = met.where("span IS NOT NULL")
-    origins = parted.groupBy(F.col("span").alias("_span")).agg(F.min("origin").alias("_origin"))
-    parted = (parted.join(broadcast_if_small(settled(origins), BROADCAST_SPANS), F.col("span") == F.col("_span"))
-              .withColumn("origin", F.col("_origin")).where(_is_later()).select(*met.columns))
+    met, _ = stored(met.where(frequent_row | ((F.col("n") > 1) & _is_later())).select(
+        "span", "doc_id", "place", "origin", frequent_row.alias("parted")), "repeated-spans")
+    origins = settled(met.where("parted").groupBy(F.col("span").alias("_span")).agg(F.min("origin").alias("_origin")))
+    repeated = (met.join(broadcast_if_small(origins, BROADCAST_SPANS), F.col("span") == F.col("_span"), "left")
+                .withColumn("origin", F.coalesce("_origin", "origin")).where(_is_later()))
     first = F.shiftright("place", 32)
     last, origin_last = (F.col(place).bitwiseAND(0xFFFFFFFF) for place in ("place", "origin.place"))
     after = F.when(F.col("doc_id") == F.col("origin.doc_id"), F.greatest(first, origin_last + 1)).otherwise(first)
-    return (met.where("span IS NULL").unionAll(parted)
-            .select("doc_id", after.cast("int").alias("first"), last.cast("int").alias("last")).where("first <= last"))
+    return repeated.select("doc_id", after.cast("int").alias("first"), last.cast("int").alias("last")).where("first <= last")
 
 
 def _is_later() -> Column:
