@@ -109,14 +109,25 @@ def decoded_text(content: F.Column) -> F.Column:
     return F.try_validate_utf8(no_bom.cast("string"))
 
 
+def is_json_object(text: F.Column) -> F.Column:
+    """Whether a text is one JSON object and nothing else.
+
+    Spark's JSON functions stop reading after the first value. So the text is read as the only
+    element of an array and as the value of an object: no remainder can end both.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("\n]")), "array<map<string,string>>", strict)
+    inside = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("\n}")), "map<string,string>", strict)
+    return F.coalesce((F.size(alone) == 1) & F.get(alone, 0).isNotNull() & inside.isNotNull(), F.lit(False))
+
+
 def parse_json_records(members: DataFrame) -> DataFrame:
     """Decode each member and expose the record's fields; ``ok`` marks a decoded JSON object.
 
     Other columns of ``members`` are carried through unchanged.
     """
     text = decoded_text(F.col("content"))
-    parsed = members.withColumn("_text", text).withColumn(
-        "ok", F.coalesce(F.json_object_keys("_text").isNotNull(), F.lit(False)))
+    parsed = members.withColumn("_text", text).withColumn("ok", is_json_object(F.col("_text")))
     rec = F.from_json(F.col("_text"), RECORD_SCHEMA)
     parsed = parsed.withColumn("_rec", F.when(F.col("ok"), rec))
     doc = F.col("_rec.dokumentstatus.dokument")

@@ -4,7 +4,8 @@ Landed zip files are read as a Structured Streaming file source (``binaryFile``)
 first, so an earlier landing of an id is ingested before a later one. Each micro-batch runs
 the archive ingest against the current store, appends the new documents (an anti join on
 ``id`` makes a replayed batch add nothing), writes its rejects under the batch id, and loads
-every stored document that is not yet in the index. The stream's checkpoint records which
+every stored document that is not yet in the index. An archive that can't be read is a reject
+with its error; a good copy landed later, in another folder, is ingested like any new file. The stream's checkpoint records which
 files were consumed, so a restart resumes where the last committed batch ended.
 """
 
@@ -36,23 +37,29 @@ def archive_glob(year: int, types=ARCHIVE_TYPES) -> str:
     return "{" + ",".join(types) + "}" + f"-{year}.json.zip"
 
 
-def landed_members(files: DataFrame, folder: str) -> DataFrame:
-    """Unzip a batch of landed files; ``landed_at`` is the file's modification time."""
+def landed_members(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Members of a batch of landed files, and a reject for each archive that can't be read.
+
+    ``landed_at`` is the file's modification time.
+    """
     rows = files.select("path", "content", F.col("modificationTime").alias("landed_at"))
     schema = T.StructType(MEMBER_ROW_SCHEMA.fields + [T.StructField("landed_at", T.TimestampType())])
     unzip = _unzip_batches(folder, carry=("landed_at",))
     out = rows.mapInPandas(unzip, schema)
-    return out.where(F.col("error").isNull()).drop("error")
+    unreadable = out.where(F.col("error").isNotNull()).select(
+        "path", "member", F.lit(None).cast("string").alias("id"),
+        F.concat(F.lit("unreadable_archive: "), F.col("error")).alias("reason"))
+    return out.where(F.col("error").isNull()).drop("error"), unreadable
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, *, folder: str, store_path: str, index_root: str,
                   rejects_path: str, titles: DataFrame | None) -> None:
     """One micro-batch: ingest, append, quarantine, then index what is new."""
     spark = batch.sparkSession
-    members = landed_members(batch, folder)
+    members, unreadable = landed_members(batch, folder)
     store = read_store(spark, store_path)
     res = ingest_archives(members, store, titles)
-    res.rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+    res.rejects.unionByName(unreadable).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
     append_documents(res.documents, store_path)
     store = read_store(spark, store_path)
     ix = S.open_index(spark, index_root)
@@ -72,6 +79,7 @@ def refresh_incremental(spark: SparkSession, landing_folder: str, store_path: st
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", archive_glob(year))
               .option("maxFilesPerTrigger", files_per_batch)
+              .option("maxFileAge", "3650d")
               .load(landing_folder))
 
     def run(batch, batch_id):

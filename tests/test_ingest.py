@@ -16,7 +16,7 @@ from sokvik.session import scratch_path
 from sokvik.sources import archives as AR
 from sokvik.sources import sink as SK
 from sokvik.sources.html import anchors, html_text
-from sokvik.sources.tables import ARCHIVE_MEMBER_SCHEMA, DOCUMENT_SCHEMA, FETCHED_PAGE_SCHEMA, PAGE_TEXT_SCHEMA
+from sokvik.sources.tables import ARCHIVE_MEMBER_SCHEMA, DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, FETCHED_PAGE_SCHEMA, PAGE_TEXT_SCHEMA
 
 BOM = b"\xef\xbb\xbf"
 T0 = datetime(2026, 1, 1)
@@ -236,3 +236,30 @@ def test_landing_urls_keeps_fetch_history(spark):
     ok = [r for r in rows if r["error"] is None]
     assert len(rows) == 4 and len(ok) == 2
     assert all(bytes(r["content"]) == b"<a href='x.pdf'>PDF</a>" for r in ok)
+
+
+def test_only_one_whole_json_object_counts(spark):
+    # Texts made up for the test, most of them deliberately damaged.
+    cases = {'{"a": 1}': True, ' {"a": {"b": [1, "x"]}}\n': True, "{}": True, '{"a": 1, "a": 2}': True,
+             '{"a": 1} xyz': False, '{"a": 1}{"b": 2}': False, '{"a": 1}, {"b": 2}': False, "{'a': 1}": False,
+             '{"a": 1}] x': False, '{"a": 1}} x': False, '{"a": 1': False, "[1]": False, '"a"': False, "1": False,
+             "null": False, "": False, '{"a": 1}, "b": 2': False}
+    df = spark.createDataFrame([(t,) for t in [*cases, None]], "t string")
+    got = {r["t"]: r["ok"] for r in df.select("t", AR.is_json_object(F.col("t")).alias("ok")).collect()}
+    assert got == cases | {None: False}
+
+
+def test_sources_unite_by_column_name(spark):
+    archive = spark.createDataFrame([("A1", 2001, "t", False)], "id string, year int, title string, is_indexed boolean")
+    catalogue = spark.createDataFrame([("u", "urn:1", "B1", 1950)], "title string, urn string, id string, year int")
+    missing = [F.lit(None).cast("string").alias(c) for c in DOCUMENT_COLUMNS if c not in ("id", "year", "title", "is_indexed", "urn")]
+    both = C.union_sources(archive.select("*", F.lit(None).cast("string").alias("urn"), *missing), catalogue)
+    assert both.columns == list(DOCUMENT_COLUMNS)
+    assert {(r["id"], r["urn"], r["year"], r["title"]) for r in both.collect()} == {
+        ("A1", None, 2001, "t"), ("B1", "urn:1", 1950, "u")}
+
+
+def test_only_rows_with_a_wanted_key_are_read_on(spark):
+    texts = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "pdf_url string, page_no int")
+    wanted = spark.createDataFrame([("a",), ("a",), (None,)], "link string")
+    assert sorted(r["page_no"] for r in C.matching(texts, "pdf_url", wanted, "link").collect()) == [1, 2]
