@@ -21,48 +21,85 @@ SAMPLE_DOCUMENTS, FREQUENT, PARTS = 5_000, 10, 1_000
 #: Hashes of frequent spans, 8 bytes each, that are sent to every executor; more of them are joined by a shuffle.
 BROADCAST_SPANS = 1_000_000
 
-#: Where a sentence ends. A passage may be pasted into the middle of a sentence, whose ends then
-#: differ between documents; so sentences are also cut after punctuation within them and after
-#: words with certain last letters, places that depend on nothing but the passage itself.
-SENTENCE_END = re.compile(r"(?<=[.!?,;:dgs]\s)|(?<=[\n\u3002\uff01\uff1f])")
+#: A word, or the end of a line. Full stops of Chinese and Japanese end a word without white space.
+WORD = re.compile(r"[^\s\u3002\uff01\uff1f]+[\u3002\uff01\uff1f]?|[\u3002\uff01\uff1f\n]")
+STOPS = frozenset(".!?,;:\u3002\uff01\uff1f")
+#: A passage may be pasted into the middle of a sentence, whose ends then differ between documents. So texts are also cut
+#: after every word with the smallest hash of any ``WINDOW`` words in a row: at least once in so many words, and at the
+#: same places wherever the passage stands. 12 + 25 + 12 words thus always hold a span between two cuts.
+WINDOW = 12
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 
 
+def _over_windows(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
+    """The minimum or maximum of each ``WINDOW`` values in a row."""
+    width = 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        values = choose(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def cuts(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of a text's words, the numbers of words before each cut, and which cuts no line end made.
+
+    The first cut is the text's start and the last one its end. Case makes no difference.
+    """
+    from xxhash import xxh64_intdigest
+
+    words = WORD.findall(text.casefold())
+    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    stops = np.fromiter((w[-1] in STOPS for w in words), bool, len(words))
+    is_word = hashes != np.uint64(xxh64_intdigest("\n"))
+    line_ends = np.cumsum(is_word)[~is_word]
+    hashes, stops = hashes[is_word], stops[is_word]
+    n = len(hashes)
+    if n >= WINDOW:
+        least = np.pad(_over_windows(hashes, np.minimum), WINDOW - 1)
+        stops |= _over_windows(least, np.maximum) == hashes
+    steady = np.concatenate([[True], stops])
+    steady[-1] = True
+    every = steady.copy()
+    every[line_ends] = True
+    places = np.flatnonzero(every)
+    return hashes, places, steady[places]
+
+
 def sentences(text: str) -> list[str]:
     """Cut a text into sentences and parts of long ones; joined together they give the text again."""
-    return SENTENCE_END.split(text)
+    places = cuts(text)[1]
+    starts = [m.start() for m in WORD.finditer(text) if m[0] != "\n"]
+    bounds = [0, *(starts[i] for i in places[1:-1].tolist()), len(text)]
+    return [text[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 def spans(text: str, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(hash, first, last)`` of the shortest span of at least ``min_words`` from every sentence on.
 
     The shortest spans that end at every sentence are added, so that a repeated passage is covered
-    up to its last sentence. Case and the kind of white space make no difference.
+    up to its last sentence. Spans that disregard line ends are added too, as copies may have
+    other lines. Case and the kind of white space make no difference.
     """
-    from xxhash import xxh64_intdigest
-
-    parts = [s.encode("utf-8", "replace").lower().split() for s in sentences(text)]
-    n = len(parts)
-    words = np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, n))])
-    if words[-1] < min_words:
+    hashes, places, steady = cuts(text)
+    if len(hashes) < min_words:
         none = np.empty(0, np.int64)
         return none, none, none
-    hashes = np.fromiter((xxh64_intdigest(b" ".join(p)) if p else 0 for p in parts), np.uint64, n)
-    full = np.flatnonzero(np.diff(words))  # sentences without a word are in no span's hash
-    words, hashes = np.concatenate([[0], words[full + 1]]), hashes[full]
-    power = np.cumprod(np.full(len(full), _ODD))
-    back = np.cumprod(np.full(len(full), _INVERSE))
+    pairs, n = [], len(places)
+    for cut in (np.arange(n), np.flatnonzero(steady)) if not steady.all() else (np.arange(n),):
+        at = places[cut]
+        last = np.searchsorted(at, at + min_words)
+        first = np.searchsorted(at, at - min_words, "right") - 1
+        ahead, behind = last < len(at), first >= 0
+        pairs += [cut[ahead] * n + cut[last[ahead]], cut[first[behind]] * n + cut[behind]]
+    start, end = np.divmod(np.unique(np.concatenate(pairs)), n)
+    power = np.cumprod(np.full(len(hashes), _ODD))
+    back = np.cumprod(np.full(len(hashes), _INVERSE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power)])
-    places = np.arange(len(full))
-    last = np.searchsorted(words, words[:-1] + min_words) - 1
-    first = np.searchsorted(words, words[1:] - min_words, "right") - 1
-    ahead, behind = last < len(full), first >= 0
-    once = np.unique(np.concatenate([places[ahead] * len(full) + last[ahead], first[behind] * len(full) + places[behind]]))
-    start, end = once // len(full), once % len(full)
-    mixed = (sums[end + 1] - sums[start]) * back[start]
+    mixed = (sums[places[end]] - sums[places[start]]) * back[places[start]]
     mixed = (mixed ^ (mixed >> np.uint64(31))) * _ODD
-    return mixed.view(np.int64), full[start], full[end]
+    return mixed.view(np.int64), start, end - 1
 
 
 def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

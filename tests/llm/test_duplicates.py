@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sokvik.llm import simhash, span_dedup, spot_signatures
-from sokvik.llm.common import connected_components, running_sum
+from sokvik.llm.common import connected_components, running_sum, table
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -79,13 +80,28 @@ def test_repeated_passage_goes_from_all_but_the_first(documents):
     assert found[3]["n_chars"] == len(found[3]["text"]) and found[3]["removed_sentences"] > 0
 
 
+@pytest.mark.parametrize("lang", ["en", "de", "fr", "es"])
+def test_passages_pasted_anywhere_share_a_span(spark, small_dir, lang):
+    pick = random.Random(6)
+    rows = table(spark, small_dir, "documents").where(F.col("lang") == lang).orderBy("doc_id").select("text").collect()
+    texts = [words for r in rows if r["text"] and len(words := r["text"].split()) > 60]
+    for _ in range(200):
+        words = pick.choice(texts)
+        at = pick.randrange(len(words) - 51)
+        passage = " ".join(words[at:at + 51])
+        found = set(span_dedup.spans(" ".join(words))[0].tolist())
+        for copy in (passage, passage.upper(), passage.replace(" ", "\n")):
+            pasted = f"{prose(pick.random(), 30)} x{copy}x {prose(pick.random(), 30)}"
+            assert found.intersection(span_dedup.spans(pasted)[0].tolist()), copy
+
+
 def test_sentences_said_over_and_over_stay_once(documents):
     found = span_dedup.remove_repeated_passages(documents(["Say it again. " * 200])).first()
     assert 25 <= len(found["text"].split()) < 40
 
 
 def test_sentences_join_to_the_text():
-    for text in ("", " ", "a. b", "x\n\ny!", "no end", "...", prose(4, 500)):
+    for text in ("", " ", "a. b", "x\n\ny!", "no end", "...", "\n", "\n a\n\nb \n", "\u4e00\u3002\u4e8c\uff01\uff01 \u4e09", "Stra\u00dfe \u0130 x " * 20, prose(4, 500)):
         assert "".join(span_dedup.sentences(text)) == text
 
 
