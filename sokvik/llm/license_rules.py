@@ -11,9 +11,13 @@ from sokvik.llm.common import lower_ascii, table, text_of
 
 
 class LicenseRule(NamedTuple):
-    """A pattern over lower-case words with single spaces, tried only where ``keyword`` occurs."""
+    """A pattern over lower-case words with single spaces.
+
+    It is tried only in texts where words begin with ``gate`` and with ``keyword``, as in all its matches.
+    """
 
     label: str
+    gate: str
     keyword: str
     pattern: str
     priority: int
@@ -23,32 +27,39 @@ class LicenseRule(NamedTuple):
 #: Phrases that are always reported: label and words.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: Licences: label, a word that their name has, and the name as a pattern over words.
+#: Licences: label, words that every form of the name has, and the name as a pattern over words.
 LICENSES = (
-    ("afl-3.0", "academic", r"academic free licen[sc]e(?: (?:version |v )?3 0)?"),
+    ("afl-3.0", "academic", r"academic free licen[sc]e(?: (?:version |v ?)?3 0)?"),
     ("agpl-3.0", "affero", r"(?:gnu )?affero general public licen[sc]e(?: (?:version |v ?)?3(?: 0)?)?(?: or (?:any )?later(?: version)?)?"),
-    ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e (?:version |v )?1 1"),
+    ("apache-1.1", "apache", r"apache(?: software)? licen[sc]e (?:version |v ?)?1 1"),
     ("apache-2.0", "apache", r"apache(?: software)? licen[sc]e(?: (?:version |v ?)?2(?: 0)?)?"),
-    ("artistic-2.0", "artistic", r"(?:perl )?artistic licen[sc]e(?: (?:version |v )?2(?: 0)?)?"),
-    ("bsd-2-clause", "bsd", r"(?:simplified|freebsd|2 clause|two clause) (?:bsd )?licen[sc]e"),
+    ("artistic-2.0", "artistic", r"(?:perl )?artistic licen[sc]e(?: (?:version |v ?)?2(?: 0)?)?"),
+    ("bsd-2-clause", "bsd", r"simplified (?:bsd )?licen[sc]e"),  # without "BSD" anywhere, a simplified licence is another one
+    ("bsd-2-clause", "freebsd", r"freebsd (?:bsd )?licen[sc]e"),
+    ("bsd-2-clause", "2 clause", r"2 clause (?:bsd )?licen[sc]e"),
+    ("bsd-2-clause", "two clause", r"two clause (?:bsd )?licen[sc]e"),
     ("bsd-3-clause", "bsd", r"(?:new |modified |revised |3 clause |three clause )?bsd(?: 3 clause)? licen[sc]e"),
     ("bsl-1.0", "boost", r"boost software licen[sc]e(?: (?:version )?1 0)?"),
     ("busl-1.1", "business", r"business source licen[sc]e(?: (?:version )?1 1)?"),
-    ("cc-by-4.0", "cc", r"(?:cc by|creative commons attribution)(?: (?:international|unported))?(?: (?:[1-4] [05]))?"),
-    ("cc-by-nc", "nc", r"cc by nc(?: [1-4] [05])?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial(?: [1-4] [05])?"),
-    ("cc-by-nc-nd", "nd", r"cc by nc nd(?: [1-4] [05])?"),
-    ("cc-by-nc-sa", "sa", r"cc by nc sa(?: [1-4] [05])?"),
-    ("cc-by-nd", "nd", r"cc by nd(?: [1-4] [05])?"),
-    ("cc-by-sa", "sa", r"cc by sa(?: [1-4] [05])?"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution sharealike(?: [1-4] [05])?"),
+    ("cc-by-4.0", "cc by", r"cc by(?: (?:international|unported))?(?: [1-4] [05])?"),
+    ("cc-by-4.0", "creative commons attribution", r"creative commons attribution(?: (?:international|unported))?(?: [1-4] [05])?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc(?: [1-4] [05])?"),
+    ("cc-by-nc", "creative commons attribution non", r"creative commons attribution non ?commercial(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: [1-4] [05])?"),
+    ("cc-by-nc-nd", "creative commons attribution non", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: [1-4] [05])?"),
+    ("cc-by-nc-sa", "creative commons attribution non", r"creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd(?: [1-4] [05])?"),
+    ("cc-by-nd", "creative commons attribution no", r"creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa(?: [1-4] [05])?"),
+    ("cc-by-sa", "creative commons attribution share", r"creative commons attribution share ?alike(?: [1-4] [05])?"),
     ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
     ("cddl-1.0", "distribution", r"common development and distribution licen[sc]e(?: (?:version )?1 [01])?"),
     ("cecill-2.1", "cecill", r"cecill(?: free software)? licen[sc]e(?: agreement)?"),
     ("cpl-1.0", "common", r"common public licen[sc]e(?: (?:version )?1 0)?"),
     ("ecl-2.0", "educational", r"educational community licen[sc]e(?: (?:version )?2 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: (?:version |v )?[12] 0)?"),
-    ("eupl-1.2", "european", r"european union public licen[sc]e(?: (?:version |v )?1 [12])?"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: (?:version |v ?)?[12] 0)?"),
+    ("eupl-1.2", "european", r"european union public licen[sc]e(?: (?:version |v ?)?1 [12])?"),
     ("gfdl-1.3", "documentation", r"(?:gnu )?free documentation licen[sc]e(?: (?:version )?1 [123])?"),
     ("gpl-2.0", "gnu", r"gnu general public licen[sc]e (?:version |v ?)?2(?: 0)?(?: or (?:any )?later(?: version)?)?"),
     ("gpl-3.0", "gnu", r"gnu general public licen[sc]e (?:version |v ?)?3(?: 0)?(?: or (?:any )?later(?: version)?)?"),
@@ -56,23 +67,24 @@ LICENSES = (
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public licen[sc]e(?: (?:version |v ?)?2 1)?(?: or (?:any )?later(?: version)?)?"),
     ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public licen[sc]e (?:version |v ?)?3(?: 0)?"),
     ("lppl-1.3c", "latex", r"latex project public licen[sc]e(?: (?:version )?1 3c?)?"),
-    ("mit", "mit", r"(?:the )?(?:mit|expat) licen[sc]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v )?1 1"),
+    ("mit", "mit", r"(?:the )?mit licen[sc]e"),
+    ("mit", "expat", r"(?:the )?expat licen[sc]e"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e (?:version |v ?)?1 1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: (?:version |v ?)?2(?: 0)?)?"),
     ("ms-pl", "microsoft", r"microsoft public licen[sc]e"),
     ("ms-rl", "microsoft", r"microsoft reciprocal licen[sc]e"),
     ("ncsa", "ncsa", r"(?:university of illinois )?ncsa open source licen[sc]e"),
-    ("odbl-1.0", "database", r"open (?:data commons open )?database licen[sc]e(?: (?:version |v )?1 0)?"),
+    ("odbl-1.0", "database", r"open (?:data commons open )?database licen[sc]e(?: (?:version |v ?)?1 0)?"),
     ("odc-by-1.0", "commons", r"open data commons attribution licen[sc]e"),
     ("ofl-1.1", "font", r"(?:sil )?open font licen[sc]e(?: (?:version )?1 1)?"),
     ("openssl", "openssl", r"openssl licen[sc]e"),
-    ("osl-3.0", "open", r"open software licen[sc]e(?: (?:version |v )?3 0)?"),
+    ("osl-3.0", "open", r"open software licen[sc]e(?: (?:version |v ?)?3 0)?"),
     ("php-3.01", "php", r"php licen[sc]e(?: (?:version )?3(?: 01)?)?"),
     ("postgresql", "postgresql", r"postgresql licen[sc]e"),
     ("psf-2.0", "python", r"python software foundation licen[sc]e(?: (?:version )?2)?"),
     ("ruby", "ruby", r"ruby licen[sc]e"),
     ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("upl-1.0", "universal", r"universal permissive licen[sc]e(?: (?:version |v )?1 0)?"),
+    ("upl-1.0", "universal", r"universal permissive licen[sc]e(?: (?:version |v ?)?1 0)?"),
     ("vim", "vim", r"vim licen[sc]e"),
     ("w3c", "w3c", r"w3c(?: software)?(?: notice and)? licen[sc]e"),
     ("wtfpl", "wtfpl", r"wtfpl"),
@@ -80,9 +92,25 @@ LICENSES = (
     ("zpl-2.1", "zope", r"zope public licen[sc]e(?: (?:version )?2 1)?"),
 )
 
+#: SPDX identifiers as words: label and pattern. They stand behind "SPDX-License-Identifier:", alone or joined by AND, OR and WITH.
+SPDX = (
+    ("0bsd", r"0bsd"),
+    ("afl-3.0", r"afl 3 0"), ("agpl-3.0", r"agpl 3 0(?: only| or later)?"), ("apache-1.1", r"apache 1 1"), ("apache-2.0", r"apache 2 0"),
+    ("artistic-2.0", r"artistic 2 0"), ("bsd-2-clause", r"bsd 2 clause"), ("bsd-3-clause", r"bsd 3 clause"), ("bsl-1.0", r"bsl 1 0"),
+    ("busl-1.1", r"busl 1 1"), ("cc-by-4.0", r"cc by [1-4] [05]"), ("cc-by-nc", r"cc by nc [1-4] [05]"),
+    ("cc-by-nc-nd", r"cc by nc nd [1-4] [05]"), ("cc-by-nc-sa", r"cc by nc sa [1-4] [05]"), ("cc-by-nd", r"cc by nd [1-4] [05]"),
+    ("cc-by-sa", r"cc by sa [1-4] [05]"), ("cc0-1.0", r"cc0 1 0"), ("cddl-1.0", r"cddl 1 [01]"), ("cecill-2.1", r"cecill 2 1"),
+    ("cpl-1.0", r"cpl 1 0"), ("ecl-2.0", r"ecl 2 0"), ("epl-2.0", r"epl [12] 0"), ("eupl-1.2", r"eupl 1 [12]"),
+    ("gfdl-1.3", r"gfdl 1 [123](?: only| or later)?"), ("gpl-2.0", r"gpl 2 0(?: only| or later)?"), ("gpl-3.0", r"gpl 3 0(?: only| or later)?"),
+    ("isc", r"isc"), ("lgpl-2.1", r"lgpl 2 1(?: only| or later)?"), ("lgpl-3.0", r"lgpl 3 0(?: only| or later)?"), ("lppl-1.3c", r"lppl 1 3c"),
+    ("mit", r"mit"), ("mpl-1.1", r"mpl 1 1"), ("mpl-2.0", r"mpl 2 0"), ("ms-pl", r"ms pl"), ("ms-rl", r"ms rl"), ("ncsa", r"ncsa"),
+    ("odbl-1.0", r"odbl 1 0"), ("odc-by-1.0", r"odc by 1 0"), ("ofl-1.1", r"ofl 1 1"), ("openssl", r"openssl"), ("osl-3.0", r"osl 3 0"),
+    ("php-3.01", r"php 3 01?"), ("postgresql", r"postgresql"), ("psf-2.0", r"(?:psf|python) 2 0"), ("ruby", r"ruby"), ("unlicense", r"unlicense"),
+    ("upl-1.0", r"upl 1 0"), ("vim", r"vim"), ("w3c", r"w3c"), ("wtfpl", r"wtfpl"), ("zlib", r"zlib"), ("zpl-2.1", r"zpl 2 1"),
+)
+
 #: How a licence is stated around its name: words before, words after, priority and score.
 FORMS = (
-    ("spdx license identifier ", "", 5, 1.0),
     ("(?:is |are )?(?:dual )?licen[sc]ed under (?:the )?(?:terms of (?:the )?)?", "", 4, 1.0),
     ("(?:released|distributed|published|available|provided) under (?:the )?(?:terms of (?:the )?)?", "", 4, 0.95),
     ("(?:see|read) (?:the )?", " for (?:more )?details", 3, 0.8),
@@ -91,24 +119,28 @@ FORMS = (
 
 #: Statements that name no licence.
 NOTICES = (
-    LicenseRule("copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?(?: by)?", 2, 0.5),
-    LicenseRule("proprietary", "proprietary", r"(?:confidential and proprietary|proprietary and confidential)", 3, 0.9),
-    LicenseRule("public-domain", "domain", r"(?:released into|dedicated to|in) the public domain", 3, 0.9),
-    LicenseRule("no-redistribution", "permission", r"(?:do not|may not be) (?:copied|reproduced|distribute[d]?) without (?:prior )?(?:written )?permission", 3, 0.9),
+    LicenseRule("copyright", "copyright", "copyright", r"copyright (?:c )?(?:19|20)\d\d(?: (?:19|20)\d\d)?(?: by)?", 2, 0.5),
+    LicenseRule("proprietary", "proprietary", "proprietary", r"(?:confidential and proprietary|proprietary and confidential)", 3, 0.9),
+    LicenseRule("public-domain", "public domain", "public domain", r"(?:released into|dedicated to|in) the public domain", 3, 0.9),
+    LicenseRule("no-redistribution", "permission", "permission", r"(?:do not|may not be) (?:copied|reproduced|distribute[d]?) without (?:prior )?(?:written )?permission", 3, 0.9),
 )
 
 
-def license_rules() -> tuple[LicenseRule, ...]:
-    """Every licence in every form, the notices, and the fixed phrases."""
-    stated = [LicenseRule(label, keyword, before + name + after, priority, score)
-              for label, keyword, name in LICENSES for before, after, priority, score in FORMS]
-    phrases = [LicenseRule(label, words.split()[-1], words, 0, 0.5) for label, words in PHRASES.items()]
-    return (*stated, *NOTICES, *phrases)
+def _gate(keyword: str) -> str:
+    """The first two words, which many rules share."""
+    return " ".join(keyword.split()[:2])
 
 
-#: Any rule's text holds one of these; documents without them are not searched.
-GATE = ("licen", "rights reserved", "copyright", "cc by", "cc0", "spdx", "public domain", "proprietary", "permission", "wtfpl",
-        "creative commons")
+def license_rules() -> tuple[LicenseRule, ...]:
+    """Every licence in every form, SPDX identifiers, the notices, and the fixed phrases."""
+    stated = [LicenseRule(label, "licen" if " licen[sc]e" in name else _gate(keyword), keyword, before + name + after, priority, score)
+              for label, keyword, name in LICENSES for before, after, priority, score in FORMS]
+    # The whole expression is matched for each of its licences, so that none suppresses another.
+    operand = f"(?:{'|'.join(name for _, name in SPDX)}|[a-z]+ exception(?: [0-9]+)*|linux syscall note)"
+    identified = [LicenseRule(label, "spdx", "spdx", f"spdx license identifier (?:{operand} (?:and|or|with) )*{name}(?: (?:and|or|with) {operand})*", 5, 1.0)
+                  for label, name in SPDX]
+    phrases = [LicenseRule(label, _gate(words), words, words, 0, 0.5) for label, words in PHRASES.items()]
+    return (*stated, *identified, *NOTICES, *phrases)
 
 
 def licence_words(text: Column) -> Column:
@@ -135,9 +167,9 @@ def places_of(words: Column, rule: Column) -> Column:
 
 def detections(words: Column, rules: tuple[LicenseRule, ...]) -> Column:
     """All places of all rules whose keyword the text has, as structs with the rule's place in order."""
-    every = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
+    every = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.gate).alias("gate"), F.lit(r.keyword).alias("keyword"), F.lit(r.pattern).alias("pattern"),
                                F.lit(r.priority).alias("priority"), F.lit(r.score).alias("score")) for r in rules])
-    tried = F.filter(every, lambda r: F.contains(words, F.concat(F.lit(" "), r["keyword"])))
+    tried = F.filter(every, lambda r: F.contains(words, F.concat(F.lit(" "), r["gate"])) & F.contains(words, F.concat(F.lit(" "), r["keyword"])))
     return F.flatten(F.transform(tried, lambda r: F.transform(places_of(words, r), lambda p: F.struct(
         p["first"].alias("first"), p["last"].alias("last"), r["priority"].alias("priority"), r["label"].alias("label"),
         r["score"].alias("score")))))
@@ -169,11 +201,12 @@ def scan_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] | None = None)
     an empty one: no words, no places, empty labels.
     """
     found = docs.select("doc_id", licence_words(text_of(docs)).alias("_words"))
+    rules = rules or license_rules()
     gate = F.lit(False)
-    for word in GATE:
+    for word in sorted({r.gate for r in rules}):
         gate = gate | F.contains("_words", F.lit(f" {word}"))
     empty = F.array().cast("array<struct<first:int,last:int,priority:int,label:string,score:double>>")
-    found = found.withColumn("_all", F.when(gate, detections(F.col("_words"), rules or license_rules())).otherwise(empty))
+    found = found.withColumn("_all", F.when(gate, detections(F.col("_words"), rules)).otherwise(empty))
     found = found.withColumn("_kept", F.when(F.size("_all") > 0, surviving(F.col("_all"))).otherwise(empty))
     found = found.withColumn("_base", F.filter("_kept", lambda d: d["priority"] == 0))
     starts = F.transform("_base", lambda d: d["first"].cast("long"))

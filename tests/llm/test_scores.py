@@ -87,6 +87,48 @@ def test_license_places_and_suppression(documents):
     assert "cc-by-nc" in found[0]["labels"] and found[1]["labels"] == "gpl,gpl-3.0" and found[5]["labels"] == "mit"
 
 
+LICENSE_NAMES = {
+    "afl-3.0": ["Academic Free License v3.0"], "agpl-3.0": ["GNU Affero General Public License"], "apache-1.1": ["Apache License, Version 1.1"],
+    "apache-2.0": ["Apache License, Version 2.0"], "artistic-2.0": ["Artistic License 2.0"],
+    "bsd-2-clause": ["Simplified BSD License", "FreeBSD license", "2-clause license", "two-clause licence"], "bsd-3-clause": ["BSD 3-Clause License"],
+    "bsl-1.0": ["Boost Software License 1.0"], "busl-1.1": ["Business Source License 1.1"],
+    "cc-by-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0"], "cc-by-nc": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "cc-by-nc-nd": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"],
+    "cc-by-nc-sa": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"],
+    "cc-by-nd": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivs 3.0"], "cc-by-sa": ["CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike 4.0"],
+    "cc0-1.0": ["CC0 1.0 Universal"], "cddl-1.0": ["Common Development and Distribution License"], "cecill-2.1": ["CeCILL Free Software License Agreement"],
+    "cpl-1.0": ["Common Public License"], "ecl-2.0": ["Educational Community License 2.0"], "epl-2.0": ["Eclipse Public License 2.0"],
+    "eupl-1.2": ["European Union Public Licence 1.2"], "gfdl-1.3": ["GNU Free Documentation License"], "gpl-2.0": ["GNU General Public License v2"],
+    "gpl-3.0": ["GNU General Public License version 3 or later"], "isc": ["ISC License"], "lgpl-2.1": ["GNU Lesser General Public License 2.1"],
+    "lgpl-3.0": ["GNU Lesser General Public License v3"], "lppl-1.3c": ["LaTeX Project Public License"], "mit": ["MIT License", "Expat license"],
+    "mpl-1.1": ["Mozilla Public License version 1.1"], "mpl-2.0": ["Mozilla Public License 2.0"], "ms-pl": ["Microsoft Public License"],
+    "ms-rl": ["Microsoft Reciprocal License"], "ncsa": ["NCSA Open Source License"], "odbl-1.0": ["Open Database License"],
+    "odc-by-1.0": ["Open Data Commons Attribution License"], "ofl-1.1": ["SIL Open Font License 1.1"], "openssl": ["OpenSSL License"],
+    "osl-3.0": ["Open Software License 3.0"], "php-3.01": ["PHP License"], "postgresql": ["PostgreSQL License"], "psf-2.0": ["Python Software Foundation License"],
+    "ruby": ["Ruby License"], "unlicense": ["Unlicense"], "upl-1.0": ["Universal Permissive License"], "vim": ["Vim License"], "w3c": ["W3C Software Notice and License"],
+    "wtfpl": ["WTFPL"], "zlib": ["zlib License"], "zpl-2.1": ["Zope Public License"],
+}
+SPDX_NAMES = """0BSD AFL-3.0 AGPL-3.0-only Apache-1.1 Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 BUSL-1.1 CC-BY-4.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0
+CC-BY-NC-SA-4.0 CC-BY-ND-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 CECILL-2.1 CPL-1.0 ECL-2.0 EPL-2.0 EUPL-1.2 GFDL-1.3-or-later GPL-2.0-only GPL-3.0-or-later ISC
+LGPL-2.1-only LGPL-3.0-only LPPL-1.3c MIT MPL-1.1 MPL-2.0 MS-PL MS-RL NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PHP-3.01 PostgreSQL PSF-2.0 Ruby
+Unlicense UPL-1.0 Vim W3C WTFPL Zlib ZPL-2.1""".split()
+
+
+def test_every_license_rule_finds_its_text(documents):
+    forms = ("{}", "It is licensed under the {}.", "Released under the terms of the {}!", "See the {} for more details")
+    cases = [(label, form.format(name)) for label, names in LICENSE_NAMES.items() for name in names for form in forms]
+    cases += [(label, f"// SPDX-License-Identifier: {name}\nint x;") for (label, _), name in zip(license_rules.SPDX, SPDX_NAMES, strict=True)]
+    cases += [("copyright", "Copyright (c) 2020"), ("proprietary", "Confidential and proprietary"), ("public-domain", "in the public domain"),
+              ("no-redistribution", "may not be reproduced without permission"), ("gpl", "general public license"), ("reserved", "all rights reserved"),
+              ("cc-by", "cc by"), ("apache-2.0,mit", "SPDX-License-Identifier: (MIT OR Apache-2.0)"),
+              ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0")]
+    found = license_rules.scan_licenses(documents([text for _, text in cases])).orderBy("doc_id").collect()
+    missed = [(case, r["labels"]) for case, r in zip(cases, found) if not {*case[0].split(",")} <= {*r["labels"].split(",")}]
+    assert not missed
+    words = [f" {' '.join(re.findall('[a-z0-9]+', text.lower()))} " for _, text in cases]
+    assert not [r for r in license_rules.license_rules() if not any(re.search(f"(?<= )(?:{r.pattern})(?= )", w) for w in words)]
+
+
 def test_aliases_share_a_verdict(spark):
     pages = [(1, "http://b.info/1", '<link rel="canonical" href="https://a.net/x">'), (2, "https://www.A.net/x?utm_source=f", ""),
              (3, None, None), (4, "no scheme", ""), (5, "http://c.info", '<meta http-equiv="refresh" content="0; url=http://b.info/1/">'),
