@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from sokvik.llm.common import id_remainder, settled, table, text_of
 
 HELD_OUT_OF = 5
-#: Labelled documents that the word weights are learnt from, and documents of the character model.
+#: Labelled documents that the word weights are learnt from.
 TRAINING_DOCUMENTS = 20_000
-SPELLING_DOCUMENTS = 2_000
+#: The most frequent letter trigrams that are sent to the tasks; all documents are counted for it.
+TRIGRAMS = 200_000
 #: Word beginnings that stand for inflected and compound forms.
 STEMS = (4, 5, 6)
 MIN_TOXIC = 3
@@ -95,9 +96,10 @@ def features_of(word: str) -> list[str]:
     return [f"{word}$", *(word[:n] for n in STEMS if len(word) > n)]
 
 
-def plain_words(text: Column) -> Column:
+def plain_words(text: Column, shortest: int = 2) -> Column:
     """The distinct lower-case words of a text that are written with letters."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?<![\p{L}\p{N}])\p{L}{2,40}(?![\p{L}\p{N}])"), F.lit(0)))
+    pattern = rf"(?<![\p{{L}}\p{{N}}])\p{{L}}{{{shortest},40}}(?![\p{{L}}\p{{N}}])"
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), F.lit(0)))
 
 
 def toxic_features(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> dict[str, float]:
@@ -132,13 +134,17 @@ def toxic_features(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS)
     return {r["feature"]: (r["n"] + 0.5) / (r["n"] + r["other"] + 1) for r in sure.collect()}
 
 
-def letter_trigrams(texts: DataFrame, max_documents: int = SPELLING_DOCUMENTS) -> dict[str, int]:
-    """Letter trigrams of the words of at most ``max_documents`` texts, with word edges."""
-    few = texts.orderBy(F.xxhash64("doc_id")).limit(max_documents).repartition(8)
-    edged = few.select(F.explode(plain_words(F.col("text"))).alias("w")).select(F.concat(F.lit(EDGE * 2), "w", F.lit(EDGE)).alias("w"))
+def word_counts(texts: DataFrame) -> DataFrame:
+    """``(w, n)``: in how many texts each word stands."""
+    return settled(texts.select(F.explode(plain_words(F.col("text"), 1)).alias("w")).groupBy("w").agg(F.count("*").alias("n")))
+
+
+def letter_trigrams(words: DataFrame) -> dict[str, int]:
+    """The most frequent letter trigrams of counted words, with word edges."""
+    edged = words.where(F.length("w") > 1).select(F.concat(F.lit(EDGE * 2), "w", F.lit(EDGE)).alias("w"), "n")
     grams = F.transform(F.sequence(F.lit(1), F.length("w") - 2), lambda i: F.substring("w", i, 3))
-    counts = edged.select(F.explode(grams).alias("gram")).groupBy("gram").count()
-    return {r["gram"]: r["count"] for r in counts.where("count > 1").collect()}
+    counts = edged.select(F.explode(grams).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {r["gram"]: r["n"] for r in counts.orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()}
 
 
 class ToxicityScorer:
@@ -194,7 +200,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     weights = toxic_features(texts.where(~out).join(known, "doc_id"))
-    trigrams = letter_trigrams(texts.where(~out))
+    trigrams = letter_trigrams(word_counts(texts.where(~out)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = ToxicityScorer(weights, trigrams)

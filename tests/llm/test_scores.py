@@ -78,6 +78,11 @@ def test_disguised_words_are_restored(spark, documents):
     assert toxicity.remove_toxic(documents(texts), labels).count() == sum(not p for p in found.values())
 
 
+def test_letter_trigrams_count_every_document(documents):
+    counts = toxicity.letter_trigrams(toxicity.word_counts(documents(["river a"] * 2500 + ["zebu"])))
+    assert (counts["riv"], counts["zeb"]) == (2500, 1)
+
+
 def test_license_places_and_suppression(documents):
     texts = ["Licensed under CC BY-NC 4.0. CC by!", "GNU General Public License, version 3", "All rights\nreserved", None, "mit licht",
              "Released under the MIT License."]
