@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import log
+from functools import cached_property
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from sokvik.llm.common import id_remainder, settled, table, text_of
 HELD_OUT_OF = 5
 #: Labelled documents that the word weights are learnt from.
 TRAINING_DOCUMENTS = 20_000
-#: The most frequent letter trigrams that are sent to the tasks; all documents are counted for it.
-TRIGRAMS = 200_000
+#: The most frequent letter trigrams and words that are sent to the tasks; all documents are counted for them.
+TRIGRAMS, KNOWN_WORDS = 200_000, 50_000
 #: Word beginnings that stand for inflected and compound forms.
 STEMS = (4, 5, 6)
 MIN_TOXIC = 3
@@ -39,7 +40,9 @@ WRITTEN_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l", "*": "aeiou"}
 EDGE = "^"
 LETTER = r"[^\W\d_]"
-SPACED = re.compile(rf"(?<!\S)(?:{LETTER}|[0-9@$!])(?:[ .\-_*]+(?:{LETTER}|[0-9@$!])){{2,}}(?!\S)")
+SPACED = re.compile(rf"(?<![^\W_])(?:{LETTER}|[0-9@$!])(?:[ .\-_*]+(?:{LETTER}|[0-9@$!])){{2,}}(?![^\W_])")
+#: Amounts, dates and the like, which are no words although digits may stand for letters.
+NUMBER = re.compile(r"[+\-(#$€£]*\d[\d.,:/()+*\-]*[%$€£]?")
 REPEATED = re.compile(r"(.)\1\1")
 PUNCTUATION = ".,;:?\"'()[]{}<>#%&/\\`´’“”«»…-_=~*+|!$"
 
@@ -61,9 +64,11 @@ def lattice(word: str) -> list[tuple[str, ...]]:
 
 
 class Speller:
-    """Viterbi search for the likeliest letters under a trigram character model."""
+    """Viterbi search for the likeliest letters under a trigram character model, or words under their frequencies."""
 
-    def __init__(self, trigrams: dict[str, int]):
+    def __init__(self, trigrams: dict[str, int], words: dict[str, int]):
+        total = sum(words.values())
+        self.words = {w: log(total / n) for w, n in words.items()}
         pairs: dict[str, int] = {}
         for gram, n in trigrams.items():
             pairs[gram[:2]] = pairs.get(gram[:2], 0) + n
@@ -91,6 +96,43 @@ class Speller:
         return min((cost + self._cost(state, EDGE), text) for state, (cost, text) in best.items())[1]
 
 
+    @cached_property
+    def _beginnings(self) -> set[str]:
+        return {w[:n] for w in self.words for n in range(1, len(w) + 1)}
+
+    def split(self, written: str) -> list[str]:
+        """The likeliest known words in letters that were written one by one.
+
+        Between them may be unknown words, each as rare as the rarest known one and of random letters.
+        """
+        steps, digits = [], []
+        for same in re.finditer(r"(.)\1*", written):
+            found = lattice(same[0])
+            steps += found
+            digits += [same[1].isdigit()] * len(found)
+        rarest, letter = max(self.words.values(), default=0.0), log(26)
+        # the cheapest way to each place, and the one within an unknown word: cost, where the last word began, the word
+        best = [(0.0, 0, "")] + [(inf, 0, "")] * len(steps)
+        unknown, began = inf, 0
+        for i in range(len(steps)):
+            if best[i][0] + rarest < unknown:
+                unknown, began = best[i][0] + rarest, i
+            unknown += letter
+            best[i + 1] = min(best[i + 1], (unknown, began, ""))
+            reached = {""}
+            for j in range(i, len(steps)):
+                reached = {b for a in reached for x in steps[j] if (b := a + x) in self._beginnings}
+                if not reached:
+                    break
+                if not all(digits[i:j + 1]):
+                    best[j + 1] = min([best[j + 1], *((best[i][0] + self.words[w], i, w) for w in reached if w in self.words)])
+        words, at = [], len(steps)
+        while at:
+            _, at, word = best[at]
+            words.append(word)
+        return [w for w in reversed(words) if w]
+
+
 def features_of(word: str) -> list[str]:
     """A word itself and its beginnings."""
     return [f"{word}$", *(word[:n] for n in STEMS if len(word) > n)]
@@ -147,11 +189,17 @@ def letter_trigrams(words: DataFrame) -> dict[str, int]:
     return {r["gram"]: r["n"] for r in counts.orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()}
 
 
+def known_words(words: DataFrame, weights: dict[str, float]) -> dict[str, int]:
+    """The most frequent words with their counts, and all toxic ones."""
+    known = {r["w"]: r["n"] for r in words.orderBy(F.desc("n"), "w").limit(KNOWN_WORDS).collect()}
+    return dict.fromkeys((f[:-1] for f in weights if f[-1] == "$"), min(known.values(), default=1)) | known
+
+
 class ToxicityScorer:
     """Scores whole texts by the surest toxic words they hold, as written or restored."""
 
-    def __init__(self, weights: dict[str, float], trigrams: dict[str, int]):
-        self.weights, self.speller = weights, Speller(trigrams)
+    def __init__(self, weights: dict[str, float], trigrams: dict[str, int], words: dict[str, int]):
+        self.weights, self.speller = weights, Speller(trigrams, words)
         self.harmless: set[str] = set()
 
     def _word(self, word: str) -> float:
@@ -165,10 +213,17 @@ class ToxicityScorer:
         return max([self._restored(word), *(self._word(part) for part in re.findall(rf"{LETTER}+", word) if len(part) > 3)])
 
     def _restored(self, written: str) -> float:
-        if not 3 <= len(written) <= 40 or sum(map(str.isalpha, written)) * 3 < len(written):
+        if not 3 <= len(written) <= 40 or NUMBER.fullmatch(written):
             return 0.0
         return self._word(self.speller.restore(written))
 
+    def _spaced(self, run: str) -> float:
+        """Letters written one by one, as a single word or as several."""
+        written = re.sub(r"[ .\-_*]+", "", run)
+        if written.isdigit():
+            return 0.0
+        return max([self._restored(written), *map(self._word, self.speller.split(written))])
+
     def score(self, text: str) -> float:
         text = text.lower()
         words = text.split()
@@ -182,8 +237,7 @@ class ToxicityScorer:
                 self.harmless.add(token)
         if len(self.harmless) > REMEMBERED:
             self.harmless.clear()
-        if sum(map(len, words)) < 8 * len(words) and any(len(w) == 1 for w in words):
-            chances += [self._restored(re.sub(r"[ .\-_*]+", "", m)) for m in SPACED.findall(text)]
+        chances += map(self._spaced, SPACED.findall(text))
         clean = float(np.prod([1 - c for c in chances])) if chances else 1.0
         return 1 - 0.95 * clean  # some toxic texts have no known word
 
@@ -200,10 +254,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     weights = toxic_features(texts.where(~out).join(known, "doc_id"))
-    trigrams = letter_trigrams(word_counts(texts.where(~out)))
+    counted = word_counts(texts.where(~out))
+    trigrams, words = letter_trigrams(counted), known_words(counted, weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = ToxicityScorer(weights, trigrams)
+        scorer = ToxicityScorer(weights, trigrams, words)
         for batch in batches:
             scores = [scorer.score(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
