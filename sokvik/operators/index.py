@@ -6,10 +6,10 @@ An index is three tables derived from the stored documents:
 - ``postings``: ``term, field, id, tf, dl, positions`` with one row per term, field and document;
 - ``stats``: ``field, term, df, n_docs, avg_dl``, the ranking statistics per field and term.
 
-Analysis (tokens, stop words, stems) runs as built-in expressions inside the JVM. The only
-shuffle of the build is the one that groups token occurrences into postings; map-side partial
-aggregation collapses repeats of a term within a document before it. Written postings are
-range-partitioned and sorted on ``term`` so a term lookup reads few files and row groups.
+Analysis (tokens, stop words, stems) runs as built-in expressions inside the JVM, once per text.
+A document's occurrences of a term are grouped in the task that analyses it, so only finished
+postings are shuffled. Written postings are range-partitioned and sorted on ``term`` so a term
+lookup reads few files and row groups.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from sokvik.functions import analysis as A
 from sokvik.functions import text as X
-from sokvik.sources import fs as FS
 
 # Searchable text fields of a search document and their query-time boosts.
 TEXT_FIELDS = ("id_year_number", "title", "full_text")
@@ -101,27 +100,18 @@ def by_id(search_docs: DataFrame, n: int) -> DataFrame:
     return search_docs.repartitionByRange(n, "id").sortWithinPartitions("id")
 
 
-def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int | None = None,
-                   by_term: bool = False, analyzer: str = "swedish") -> DataFrame:
+def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, analyzer: str = "swedish") -> DataFrame:
     """Per term, field and document: tf, sorted positions and the field's non-stop length.
 
-    By default documents are first hash-partitioned by ``id``: analysis then runs in parallel
-    however the input files are laid out, and the grouping by ``(term, field, id)`` needs no
-    second shuffle, because partitioning on ``id`` already clusters it. With ``by_term`` the
-    token occurrences are instead range-partitioned on ``(term, id)`` before grouping, which
-    gives the term-clustered layout of a stored postings table in the same single shuffle.
-    ``dl`` is computed on the document row before exploding, and the stem per occurrence
-    inside code generation, so neither needs a join.
+    Each document lies in one task, so the partial aggregation before the shuffle already makes
+    its postings complete; no single token moves. ``dl`` is computed on the document row before
+    exploding, and the stem per occurrence inside code generation, so neither needs a join.
     """
     stop = list(A.stop_words(analyzer))
-    n = partitions or _partitions(search_docs.sparkSession)
-    source = search_docs if by_term else search_docs.repartition(n, "id")
-    rows = _field_rows(source, fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
+    rows = _field_rows(search_docs, fields).select("id", "field", A.lower_tokens(F.col("value")).alias("toks"))
     rows = rows.withColumn("dl", F.size(F.filter("toks", lambda t: ~t.isin(stop))).cast("int"))
     occ = rows.select("id", "field", "dl", F.posexplode("toks").alias("pos", "token"))
     occ = occ.where(~F.col("token").isin(stop)).withColumn("term", A.term_of(F.col("token"), analyzer))
-    if by_term:
-        occ = occ.repartitionByRange(n, "term", "id")
     return (
         occ.groupBy("term", "field", "id")
         .agg(F.count("*").cast("int").alias("tf"), F.first("dl").alias("dl"),
@@ -130,17 +120,6 @@ def build_postings(search_docs: DataFrame, fields=TEXT_FIELDS, partitions: int |
     )
 
 
-def write_postings(postings: DataFrame, path: str, n: int, mode: str = "overwrite",
-                   clustered: bool = False) -> None:
-    """Write postings range-partitioned on ``(term, id)`` and sorted by term in each file.
-
-    ``clustered`` says the rows already come range-partitioned that way (``by_term`` output),
-    so no further shuffle is added.
-    """
-    rows = postings if clustered else postings.repartitionByRange(n, "term", "id")
-    rows.sortWithinPartitions("term", "field", "id").write.mode(mode).parquet(path)
-
-
 def field_lengths(search_docs: DataFrame, fields=TEXT_FIELDS, analyzer: str = "swedish") -> DataFrame:
     """``id, field, dl``: non-stop tokens per document field, computed row by row."""
     stop = list(A.stop_words(analyzer))
@@ -201,38 +180,32 @@ def build_index(docs: DataFrame, analyzer: str = "swedish") -> SearchIndex:
     return SearchIndex(sdocs, postings, corpus_stats(postings, fstats), fstats, analyzer)
 
 
-ANALYZER_FILE = "_analyzer"
+def write_index(docs: DataFrame, path: str, analyzer: str = "swedish") -> None:
+    """Analyse stored documents and write the index tables under the new folder ``path``."""
+    n = _partitions(docs.sparkSession)
+    A.check_analyzer(analyzer)
+    by_id(to_search_documents(docs), n).write.parquet(f"{path}/docs")
+    sdocs = docs.sparkSession.read.parquet(f"{path}/docs")
+    write_postings(build_postings(sdocs, analyzer=analyzer), path, analyzer)
 
 
-def write_index(docs: DataFrame, path: str, mode: str = "overwrite", analyzer: str = "swedish") -> None:
-    """Analyse ``docs`` and write the index tables under ``path``.
+def write_postings(postings: DataFrame, path: str, analyzer: str) -> None:
+    """Write the postings of an index whose documents are written, and the statistics they give.
 
-    Two shuffles in all: search documents are range-partitioned and sorted by ``id`` (so a
-    page's bodies are fetched by id with row-group pruning), and token occurrences are
-    range-partitioned on ``(term, id)`` (so a term lookup reads few files and row groups, and
-    a very common term is spread over several files). Statistics come from the written
-    postings with partial aggregation, without analysing the text again.
+    Postings are range-partitioned on ``(term, id)`` and sorted, so a term lookup reads few files
+    and row groups, and a very common term is spread over several files. Statistics come from the
+    written postings with partial aggregation. The table of term statistics is written last.
     """
-    spark = docs.sparkSession
+    spark = postings.sparkSession
     n = _partitions(spark)
-    A.check_analyzer(analyzer)
-    by_id(to_search_documents(docs), n).write.mode(mode).parquet(f"{path}/docs")
-    sdocs = spark.read.parquet(f"{path}/docs")
-    write_postings(build_postings(sdocs, partitions=n, by_term=True, analyzer=analyzer), f"{path}/postings", n, mode,
-                   clustered=True)
-    postings = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
-    fstats = field_stats_from_postings(postings)
-    fstats.write.mode(mode).parquet(f"{path}/field_stats")
+    (postings.repartitionByRange(n, "term", "id").sortWithinPartitions("term", "field", "id")
+     .write.parquet(f"{path}/postings"))
+    written = spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings")
+    spark.createDataFrame([(analyzer,)], "analyzer string").write.parquet(f"{path}/analyzer")
+    field_stats_from_postings(written).write.parquet(f"{path}/field_stats")
     fstats = spark.read.parquet(f"{path}/field_stats")
-    (corpus_stats(postings, fstats).repartitionByRange(max(n // 4, 1), "term")
-     .sortWithinPartitions("term").write.mode(mode).parquet(f"{path}/stats"))
-    FS.write_text(spark, f"{path}/{ANALYZER_FILE}", analyzer)
-
-
-def index_analyzer(spark: SparkSession, path: str) -> str:
-    """The analyser an index folder was built with (``swedish`` when not recorded)."""
-    marker = f"{path}/{ANALYZER_FILE}"
-    return FS.read_text(spark, marker).strip() if FS.exists(spark, marker) else "swedish"
+    (corpus_stats(written, fstats).repartitionByRange(max(n // 4, 1), "term")
+     .sortWithinPartitions("term").write.parquet(f"{path}/stats"))
 
 
 def read_index(spark: SparkSession, path: str) -> SearchIndex:
@@ -241,5 +214,5 @@ def read_index(spark: SparkSession, path: str) -> SearchIndex:
         spark.read.schema(POSTINGS_SCHEMA).parquet(f"{path}/postings"),
         spark.read.parquet(f"{path}/stats"),
         spark.read.parquet(f"{path}/field_stats"),
-        index_analyzer(spark, path),
+        spark.read.parquet(f"{path}/analyzer").first()["analyzer"],
     )

@@ -9,8 +9,9 @@ last and only on accepted rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,35 +165,26 @@ def to_documents(accepted: DataFrame, source: str = ARCHIVE_SOURCE) -> DataFrame
     )
 
 
-def validation_reason_col() -> Column:
-    expr = None
-    for c in REQUIRED_COLUMNS:
-        cond = F.col(c).isNull()
-        expr = F.when(cond, F.lit(f"null_{c}")) if expr is None else expr.when(cond, F.lit(f"null_{c}"))
-    return expr.when(F.col("_dup"), F.lit("duplicate_id"))
+def missing_column_col() -> Column:
+    """``null_<column>`` for the first required column that is null, else null."""
+    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in REQUIRED_COLUMNS])
 
 
-def flag_duplicates(df: DataFrame, key: str = "id", order=MEMBER_ORDER) -> DataFrame:
-    """Add ``_dup``: true for every row of a key but its first in ``order``.
+def validate_documents(candidates: DataFrame, order=MEMBER_ORDER) -> DataFrame:
+    """The candidates that may not be stored: ``order`` columns, ``id`` and the first ``reason``.
 
-    The input is checkpointed once, so the upstream work is not repeated by the branches
-    below. The first order value per key comes from a grouped ``min`` (partially aggregated,
-    so a hot key is not gathered in one task); only exact repeats of a full order value are
-    numbered with a window, and those groups stay small.
+    Of candidates with one id, the first in ``order`` passes. Only the required columns are read;
+    texts don't take part. Equal rows are counted before the shuffle, so neither an id nor a row
+    that is repeated very often gathers in one task.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    base = df.checkpoint()
-    firsts = base.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*order)).alias("_first"))
-    j = base.join(firsts, key, "left")
-    repeat_no = F.row_number().over(Window.partitionBy(key, *order).orderBy(*order))
-    not_first = F.coalesce(F.struct(*order) != F.col("_first"), F.lit(False)) | (repeat_no > 1)
-    return j.withColumn("_dup", F.col(key).isNotNull() & not_first).drop("_first")
-
-
-def validate_documents(candidates: DataFrame, order=MEMBER_ORDER) -> DataFrame:
-    """Add ``reason``: the first failing check, or null when the row may be stored."""
-    flagged = flag_duplicates(candidates, "id", order)
-    return flagged.withColumn("reason", validation_reason_col()).drop("_dup")
+    ensure_checkpoint_dir(candidates.sparkSession)
+    keys = [*order, *REQUIRED_COLUMNS]
+    rows = candidates.groupBy(*keys).agg(F.count("*").cast("int").alias("_copies")).checkpoint()
+    firsts = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct(*keys)).alias("_first"))
+    missing = missing_column_col()
+    passing = F.when(missing.isNull() & F.struct(*keys).eqNullSafe(F.col("_first")), 1).otherwise(0)
+    reasons = F.array_repeat(F.coalesce(missing, F.lit("duplicate_id")), F.col("_copies") - passing)
+    return rows.join(firsts, "id", "left").select(*order, "id", F.explode(reasons).alias("reason"))
 
 
 @dataclass
@@ -210,48 +202,40 @@ def ingest_archives(members: DataFrame, docs: DataFrame, titles: DataFrame | Non
     accepted = parsed.where(F.col("outcome") == "accepted")
     if titles is not None:
         accepted = override_titles(accepted, titles)
-    checked = validate_documents(accepted)
-    bad = checked.where(F.col("reason").isNotNull()).select("path", "member", "id", "reason")
-    documents = to_documents(checked.where(F.col("reason").isNull()))
-    return IngestResult(documents, rejects.unionByName(bad))
+    failing = validate_documents(accepted)
+    documents = to_documents(accepted.join(failing, list(MEMBER_ORDER), "left_anti"))
+    return IngestResult(documents, rejects.unionByName(failing.select("path", "member", "id", "reason")))
 
 
 def ingest_report(members: DataFrame, docs: DataFrame, titles: DataFrame | None = None,
                   types=DOC_TYPES) -> DataFrame:
     """``status, reason, count``: the outcome of every member row of an archive ingest run.
 
-    Identical member rows are grouped with a multiplicity first, so every row is counted
-    once without carrying duplicates through parsing.
+    Rows that the run never opens are counted by id alone, without their content; the others go
+    through the same steps as in ``ingest_archives``.
     """
-    m = with_member_id(members).groupBy("id", *MEMBER_ORDER, "content").agg(F.count("*").alias("_mult"))
     stored = docs.select("id").distinct().withColumn("_stored", F.lit(True))
-    m = m.join(stored, "id", "left").withColumn("_stored", F.coalesce("_stored", F.lit(False)))
-    live = m.where(~F.col("_stored"))
-    chosen = first_member_versions(live.select("id", *MEMBER_ORDER, "content")).select(
-        "id", *MEMBER_ORDER).withColumn("_chosen", F.lit(True))
-    live = live.join(chosen, ["id", *MEMBER_ORDER], "left").withColumn("_chosen", F.coalesce("_chosen", F.lit(False)))
-    parsed = parsed_records(live.where(F.col("_chosen")), types)
+    of_id = with_member_id(members).groupBy("id").agg(F.count("*").alias("_n")).join(stored, "id", "left")
+    skipped = of_id.select(
+        F.when(F.col("_stored"), F.lit("skipped_stored")).otherwise(F.lit("skipped_repeat")).alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+        (F.col("_n") - F.when(F.col("_stored"), 0).otherwise(1)).alias("n")).where("n > 0")
+
+    parsed = parsed_records(first_member_versions(skip_existing_ids(members, docs)), types)
     accepted = parsed.where(F.col("outcome") == "accepted")
     if titles is not None:
         accepted = override_titles(accepted, titles)
-    checked = validate_documents(accepted)
-    first_pass = parsed.where(F.col("outcome") != "accepted").select(
-        F.col("outcome").alias("status"), F.when(F.col("outcome") == "rejected", F.col("reason")).alias("reason"),
-        F.lit(1).cast("bigint").alias("n"))
-    second = checked.select(
-        F.when(F.col("reason").isNull(), F.lit("inserted")).otherwise(F.lit("rejected")).alias("status"),
-        "reason", F.lit(1).cast("bigint").alias("n"))
-    repeats_of_chosen = live.where(F.col("_chosen") & (F.col("_mult") > 1)).select(
-        F.lit("skipped_repeat").alias("status"), F.lit(None).cast("string").alias("reason"),
-        (F.col("_mult") - 1).cast("bigint").alias("n"))
-    not_chosen = live.where(~F.col("_chosen")).select(
-        F.lit("skipped_repeat").alias("status"), F.lit(None).cast("string").alias("reason"),
-        F.col("_mult").cast("bigint").alias("n"))
-    skipped = m.where(F.col("_stored")).select(
-        F.lit("skipped_stored").alias("status"), F.lit(None).cast("string").alias("reason"),
-        F.col("_mult").cast("bigint").alias("n"))
-    allrows = first_pass.unionByName(second).unionByName(repeats_of_chosen).unionByName(not_chosen).unionByName(skipped)
-    return allrows.groupBy("status", "reason").agg(F.sum("n").cast("bigint").alias("count"))
+    failing = validate_documents(accepted).groupBy("reason").agg(F.count("*").alias("n"))
+    opened = parsed.groupBy("outcome", "reason").agg(F.count("*").alias("n"))
+    passed = F.when(F.col("outcome") == "accepted", F.lit("inserted")).otherwise(F.col("outcome"))
+    outcomes = [
+        skipped,
+        opened.select(passed.alias("status"), "reason", "n"),
+        failing.select(F.lit("rejected").alias("status"), "reason", "n"),
+        failing.select(F.lit("inserted").alias("status"), F.lit(None).cast("string").alias("reason"), -F.col("n")),
+    ]
+    counts = reduce(DataFrame.unionAll, outcomes).groupBy("status", "reason").agg(F.sum("n").alias("count"))
+    return counts.where(F.col("count") > 0)
 
 
 def document_columns(df: DataFrame) -> DataFrame:

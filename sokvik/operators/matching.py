@@ -302,61 +302,63 @@ def match_phrase(ix: SearchIndex, text: str, fields=TEXT_FIELDS) -> DataFrame:
     return _best_field_score(g, F.col("tf"))
 
 
-def _proximity_weight(lists, slop: int) -> float:
-    """Sum over positions of the first term of ``1 / (1 + best spread)`` of a valid choice.
+FAR = 1 << 40
+
+
+def closest_spreads(lists) -> np.ndarray:
+    """For each position of the first term, the smallest spread of a choice of all terms there.
 
     ``lists`` holds, per query term, ``(query offset, positions)``. A choice picks distinct
-    positions ``x_i`` (one per term) and its spread is ``max(x_i - q_i) - min(x_i - q_i)``.
+    positions ``x_i`` (one per term) and its spread is ``max(x_i - q_i) - min(x_i - q_i)``; it is
+    ``FAR`` or more where there is no choice. Each list is merged once with the first one: only a
+    term's nearest places before and after can be best, and of the terms taken from before, all
+    that are nearer than the farthest one are free. So the time doesn't depend on the spread.
+    """
+    shifted = [np.sort(np.asarray(pos, dtype=np.int64)) - q for q, pos in lists]
+    if len({int(s[0]) + q for s, (q, _) in zip(shifted, lists) if len(s)}) < len(lists):
+        return np.array([_spread_with_repeats(lists, int(s) + lists[0][0]) for s in shifted[0]], dtype=np.int64)
+    first = shifted[0]
+    before = np.zeros((len(lists), len(first)), dtype=np.int64)
+    after = np.zeros_like(before)
+    for i, own in enumerate(shifted[1:], 1):
+        padded = np.concatenate([[-2 * FAR], own, [2 * FAR]])
+        before[i] = first - padded[np.searchsorted(own, first, "right")]
+        after[i] = padded[np.searchsorted(own, first, "left") + 1] - first
+    order = np.argsort(before, axis=0, kind="stable")
+    before, after = np.take_along_axis(before, order, 0), np.take_along_axis(after, order, 0)
+    rest = np.maximum.accumulate(after[::-1], axis=0)[::-1]  # the farthest of the terms taken from after
+    return np.minimum(before[-1], (before[:-1] + rest[1:]).min(0)) if len(lists) > 1 else before[0]
+
+
+def _spread_with_repeats(lists, x0: int) -> int:
+    """The smallest spread with the first term at ``x0`` when terms repeat, so that places may be taken.
+
+    As many places on either side as there are terms are enough. For each possible lower end,
+    terms take their first free places from it on, in query order.
     """
-    n = len(lists)
-    shifted = [np.sort(np.asarray(pos, dtype=np.int64) - q) for q, pos in lists]
-    offsets = [q for q, _ in lists]
-    total = 0.0
-    for x0 in shifted[0]:
-        best = None
-        for lo in range(int(x0) - slop, int(x0) + 1):
-            hi = lo + slop
-            cands = []
-            ok = True
-            for i in range(n):
-                v = shifted[i]
-                c = v[np.searchsorted(v, lo, "left"):np.searchsorted(v, hi, "right")]
-                if i == 0:
-                    c = c[c == x0]
-                if c.size == 0:
-                    ok = False
-                    break
-                cands.append([(int(s) + offsets[i], int(s)) for s in c])
-            if not ok:
-                continue
-            spread = _assign(cands)
-            if spread is not None and (best is None or spread < best):
-                best = spread
-        if best is not None:
-            total += 1.0 / (1.0 + best)
-    return total
-
-
-def _assign(cands) -> int | None:
-    """Smallest spread of a choice of distinct positions, one from each candidate list."""
-    order = sorted(range(len(cands)), key=lambda i: len(cands[i]))
-    best = [None]
-
-    def go(k, used, lo, hi):
-        if best[0] is not None and hi - lo >= best[0]:
-            return
-        if k == len(order):
-            best[0] = hi - lo
-            return
-        for pos, s in cands[order[k]]:
-            if pos in used:
-                continue
-            used.add(pos)
-            go(k + 1, used, min(lo, s), max(hi, s))
-            used.discard(pos)
-
-    go(0, set(), 1 << 62, -(1 << 62))
-    return best[0]
+    n, s0, best = len(lists), x0 - lists[0][0], FAR
+    near = []
+    for q, pos in lists[1:]:
+        pos = np.sort(np.asarray(pos, dtype=np.int64))
+        at = int(np.searchsorted(pos - q, s0))
+        near.append((q, [int(x) for x in pos[max(0, at - n):at + n] if x != x0]))
+    for low in {s0, *(x - q for q, pos in near for x in pos if x - q < s0)}:
+        used, high = set(), s0
+        for q, pos in sorted(near, key=lambda e: e[0]):
+            x = next((x for x in pos if x - q >= low and x not in used), None)
+            if x is None:
+                high = low + FAR
+                break
+            used.add(x)
+            high = max(high, x - q)
+        best = min(best, high - low)
+    return best
+
+
+def _proximity_weight(lists, slop: int) -> float:
+    """Sum of ``1 / (1 + spread)`` over the positions of the first term whose spread is within ``slop``."""
+    spreads = closest_spreads(lists)
+    return float((1.0 / (1.0 + spreads[spreads <= slop])).sum())
 
 
 def _proximity_udf(slop: int):

@@ -1,6 +1,6 @@
 """Index upkeep jobs over the stored document table, each a function of ``(spark, base_dir)``.
 
-Index versions are written under the session's shared checkpoint folder; the stored table
+Indexes and flags are written under the session's shared checkpoint folder; the stored table
 under ``base_dir`` is only read.
 """
 
@@ -23,26 +23,25 @@ def count_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.count_pending(read_documents(spark, base_dir))
 
 
-def load_pending(spark: SparkSession, base_dir: str, index_root: str) -> tuple[DataFrame, DataFrame]:
-    """Index every unindexed stored document into the index store at ``index_root``.
+def load_pending(spark: SparkSession, base_dir: str, index_root: str, flags_path: str) -> tuple[DataFrame, DataFrame]:
+    """Index every unindexed stored document into the index at ``index_root``.
 
-    Returns the document table after the job (flags derived from the index) and a report
-    of indexed and failed counts. Nothing is written when nothing is pending.
+    Returns the document table after the job, flagged from the table at ``flags_path``, and a
+    report of indexed and failed counts. Nothing is written when nothing is pending.
     """
-    return S.index_pending(spark, read_documents(spark, base_dir), index_root)
+    return S.index_pending(spark, read_documents(spark, base_dir), index_root, flags_path)
 
 
 def index_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index every unindexed stored document; returns the document table after the job."""
-    after, _ = load_pending(spark, base_dir, scratch_path(spark, "index-store"))
+    after, _ = load_pending(spark, base_dir, scratch_path(spark, "index"), scratch_path(spark, "indexed"))
     return after
 
 
-def rebuild_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rebuild the index from every stored document; returns its per-field statistics."""
-    root = scratch_path(spark, "index-store")
-    S.rebuild_index(spark, read_documents(spark, base_dir), root)
-    return S.index_field_summary(S.open_index(spark, root))
+def rebuild_index(spark: SparkSession, base_dir: str, flags_path: str | None = None) -> DataFrame:
+    """Rebuild the index from every stored document and flag them all; returns its per-field statistics."""
+    flags_path = flags_path or scratch_path(spark, "indexed")
+    return S.index_field_summary(S.rebuild_index(spark, read_documents(spark, base_dir), scratch_path(spark, "index"), flags_path))
 
 
 # --- reference SQL (DuckDB, tables as views named after them) ------------------------------------

@@ -71,8 +71,7 @@ def validate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = I.parsed_records(_members(spark, base_dir))
     accepted = I.override_titles(parsed.where(F.col("outcome") == "accepted"),
                                  TB.read_title_overrides(spark, base_dir))
-    checked = I.validate_documents(accepted)
-    return checked.where(F.col("reason").isNotNull()).select("path", "member", "id", "reason")
+    return I.validate_documents(accepted).select("path", "member", "id", "reason")
 
 
 def skip_existing_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Landed zip files are read as a Structured Streaming file source (``binaryFile``), oldest
 first, so an earlier landing of an id is ingested before a later one. Each micro-batch runs
 the archive ingest against the current store, appends the new documents (an anti join on
-``id`` makes a replayed batch add nothing), writes its rejects under the batch id, and loads
-every stored document that is not yet in the index. An archive that can't be read is a reject
+``id`` makes a replayed batch add nothing), writes its rejects under the batch id, and indexes and
+flags every stored document that has no flag yet. An archive that can't be read is a reject
 with its error; a good copy landed later, in another folder, is ingested like any new file. The stream's checkpoint records which
 files were consumed, so a restart resumes where the last committed batch ended.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from sokvik.operators import index_store as S
 from sokvik.operators.ingest import ingest_archives
 from sokvik.sources.archives import MEMBER_ROW_SCHEMA, _unzip_batches
-from sokvik.sources.sink import append_documents, read_store
+from sokvik.sources.sink import append_documents, flags_of, read_rows
 
 ARCHIVE_TYPES = ("sou", "ds")
 
@@ -57,17 +57,11 @@ def refresh_batch(batch: DataFrame, batch_id: int, *, folder: str, store_path: s
     """One micro-batch: ingest, append, quarantine, then index what is new."""
     spark = batch.sparkSession
     members, unreadable = landed_members(batch, folder)
-    store = read_store(spark, store_path)
+    store = read_rows(spark, store_path)
     res = ingest_archives(members, store, titles)
     res.rejects.unionByName(unreadable).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
     append_documents(res.documents, store_path)
-    store = read_store(spark, store_path)
-    ix = S.open_index(spark, index_root)
-    pending = store.where(~F.col("is_indexed"))
-    if ix is not None:
-        pending = pending.join(S.indexed_ids(ix), "id", "left_anti")
-    if not pending.isEmpty():
-        S.upsert_index(spark, index_root, pending)
+    S.index_pending(spark, read_rows(spark, store_path), index_root, flags_of(store_path))
 
 
 def refresh_incremental(spark: SparkSession, landing_folder: str, store_path: str, index_root: str,
@@ -89,12 +83,3 @@ def refresh_incremental(spark: SparkSession, landing_folder: str, store_path: st
     writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")
     return writer.start()
-
-
-def indexed_additions(spark: SparkSession, store_path: str, before_ids: DataFrame, index_root: str) -> DataFrame:
-    """Documents added to the store since ``before_ids``, flagged from the index's ids."""
-    store = read_store(spark, store_path).join(before_ids, "id", "left_anti")
-    ix = S.open_index(spark, index_root)
-    if ix is None:
-        return store
-    return S.mark_indexed(store, S.indexed_ids(ix))

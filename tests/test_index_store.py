@@ -1,4 +1,4 @@
-"""Index versions: rebuild, upsert by id, flags derived from the index."""
+"""Index upkeep: rebuild, upsert by id, and the stored flags of indexed documents."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from sokvik.operators import index as IX
 from sokvik.operators import index_store as S
 from sokvik.session import scratch_path
+from sokvik.sources import sink as SK
 
 from golden import golden_docs
 
@@ -36,57 +37,50 @@ def test_incremental_equals_rebuilt(spark):
     assert not any(r[2] == "G2" and r[0] == "integritet" for r in _postings(inc))
 
 
-def test_new_ids_are_added_as_deltas(spark):
-    docs = golden_docs(spark)
-    root = scratch_path(spark, "ix-delta")
-    S.rebuild_index(spark, docs.where(F.col("id").isin("G1", "G2")), root)
-    S.upsert_index(spark, root, docs.where(F.col("id").isin("G3", "G4")))
-    v = S.upsert_index(spark, root, docs.where(F.col("id").isin("G5", "G6", "G7")))
-    assert len(S._manifest(spark, v)["postings"]) == 3
-    full_root = scratch_path(spark, "ix-delta-full")
-    S.rebuild_index(spark, docs, full_root)
-    inc, full = S.open_index(spark, root), S.open_index(spark, full_root)
-    assert _postings(inc) == _postings(full)
-    assert _stats(inc) == _stats(full)
-    assert sorted(r["id"] for r in inc.docs.collect()) == sorted(r["id"] for r in full.docs.collect())
-    compacted = S.compact_index(spark, root)
-    assert compacted != v and len(S._manifest(spark, compacted)["postings"]) == 1
-    again = S.open_index(spark, root)
-    assert _postings(again) == _postings(full) and _stats(again) == _stats(full)
-    assert S.compact_index(spark, root) == compacted
-    v2 = S.upsert_index(spark, root, docs.where(F.col("id") == "G1").withColumn("title", F.lit("Ny")))
-    assert len(S._manifest(spark, v2)["postings"]) == 1
-
-
-def test_uncommitted_versions_are_invisible(spark):
+def test_unfinished_folders_are_invisible(spark):
     root = scratch_path(spark, "ix-commit")
     assert S.open_index(spark, root) is None
-    first = S.rebuild_index(spark, golden_docs(spark), root)
-    IX.to_search_documents(golden_docs(spark)).write.parquet(f"{root}/v999999999999999-half/docs")
-    assert S.current_version(spark, root) == first
+    S.rebuild_index(spark, golden_docs(spark), root)
+    first = S.current_folder(spark, root)
+    IX.to_search_documents(golden_docs(spark)).write.parquet(f"{root}/7/docs")
+    assert S.current_folder(spark, root) == first
+    S.upsert_index(spark, root, golden_docs(spark).limit(1))
+    assert S.current_folder(spark, root) == f"{root}/8"
 
 
-def test_pending_flags_follow_the_index(spark):
+def test_pending_documents_are_loaded_and_flagged_once(spark):
     docs = golden_docs(spark).withColumn("is_indexed", F.col("id").isin("G1", "G2"))
     counts = S.count_pending(docs).first()
     assert (counts["pending"], counts["total"], counts["run_load"]) == (5, 7, True)
-    root = scratch_path(spark, "ix-pending")
-    after, report = S.index_pending(spark, docs, root)
+    root, flags = scratch_path(spark, "ix-pending"), scratch_path(spark, "indexed")
+    after, report = S.index_pending(spark, docs, root, flags)
     assert all(r["is_indexed"] for r in after.collect())
-    assert report.first()["indexed"] == 5 and report.first()["failed"] == 0
-    again, report2 = S.index_pending(spark, after, root)
-    assert report2.first()["indexed"] == 0
-    version = S.current_version(spark, root)
-    repeated, report3 = S.index_pending(spark, docs, root)
-    assert report3.first()["indexed"] == 0 and repeated.where("NOT is_indexed").count() == 0
-    assert S.current_version(spark, root) == version
-    empty = spark.createDataFrame([], docs.schema)
-    c = S.count_pending(empty).first()
+    assert tuple(report.first()) == (5, 0)
+    assert sorted(r["id"] for r in SK.read_flags(spark, flags).collect()) == ["G3", "G4", "G5", "G6", "G7"]
+    folder, files = S.current_folder(spark, root), SK.read_flags(spark, flags).inputFiles()
+    again, report = S.index_pending(spark, docs, root, flags)
+    assert tuple(report.first()) == (0, 0) and again.where("NOT is_indexed").count() == 0
+    assert S.current_folder(spark, root) == folder and SK.read_flags(spark, flags).inputFiles() == files
+    # A run that was stopped after the load, before the flags were stored.
+    other = scratch_path(spark, "indexed")
+    _, report = S.index_pending(spark, docs, root, other)
+    assert tuple(report.first()) == (5, 0) and S.current_folder(spark, root) == folder
+    c = S.count_pending(spark.createDataFrame([], docs.schema)).first()
     assert (c["pending"], c["total"], c["run_load"]) == (0, 0, False)
 
 
+def test_rebuilding_flags_every_loaded_document(spark):
+    store, root = scratch_path(spark, "store"), scratch_path(spark, "index")
+    golden_docs(spark).withColumn("is_indexed", F.lit(False)).write.parquet(store)
+    assert S.count_pending(SK.read_store(spark, store)).first()["pending"] == 7
+    ix = S.rebuild_index(spark, SK.read_rows(spark, store), root, SK.flags_of(store))
+    assert ix.docs.count() == 7
+    assert [r["is_indexed"] for r in SK.read_store(spark, store).collect()] == [True] * 7
+    assert S.count_pending(SK.read_store(spark, store)).first()["pending"] == 0
+
+
 def test_mark_indexed_keeps_rows(spark):
     docs = golden_docs(spark).withColumn("is_indexed", F.col("id") == "G1")
     ids = spark.createDataFrame([("G2",), ("G9",)], "id string")
-    got = {r["id"]: r["is_indexed"] for r in S.mark_indexed(docs, ids).collect()}
+    got = {r["id"]: r["is_indexed"] for r in SK.mark_indexed(docs, ids).collect()}
     assert got == {"G1": True, "G2": True, "G3": False, "G4": False, "G5": False, "G6": False, "G7": False}

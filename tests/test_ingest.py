@@ -130,8 +130,7 @@ def test_duplicate_candidates_fail_after_the_first(spark):
          (None, T0, "p", "m", 2001, "1", "sou", "t")],
         "id string, landed_at timestamp, path string, member string, year int, number string, type string, title string")
     got = sorted((r["id"] or "", r["path"], r["reason"] or "") for r in I.validate_documents(df).collect())
-    assert got == [("", "p", "null_id"), ("A", "p1", ""), ("A", "p1", "duplicate_id"), ("A", "p2", "duplicate_id"),
-                   ("B", "p", "null_year")]
+    assert got == [("", "p", "null_id"), ("A", "p1", "duplicate_id"), ("A", "p2", "duplicate_id"), ("B", "p", "null_year")]
 
 
 def _write_zip(path, members):
@@ -218,6 +217,8 @@ def test_anchor_auto_closing_like_a_browser():
     assert [(a["href"], a["text"], a["next_text"]) for a in got] == [("1", "x", "efter"), ("2", "y", "efter")]
     got = anchors("<p>a <a href=1>x</a> text<p>b <a href=2>y</a>")
     assert [(a["text"], a["next_text"]) for a in got] == [("x", "text"), ("y", None)]
+    got = anchors("<a href=1>x & y < z</a> A < B &amp; C<!-- c --> D")
+    assert [(a["text"], a["next_text"]) for a in got] == [("x & y < z", "A < B & C")]
     got = anchors("<ul><li><a href=1>x</a> ett<li><a href=2>y</a> två</ul>")
     assert [(a["text"], a["next_text"]) for a in got] == [("x", "ett"), ("y", "två")]
 

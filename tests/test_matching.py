@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sokvik.operators import index as IX
@@ -133,3 +136,27 @@ def test_postings_laws(ix):
     assert all(total == d for total, d in dl.values())
     g1 = {r["term"]: r["positions"] for r in rows if r["id"] == "G1" and r["field"] == "full_text"}
     assert g1 == {"katt": [0], "träd": [2]}
+
+
+def _spreads_by_trying_all(lists):
+    """``closest_spreads`` from every choice of distinct positions."""
+    best = {x: None for x in lists[0][1]}
+    for choice in itertools.product(*[pos for _, pos in lists]):
+        if len(set(choice)) == len(choice):
+            at = [x - q for x, (q, _) in zip(choice, lists)]
+            spread = max(at) - min(at)
+            if best[choice[0]] is None or spread < best[choice[0]]:
+                best[choice[0]] = spread
+    return [best[x] for x in sorted(best)]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 2), min_size=1, max_size=4), st.data())
+def test_closest_spreads_equal_every_choice(terms, data):
+    owners = data.draw(st.lists(st.sampled_from(terms), min_size=1, max_size=12))
+    positions = {t: [i for i, owner in enumerate(owners) if owner == t] for t in terms}
+    offsets = sorted(data.draw(st.sets(st.integers(0, 6), min_size=len(terms), max_size=len(terms))))
+    lists = [(q, positions[t]) for q, t in zip(offsets, terms)]
+    if all(pos for _, pos in lists):
+        found = [None if s >= M.FAR else int(s) for s in M.closest_spreads(lists)]
+        assert found == _spreads_by_trying_all(lists)

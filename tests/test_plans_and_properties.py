@@ -40,11 +40,18 @@ def test_a_page_is_a_top_k(ix):
 
 def test_postings_do_not_depend_on_partitioning(spark):
     docs = IX.to_search_documents(golden_docs(spark))
-    a = sorted(tuple(r[:5]) + (tuple(r[5]),) for r in IX.build_postings(docs, partitions=1).collect())
-    b = sorted(tuple(r[:5]) + (tuple(r[5]),) for r in IX.build_postings(docs, partitions=13).collect())
+    a = sorted(tuple(r[:5]) + (tuple(r[5]),) for r in IX.build_postings(docs.coalesce(1)).collect())
+    b = sorted(tuple(r[:5]) + (tuple(r[5]),) for r in IX.build_postings(docs.repartition(13)).collect())
     assert a == b
 
 
+def test_postings_are_grouped_before_the_shuffle(spark):
+    plan = _plan(IX.build_postings(IX.to_search_documents(golden_docs(spark))))
+    assert plan.count("Exchange hashpartitioning") == 1
+    shuffled = plan[plan.index("Exchange hashpartitioning"):]
+    assert "partial_collect_list" in shuffled and "partial_count" in shuffled
+
+
 def test_pages_partition_the_ranked_list(ix):
     ranked = R.sort_by_year_number(ix.docs)
     seen = []
