@@ -399,9 +399,10 @@ def match_proximity(ix: SearchIndex, text: str, slop: int, fields=TEXT_FIELDS) -
 # Term-pattern matchers: constant score, the best boost among matching fields
 
 
-def _by_terms(ix: SearchIndex, term_filter: Column, scan_filter: Column | None = None, boosts=None) -> DataFrame:
+def _by_terms(ix: SearchIndex, term_filter: Column, scan_filter: Column | None = None, boosts=None,
+              fields=TEXT_FIELDS) -> DataFrame:
     boosts = FIELD_BOOSTS if boosts is None else boosts
-    p = ix.postings.where(F.col("field").isin(list(TEXT_FIELDS)))
+    p = ix.postings.where(F.col("field").isin(list(fields)))
     if scan_filter is not None:
         p = p.where(scan_filter)
     p = p.where(term_filter)
@@ -429,14 +430,14 @@ def wildcard_to_like(pattern: str) -> str:
     return "".join(out)
 
 
-def match_wildcard(ix: SearchIndex, pattern: str) -> DataFrame:
+def match_wildcard(ix: SearchIndex, pattern: str, fields=TEXT_FIELDS) -> DataFrame:
     """``?`` is one character and ``*`` any run; matched against whole terms."""
     if not pattern:
         raise ValueError("empty pattern")
     pat = pattern.lower()
     literal_head = re.split(r"[?*]", pat, maxsplit=1)[0]
     scan = F.col("term").startswith(literal_head) if literal_head else None
-    return _by_terms(ix, F.col("term").like(wildcard_to_like(pat)), scan)
+    return _by_terms(ix, F.col("term").like(wildcard_to_like(pat)), scan, fields=fields)
 
 
 def _check_regex(spark: SparkSession, pattern: str) -> None:
@@ -458,7 +459,7 @@ def match_regex(ix: SearchIndex, pattern: str) -> DataFrame:
     return p.groupBy("id").agg(F.max(_boost_col(F.col("field"), FIELD_BOOSTS)).alias("score"))
 
 
-def match_fuzzy(ix: SearchIndex, word: str, max_edits: int = 2) -> DataFrame:
+def match_fuzzy(ix: SearchIndex, word: str, max_edits: int = 2, fields=TEXT_FIELDS) -> DataFrame:
     """Documents with a term within ``max_edits`` Levenshtein edits (code points) of ``word``."""
     if max_edits not in (0, 1, 2):
         raise ValueError("max_edits must be 0, 1 or 2")
@@ -466,7 +467,7 @@ def match_fuzzy(ix: SearchIndex, word: str, max_edits: int = 2) -> DataFrame:
     near = (F.abs(F.length("term") - F.lit(len(w))) <= max_edits) & \
         (F.levenshtein(F.col("term"), F.lit(w), max_edits) >= 0)
     vocab = ix.stats.where(near).select("field", "term")
-    p = ix.postings.where(F.col("field").isin(list(TEXT_FIELDS))).join(vocab, ["field", "term"], "left_semi")
+    p = ix.postings.where(F.col("field").isin(list(fields))).join(vocab, ["field", "term"], "left_semi")
     return p.groupBy("id").agg(F.max(_boost_col(F.col("field"), FIELD_BOOSTS)).alias("score"))
 
 

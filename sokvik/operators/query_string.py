@@ -67,8 +67,8 @@ def _lex(q: str) -> list[tuple[str, str, str | None]]:
     return out
 
 
-#: Slops beyond this reach across any page; a larger number means no more.
-MAX_SLOP = 1_000
+#: The largest number that a column of distances holds.
+MAX_SLOP = (1 << 31) - 1
 
 
 def _year(text: str) -> int:
@@ -153,7 +153,7 @@ class _Parser:
         if kind == ")":
             return [], []
         if kind == "PHRASE":
-            return [{"kind": "phrase", "text": text, "slop": min(MAX_SLOP, int(extra[:9])) if extra else 0, "field": field}], []
+            return [{"kind": "phrase", "text": text, "slop": min(MAX_SLOP, int(extra[:20])) if extra else 0, "field": field}], []
         if kind == "RANGE":
             a = _range_atom(text) if field == "year" else None
             return ([a] if a else []), []

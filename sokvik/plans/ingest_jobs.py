@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from sokvik.functions import text as X
 from sokvik.operators import catalog as C
 from sokvik.operators import ingest as I
+from sokvik.operators.index_store import index_pending
+from sokvik.session import scratch_path
+from sokvik.sources import fs as FS
 from sokvik.sources import tables as TB
 from sokvik.sources.archives import parse_json_records as _parse
 from sokvik.sources.html import html_text_col
+from sokvik.sources.sink import append_documents, flags_of, read_rows, read_store
 
 PARSED_COLUMNS = ["path", "member", "ok", "dok_id", "rm", "nummer", "typ", "titel", "relaterat_id",
                   "html", "has_attachment_block", "bilaga"]
@@ -114,9 +118,7 @@ def ingest_archives_into(spark: SparkSession, base_dir: str, store_path: str, re
     ``rejects_path``; a second run over the same members appends nothing. Returns the number
     of documents appended.
     """
-    from sokvik.sources.sink import append_documents, read_store
-
-    res = I.ingest_archives(_members(spark, base_dir), read_store(spark, store_path),
+    res = I.ingest_archives(_members(spark, base_dir), read_rows(spark, store_path),
                             TB.read_title_overrides(spark, base_dir))
     res.rejects.write.mode("overwrite").parquet(rejects_path)
     return append_documents(res.documents, store_path)
@@ -124,14 +126,42 @@ def ingest_archives_into(spark: SparkSession, base_dir: str, store_path: str, re
 
 def ingest_catalog_into(spark: SparkSession, base_dir: str, store_path: str, rejects_path: str) -> int:
     """Ingest ``base_dir``'s catalogue, landing pages and page texts into ``store_path``."""
-    from sokvik.sources.sink import append_documents, read_store
-
     docs, rejects = C.ingest_catalog(TB.read_catalog_pages(spark, base_dir), TB.read_landing_pages(spark, base_dir),
-                                     TB.read_page_texts(spark, base_dir), read_store(spark, store_path))
+                                     TB.read_page_texts(spark, base_dir), read_rows(spark, store_path))
     rejects.write.mode("overwrite").parquet(rejects_path)
     return append_documents(docs, store_path)
 
 
+def load_corpus_into(spark: SparkSession, base_dir: str, store_path: str, index_root: str) -> DataFrame:
+    """Load both sources into the document table at ``store_path``, index it and store the flags.
+
+    A missing table is created. Where both sources hold an id, the archive's document is stored.
+    Rejects go to ``<store_path>-rejects`` with their id and reason, each once. A second run over
+    the same input writes no document, flag or index; later input adds its new documents. Returns
+    the table as read back.
+    """
+    if not FS.exists(spark, store_path):
+        spark.createDataFrame([], TB.DOCUMENT_SCHEMA).write.parquet(store_path)
+    archive = I.ingest_archives(_members(spark, base_dir), read_rows(spark, store_path), TB.read_title_overrides(spark, base_dir))
+    append_documents(archive.documents, store_path)
+    documents, rejects = C.ingest_catalog(TB.read_catalog_pages(spark, base_dir), TB.read_landing_pages(spark, base_dir),
+                                          TB.read_page_texts(spark, base_dir), read_rows(spark, store_path))
+    append_documents(documents, store_path)
+    found = archive.rejects.select("id", "reason").unionAll(rejects.select("urn", "reason"))
+    old = f"{store_path.rstrip('/')}-rejects"
+    if FS.exists(spark, old):
+        found = found.subtract(spark.read.parquet(old))
+    if not found.isEmpty():
+        found.distinct().write.mode("append").parquet(old)
+    index_pending(spark, read_rows(spark, store_path), index_root, flags_of(store_path))
+    return read_store(spark, store_path)
+
+
+def load_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first load of an archive: both sources ingested into an empty document table and indexed."""
+    return load_corpus_into(spark, base_dir, scratch_path(spark, "documents"), scratch_path(spark, "index"))
+
+
 # --- catalogue jobs ------------------------------------------------------------------------------
 
 def extract_links(spark: SparkSession, base_dir: str) -> DataFrame:

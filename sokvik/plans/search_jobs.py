@@ -13,6 +13,7 @@ from sokvik.functions import analysis as A
 from sokvik.operators import facets as FC
 from sokvik.operators import index as IX
 from sokvik.operators import matching as M
+from sokvik.operators import typed_query
 from sokvik.operators import results as R
 from sokvik.operators.search import SearchResponse, search
 from sokvik.plans.store import stored_index
@@ -92,6 +93,12 @@ def match_proximity(spark: SparkSession, base_dir: str, text: str = "fysisk inte
     return M.match_proximity(stored_index(spark, base_dir), text, slop)
 
 
+def match_query_string(spark: SparkSession, base_dir: str,
+                       query: str | None = 'katt OR "fysisk integritet"~5 NOT hund') -> DataFrame:
+    """Documents matching a query as typed into the search box."""
+    return typed_query.match_query_string(stored_index(spark, base_dir), query)
+
+
 def match_prefix(spark: SparkSession, base_dir: str, prefix: str = "rymd") -> DataFrame:
     """Documents with an indexed term starting with the prefix (truncation search)."""
     return M.match_prefix(stored_index(spark, base_dir), prefix)
