@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sokvik.llm.common import settled, stored, table
+from sokvik.llm.common import commonest, settled, stored, table
 from sokvik.llm.packing import VOCABULARY, byte_tokenizer
 
 PIECES = "piece_bpe_32k.model"
@@ -151,19 +151,6 @@ def pair_counts(aligned: DataFrame, same: np.ndarray, width: int) -> DataFrame:
     return counts.join(F.broadcast(most), "b").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def _commonest(counts: DataFrame, held: int) -> DataFrame:
-    """The pairs from the lowest power of two on that leaves no more than ``held``."""
-    power = F.floor(F.log2("n"))
-    found = {r["power"]: r["pairs"] for r in counts.groupBy(power.alias("power")).agg(F.count("*").alias("pairs")).collect()}
-    lowest, total = 64, 0
-    for at in sorted(found, reverse=True):
-        total += found[at]
-        if total > held:
-            break
-        lowest = at
-    return counts.where(power >= lowest)
-
-
 def align_tokenizers(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, held: int = HELD) -> DataFrame:
     """Align the tokens of every document under a byte-level BPE and a sentencepiece model.
 
@@ -184,7 +171,7 @@ def align_tokenizers(docs: DataFrame, a_path: str | None = None, b_path: str | N
     width = len(b_words)
     aligned, _ = stored(aligned_tokens(docs, a_path, b_path).withColumn("_row", F.monotonically_increasing_id()), "aligned-tokens")
     counts = settled(pair_counts(aligned, identity_map(byte_words(a_path), b_words), width))
-    common = _commonest(counts, held).toArrow().sort_by("pair")
+    common = commonest(counts, held).toArrow().sort_by("pair")
     known, known_n, known_best = (np.append(common[c].to_numpy(), 0).astype(np.int64) for c in ("pair", "n", "best"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

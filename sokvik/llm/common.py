@@ -52,6 +52,23 @@ def remove_table(spark: SparkSession, path: str) -> None:
     where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
+def commonest(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the largest counts ``n``, at most ``most`` of them.
+
+    The least count that still fits is found from a histogram over powers of ``2 ** (1 / 8)``, so
+    no row is sorted or sent to the driver for it. Rows of the last, partly fitting step stay out.
+    """
+    step = F.floor(F.log2("n") * 8)
+    steps = {r["step"]: r["rows"] for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("rows")).collect()}
+    least, total = 8 * 64, 0
+    for at in sorted(steps, reverse=True):
+        total += steps[at]
+        if total > most:
+            break
+        least = at
+    return counts.where(step >= least)
+
+
 def running_sum(df: DataFrame, group: str, key: str, value: str, rows: int, name: str = "before") -> DataFrame:
     """Add the sum of ``value`` over the rows of the same group that come earlier by ``key``.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sokvik.llm.common import id_remainder, settled, table, text_of
+from sokvik.llm.common import commonest, id_remainder, settled, table, text_of
 
 HELD_OUT_OF = 5
 #: Labelled documents that the word weights are learnt from.
@@ -44,6 +44,7 @@ SPACED = re.compile(rf"(?<![^\W_])(?:{LETTER}|[0-9@$!])(?:[ .\-_*]+(?:{LETTER}|[
 #: Amounts, dates and the like, which are no words although digits may stand for letters.
 NUMBER = re.compile(r"[+\-(#$€£]*\d[\d.,:/()+*\-]*[%$€£]?")
 REPEATED = re.compile(r"(.)\1\1")
+STRETCHED = re.compile(r"(.)\1{3,}")
 PUNCTUATION = ".,;:?\"'()[]{}<>#%&/\\`´’“”«»…-_=~*+|!$"
 
 
@@ -186,12 +187,12 @@ def letter_trigrams(words: DataFrame) -> dict[str, int]:
     edged = words.where(F.length("w") > 1).select(F.concat(F.lit(EDGE * 2), "w", F.lit(EDGE)).alias("w"), "n")
     grams = F.transform(F.sequence(F.lit(1), F.length("w") - 2), lambda i: F.substring("w", i, 3))
     counts = edged.select(F.explode(grams).alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r["gram"]: r["n"] for r in counts.orderBy(F.desc("n"), "gram").limit(TRIGRAMS).collect()}
+    return {r["gram"]: r["n"] for r in commonest(settled(counts), TRIGRAMS).collect()}
 
 
 def known_words(words: DataFrame, weights: dict[str, float]) -> dict[str, int]:
     """The most frequent words with their counts, and all toxic ones."""
-    known = {r["w"]: r["n"] for r in words.orderBy(F.desc("n"), "w").limit(KNOWN_WORDS).collect()}
+    known = {r["w"]: r["n"] for r in commonest(words, KNOWN_WORDS).collect()}
     return dict.fromkeys((f[:-1] for f in weights if f[-1] == "$"), min(known.values(), default=1)) | known
 
 
@@ -213,6 +214,7 @@ class ToxicityScorer:
         return max([self._restored(word), *(self._word(part) for part in re.findall(rf"{LETTER}+", word) if len(part) > 3)])
 
     def _restored(self, written: str) -> float:
+        written = STRETCHED.sub(r"\1\1\1", written)  # longer runs mean the same, so stretching a word hides nothing
         if not 3 <= len(written) <= 40 or NUMBER.fullmatch(written):
             return 0.0
         return self._word(self.speller.restore(written))

@@ -83,12 +83,12 @@ def test_disguises_among_long_words_and_within_runs(spark, documents):
     pick = random.Random(4)
     plain = [" ".join(pick.choice(["garden", "river", "a", "you", "summer", "class", "letter"]) for _ in range(20)) for _ in range(200)]
     texts = [t + (" idlot" if i % 4 == 0 else "") for i, t in enumerate(plain)]
-    toxic = ["a i d l o t", "i d l o t.", "(i d l o t)", "y o u i d l o t !", "1d107", "i d l o t " + "x" * 300]
+    toxic = ["a i d l o t", "i d l o t.", "(i d l o t)", "y o u i d l o t !", "1d107", "i d l o t " + "x" * 300, "idl" + "o" * 60 + "t"]
     harmless = ["c l a s s", "1 0 7 1 0 7", "10107", "12:30", "g a r d e n.", "$1,107"]
     labels = spark.createDataFrame([(i + 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
     found = {r["doc_id"]: r["predicted"] for r in toxicity.score_toxicity(documents(texts + toxic + harmless), labels).collect()}
     assert [t for i, t in enumerate(toxic, 201) if not found[i]] == []
-    assert [t for i, t in enumerate(harmless, 207) if found[i]] == []
+    assert [t for i, t in enumerate(harmless, 208) if found[i]] == []
 
 
 def test_letter_trigrams_count_every_document(documents):
