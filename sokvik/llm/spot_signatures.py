@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ ANCHORS = (
     "al como con del el ella los las lo más no para pero por se ser su sus una y"
 ).split()
 
-#: Likeness below which two signature sets may be called unlike by their sizes alone.
-LEAST_LIKENESS = 0.05
 #: Documents that are put in order together to find each one's successor.
 RANGE_DOCUMENTS = 1_000
 
@@ -52,17 +48,11 @@ def with_signatures(df: DataFrame, text: str, name: str) -> DataFrame:
     return df.withColumn("_words", words_of(F.col(text))).withColumn(name, signature_set(F.col("_words"))).drop("_words")
 
 
-def size_class(signatures: Column, least: float = LEAST_LIKENESS) -> Column:
-    """The partition of a set by its size; sets two partitions apart are less alike than ``least``."""
-    return F.floor(F.log(F.greatest(F.size(signatures), F.lit(1)).cast("double")) / -log(least))
-
-
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard likeness of two signature sets; sets too different in size are 0 without a comparison."""
-    far = F.abs(size_class(a, least) - size_class(b, least)) > 1
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard likeness of two signature sets; two empty sets are alike."""
     shared = F.size(F.array_intersect(a, b))
     union = F.size(a) + F.size(b) - shared
-    return F.when(far, 0.0).when((F.size(a) == 0) & (F.size(b) == 0), 1.0).otherwise(shared / union)
+    return F.when(union == 0, 1.0).otherwise(shared / union)
 
 
 def fingerprint(signatures: Column) -> Column:

@@ -121,3 +121,9 @@ def test_next_document_across_ranges(spark):
     docs = spark.range(0, 900, 3).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     found = {r["doc_id"]: r["next_text"] for r in spot_signatures.with_next(docs, ["text"], 20).collect()}
     assert found == {i: str((i + 3) % 900) for i in range(0, 900, 3)}
+
+
+def test_sets_of_very_different_sizes_have_their_true_likeness(spark):
+    a, b = F.array(F.lit(1)), F.sequence(F.lit(1), F.lit(200))
+    found = spark.range(1).select(spot_signatures.likeness(a, b), spot_signatures.likeness(b, F.array(F.lit(0)))).first()
+    assert tuple(found) == (1 / 200, 0)
