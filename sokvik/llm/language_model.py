@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ SHARD_BYTES = 16_000_000
 #: Bytes hashed at once, and bytes of text counted or scored at once.
 PIECE_BYTES, COUNTED_BYTES, SCORED_BYTES = 1 << 20, 12_000_000, 4_000_000
 
+#: Files that a task keeps open, well below what a process may map.
+OPEN_FILES = 4096
+
 START, END = np.uint64(0x51ED270B9F1B2C35), np.uint64(0xA0761D6478BD642F)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -194,7 +198,7 @@ def _blocks(shard: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Recor
     spans = list(zip(cuts.tolist(), cuts[1:].tolist()))
     return pa.RecordBatch.from_arrays([
         pa.array([int(shard[a]) for a, _ in spans], pa.int32()), pa.array([keys[a:b].T.tobytes() for a, b in spans], pa.binary()),
-        pa.array([counts[a:b].astype(np.uint32).T.tobytes() for a, b in spans], pa.binary())], ["shard", "keys", "counts"])
+        pa.array([counts[a:b].astype(np.int64).T.tobytes() for a, b in spans], pa.binary())], ["shard", "keys", "counts"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list]]:
@@ -207,7 +211,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list, list
                 keys, counts = [], []
             at = shard.as_py()
             keys.append(np.frombuffer(k.as_buffer(), np.uint64))
-            counts.append(np.frombuffer(c.as_buffer(), np.uint32))
+            counts.append(np.frombuffer(c.as_buffer(), np.int64))
     if at is not None:
         yield at, keys, counts
 
@@ -228,8 +232,8 @@ def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
             first, second, n = _count_pairs(*np.concatenate([k.reshape(2, -1) for k in keys], 1), np.concatenate(counts))
             key = _bigram(first, second)
             order = np.argsort(key)
-            _write(f"{path}/{shard}", bigrams=key[order], times=n[order].astype(np.uint32))
-            none, once = np.zeros(len(n), np.uint32), np.ones(len(n), np.uint32)
+            _write(f"{path}/{shard}", bigrams=key[order], times=n[order])
+            none, once = np.zeros(len(n), np.int64), np.ones(len(n), np.int64)
             before = _sum_by(first, none, none, n == 1, n == 2, n > 2)
             behind = _sum_by(second, n, once, none, none, none)
             words, *kinds = (np.concatenate(both) for both in zip(before, behind))
@@ -242,8 +246,7 @@ def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
                 found = [*np.sum(keys, 0).tolist(), *[0] * 8]
             else:
                 word, seen, after, once, twice, more = _sum_by(np.concatenate(keys), *np.concatenate([c.reshape(5, -1) for c in counts], 1))
-                kinds = {name: kind.astype(np.uint32) for name, kind in (("after", after), ("once", once), ("twice", twice), ("more", more))}
-                _write(f"{path}/{shard}", words=word, seen=seen.astype(np.int64), **kinds)
+                _write(f"{path}/{shard}", words=word, seen=seen, after=after, once=once, twice=twice, more=more)
                 of_after = np.bincount(np.minimum(after, 5).astype(np.int64), minlength=6)[1:5]
                 found = [0] * 4 + [int(v) for v in (*of_after, (after > 2).sum(), (seen > 0).sum(), seen.sum(), after.sum())]
             yield pa.RecordBatch.from_arrays([pa.array([v], pa.int64()) for v in found], totals)
@@ -260,18 +263,16 @@ def fit(texts: DataFrame, path: str, shard_bytes: int = SHARD_BYTES) -> dict:
 
 
 class MappedModel:
-    """The files of a fitted model, mapped when first used."""
+    """The files of a fitted model, mapped when used; of many files, those unused for longest are closed."""
 
     def __init__(self, path: str, model: dict):
-        self.path, self.model, self.files = path, model, {}
+        self.path, self.model = path, model
+        self._file = lru_cache(OPEN_FILES)(self._open)
 
-    def _file(self, shard: int, name: str, kind: str) -> np.ndarray:
-        key = (shard, name)
-        if key not in self.files:
-            where, root = fs.FileSystem.from_uri(f"{self.path}/{shard}/{name}")
-            found = where.get_file_info(root).is_file
-            self.files[key] = _map(f"{self.path}/{shard}/{name}", kind) if found else np.empty(0, kind)
-        return self.files[key]
+    def _open(self, shard: int, name: str, kind: str) -> np.ndarray:
+        where, root = fs.FileSystem.from_uri(f"{self.path}/{shard}/{name}")
+        found = where.get_file_info(root).is_file
+        return _map(f"{self.path}/{shard}/{name}", kind) if found else np.empty(0, kind)
 
     def _look_up(self, keys: np.ndarray, shard: np.ndarray, index: str, **columns: str) -> list[np.ndarray]:
         """Values of ``keys`` in each column, 0 where a key is missing; both arguments ascend by shard, then key."""
@@ -292,7 +293,7 @@ class MappedModel:
         starts = np.cumsum(lengths) - lengths
         model, held, side = self.model, self.model["bigram_d"], self.model["side"]
         word, of = np.unique(np.concatenate([[START], tokens]), return_inverse=True)
-        seen, after, *kinds = self._look_up(word, _shard(word, side * side), "words", seen="i8", after="u4", once="u4", twice="u4", more="u4")
+        seen, after, *kinds = self._look_up(word, _shard(word, side * side), "words", seen="i8", after="i8", once="i8", twice="i8", more="i8")
         context, of = _pairs(of[1:], lengths, of[0]), of[1:]
         unigram = (after - model["unigram_d"][np.minimum(after, 3)]) / model["continuations"] + model["unseen"]
         total = np.where(word == START, seen[word == END], seen)  # as many starts as ends, and each other word has a successor
@@ -301,7 +302,7 @@ class MappedModel:
         cell = _cell(word[context[example]], tokens[example], side)
         order = np.argsort(cell, kind="stable")
         times = np.empty(len(pair), np.int64)
-        times[order], = self._look_up(pair[order], cell[order], "bigrams", times="u4")
+        times[order], = self._look_up(pair[order], cell[order], "bigrams", times="i8")
         share = (times - held[np.minimum(times, 3)])[pair_of] / np.maximum(total, 1)[context]
         chance = np.log10(share + left[context] * unigram[of])
         base = np.log10((seen + 1) / (self.model["tokens"] + self.model["vocabulary"] + 1))
