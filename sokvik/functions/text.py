@@ -46,6 +46,11 @@ def year_number_key_col(year: Column, number: Column) -> Column:
     return F.concat(year.cast("string"), F.lit(":"), padded)
 
 
+def leading_number_col(number: Column) -> Column:
+    """The integer that a number text starts with (``12 del 2`` gives 12); null without one or beyond an int."""
+    return F.regexp_extract(number, "^[0-9]+", 0).try_cast("int")
+
+
 def id_year_number_col(doc_id: Column, year: Column, number: Column) -> Column:
     """The searchable composite identifier ``"<id> <year>:<number>"``."""
     return F.concat(doc_id, F.lit(" "), year.cast("string"), F.lit(":"), number)

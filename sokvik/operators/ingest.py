@@ -155,13 +155,16 @@ def override_titles(df: DataFrame, titles: DataFrame, years=OVERRIDE_YEARS) -> D
         .withColumn("overridden", hit).drop("_key", "_new_title")
 
 
-def to_documents(accepted: DataFrame, source: str = ARCHIVE_SOURCE) -> DataFrame:
-    """Map accepted records to document columns; HTML becomes cleaned one-line text."""
+def to_documents(accepted: DataFrame, source: str = ARCHIVE_SOURCE, carry=()) -> DataFrame:
+    """Map accepted records to document columns; HTML becomes cleaned one-line text.
+
+    The columns named in ``carry`` are kept beside them.
+    """
     text = X.clean_page_text(html_text_col(F.col("html")))
     return accepted.select(
         "id", F.lit(None).cast("string").alias("urn"), "year", "number", "type", "title",
         F.lit(source).alias("source"), F.col("pdf_url").alias("url"), text.alias("full_text"),
-        "related_id", F.lit(False).alias("is_indexed"),
+        "related_id", F.lit(False).alias("is_indexed"), *carry,
     )
 
 

@@ -73,6 +73,8 @@ def oracle_queries() -> dict[str, str]:
         "validate_documents": GJ.VALIDATION_FAILURES_SQL,
         "request_volume": LJ.REQUEST_VOLUME_SQL,
         "multi_part_reports": RJ.MULTI_PART_SQL,
+        "decade_keywords": RJ.DECADE_KEYWORDS_SQL,
+        "scan_quality": RJ.SCAN_QUALITY_SQL,
         "index_pending": IJ.INDEXED_STORE_SQL,
         "ingest_report": GJ.INGEST_REPORT_SQL,
         "count_pending": IJ.PENDING_COUNT_SQL,
