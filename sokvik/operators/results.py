@@ -36,7 +36,7 @@ def check_order(order: str | None) -> str:
     return order
 
 
-def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Number all rows of ``df`` from 1 in ``order`` (a total order), fully distributed."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -48,7 +48,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
     counts = ordered.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    rank = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast(rank_type)
     return ordered.join(F.broadcast(offsets), "_part").select(rank.alias(rank_col), *cols)
 
 

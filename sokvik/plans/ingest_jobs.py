@@ -15,11 +15,12 @@ from sokvik.functions import text as X
 from sokvik.operators import catalog as C
 from sokvik.operators import ingest as I
 from sokvik.operators.index_store import index_pending
-from sokvik.session import scratch_path
+from sokvik.session import ensure_checkpoint_dir, scratch_path
 from sokvik.sources import fs as FS
 from sokvik.sources import tables as TB
 from sokvik.sources.archives import parse_json_records as _parse
 from sokvik.sources.html import html_text_col
+from sokvik.sources.pdf import read_page_texts
 from sokvik.sources.sink import append_documents, flags_of, read_rows, read_store
 
 PARSED_COLUMNS = ["path", "member", "ok", "dok_id", "rm", "nummer", "typ", "titel", "relaterat_id",
@@ -201,6 +202,23 @@ def assemble_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.assemble_pages(TB.read_page_texts(spark, base_dir))
 
 
+def extract_page_texts_into(spark: SparkSession, base_dir: str, texts_path: str, rejects_path: str) -> DataFrame:
+    """Write the page texts of the downloaded PDFs to the new folder ``texts_path`` and return them.
+
+    PDFs that can't be read are listed with their url and the reason under ``rejects_path``.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = read_page_texts(TB.read_table(spark, base_dir, "remote_files")).checkpoint()
+    rows.where("error IS NOT NULL").select(F.col("pdf_url").alias("url"), F.col("error").alias("reason")).write.parquet(rejects_path)
+    rows.where("error IS NULL").select("pdf_url", "page_no", "text").write.parquet(texts_path)
+    return spark.read.schema(TB.PAGE_TEXT_SCHEMA).parquet(texts_path)
+
+
+def extract_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The text of every page of the downloaded PDFs, from which the scanned series is ingested."""
+    return extract_page_texts_into(spark, base_dir, scratch_path(spark, "page-texts"), scratch_path(spark, "unreadable-pdfs"))
+
+
 def flatten_newlines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page texts with every CR and LF turned into a space."""
     p = TB.read_page_texts(spark, base_dir)

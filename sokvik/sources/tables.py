@@ -62,6 +62,11 @@ SEARCH_REQUEST_SCHEMA = T.StructType([
     T.StructField("page", T.IntegerType()),
 ])
 
+REMOTE_FILE_SCHEMA = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "document_store": DOCUMENT_SCHEMA,
     "archive_members": ARCHIVE_MEMBER_SCHEMA,
@@ -70,6 +75,7 @@ SCHEMAS = {
     "landing_pages": FETCHED_PAGE_SCHEMA,
     "page_texts": PAGE_TEXT_SCHEMA,
     "search_requests": SEARCH_REQUEST_SCHEMA,
+    "remote_files": REMOTE_FILE_SCHEMA,
 }
 
 
