@@ -52,6 +52,22 @@ def test_postings_are_grouped_before_the_shuffle(spark):
     assert "partial_collect_list" in shuffled and "partial_count" in shuffled
 
 
+def test_words_are_not_stemmed_at_each_place_they_stand(spark):
+    assert "regexp_replace" not in _plan(IX.build_postings(IX.to_search_documents(golden_docs(spark))))
+
+
+def test_written_postings_equal_built_ones_even_if_ids_repeat(spark, monkeypatch):
+    monkeypatch.setattr(IX, "TOKENS_AT_ONCE", 3)
+    docs = golden_docs(spark)
+    for stored in (docs, docs.unionByName(docs)):
+        path = scratch_path(spark, "index")
+        IX.write_index(stored, path)
+        written = IX.read_index(spark, path).postings
+        built = IX.build_postings(IX.to_search_documents(stored))
+        assert sorted(map(str, written.collect())) == sorted(map(str, built.collect()))
+        assert written.groupBy("term", "field", "id").count().where("count > 1").isEmpty()
+
+
 def test_pages_partition_the_ranked_list(ix):
     ranked = R.sort_by_year_number(ix.docs)
     seen = []

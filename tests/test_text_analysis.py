@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,11 @@ def test_swedish_stems(spark):
     assert got == STEMS
 
 
+def test_terms_of_an_array_equal_those_of_a_column():
+    assert A.terms_of_array(pa.array(list(STEMS))).to_pylist() == list(STEMS.values())
+    assert A.terms_of_array(pa.array(["katter", "och"]), "simple").to_pylist() == ["katter", "och"]
+
+
 def test_stem_is_a_prefix_of_the_token(spark):
     words = ["bröllops", "fullt", "löst", "anden", "arnas", "heterna", "klokhet", "bilagorna", "tt", "äädd"]
     got = _one_col(spark, words, A.swedish_stem)
