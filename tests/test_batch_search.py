@@ -127,3 +127,50 @@ def test_patterns_match_terms_that_no_request_spells_out(spark, ix):
     rows += [(10 + i, None, None, q, [], [], None, None, None) for i, q in enumerate(["rymdforskning", "trist", "katt"])]
     mixed = {r["request_id"]: r["total"] for r in batch_search(ix, spark.createDataFrame(rows, SEARCH_REQUEST_SCHEMA)).collect()}
     assert {i: n for i, n in mixed.items() if i < 10} == alone
+
+
+def _stored_mb(spark) -> float:
+    import os
+
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(top, name)) for top, _, names in os.walk(folder) for name in names) / 1e6
+
+
+def test_hits_of_common_words_are_never_stored(spark):
+    # Texts made up for the test: each holds the same 20 words, so each query matches every document.
+    words = [f"ord{chr(97 + i)}" for i in range(20)]
+    docs = [(f"D{i:04}", "sou", 2000, str(i), f"Titel {i}", " ".join(words[i % 20:] + words[:i % 20]), "") for i in range(1000)]
+    path = scratch_path(spark, "common-index")
+    IX.write_index(golden_docs(spark, docs), path)
+    queries = [f"{a} {b}" for a in words for b in words]
+    rows = [(i, None, None, q, [], [], "year_number_sort", "asc", 40 + i % 9) for i, q in enumerate(queries)]
+    requests, common = spark.createDataFrame(rows, SEARCH_REQUEST_SCHEMA), IX.read_index(spark, path)
+    before = _stored_mb(spark)
+    out = batch_search(common, requests).collect()
+    assert _stored_mb(spark) - before < 2
+    assert {(r["total"], r["pages"]) for r in out} == {(1000, 84)}
+    order = [d[0] for d in docs]
+    for r in out:
+        first = (r["page"] - 1) * 12
+        assert [(h["rank"], h["id"]) for h in r["hits"]] == list(enumerate(order[first:first + 12], first + 1))
+
+
+def test_positions_agree_with_single_searches(spark):
+    import random
+
+    from sokvik.operators.matching import match_phrase, match_proximity
+
+    # Texts made up for the test, of few words, so that phrases and repeated words are common.
+    rng = random.Random(5)
+    docs = [(f"D{i:02}", "sou", 2000, str(i), "Titel", " ".join(rng.choices("katt hund fisk och".split(), k=rng.randint(1, 12))), "")
+            for i in range(40)]
+    path = scratch_path(spark, "places-index")
+    IX.write_index(golden_docs(spark, docs), path)
+    ix = IX.read_index(spark, path)
+    asked = [("katt hund", 0), ("katt och hund", 0), ("katt katt", 0), ("katt hund", 1), ("hund hund", 3), ("fisk katt fisk", 2)]
+    rows = [(i, None, None, f'"{text}"' + (f"~{slop}" if slop else ""), [], [], None, None, None) for i, (text, slop) in enumerate(asked)]
+    out = {r["request_id"]: r for r in batch_search(ix, spark.createDataFrame(rows, SEARCH_REQUEST_SCHEMA), per_page=50).collect()}
+    for i, (text, slop) in enumerate(asked):
+        single = match_proximity(ix, text, slop) if slop else match_phrase(ix, text)
+        want = {r["id"]: r["score"] for r in single.collect()}
+        assert {h["id"]: h["score"] for h in out[i]["hits"]} == pytest.approx(want) and want
