@@ -147,3 +147,10 @@ def test_stems_agree_with_a_direct_implementation(spark, small_dir):
     bad = [(r["token"], r["stem"], _python_stem(r["token"])) for r in rows if r["stem"] != _python_stem(r["token"])]
     bad += [(w, got[w], _python_stem(w)) for w in extra if got[w] != _python_stem(w)]
     assert bad == []
+
+
+def test_words_are_lower_cased_as_if_each_stood_alone(spark):
+    values = ["ΑΣ'Α ΟΔΟΣ. ΣΑΣ:Σ", "İstanbul  ÅÄÖ-1²\n", " ", "", None]
+    lowered = _one_col(spark, values, A.lower_text)
+    assert lowered == {values[0]: "ας α οδος σας σ", values[1]: "i̇stanbul åäö 1²", " ": "", "": "", None: ""}
+    assert _one_col(spark, values, A.lower_tokens) == {v: low.split() for v, low in lowered.items()}
