@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from sokvik.operators import doc_blocks as DB
 from sokvik.operators import index as IX
-from sokvik.operators.batch import batch_search
+from sokvik.operators.batch import NEAR_PAGES, batch_search
 from sokvik.operators.query_string import parse_query
 from sokvik.operators.search import search
 from sokvik.session import scratch_path
@@ -174,3 +175,18 @@ def test_positions_agree_with_single_searches(spark):
         single = match_proximity(ix, text, slop) if slop else match_phrase(ix, text)
         want = {r["id"]: r["score"] for r in single.collect()}
         assert {h["id"]: h["score"] for h in out[i]["hits"]} == pytest.approx(want) and want
+
+
+def test_pages_near_the_start_take_one_evaluation(spark, ix, monkeypatch):
+    passes, answers = [], DB.answers
+    monkeypatch.setattr(DB, "answers", lambda *args: passes.append(1) or answers(*args))
+
+    def hits(page):
+        # A request made up for the test.
+        asked = spark.createDataFrame([(1, None, None, "katt OR hund", [], [], "title_sort", "asc", page)], SEARCH_REQUEST_SCHEMA)
+        passes.clear()
+        row = batch_search(ix, asked, per_page=1).first()
+        return row["page"], [(h["rank"], h["id"]) for h in row["hits"]], len(passes)
+    first, last, later = hits(1), hits(NEAR_PAGES), hits(NEAR_PAGES + 1)
+    assert first[0] == 1 and len(first[1]) == 1 and first[2] == 1
+    assert last[:2] == later[:2] and last[1][0][0] == last[0] > 1 and (last[2], later[2]) == (1, 2)
