@@ -8,6 +8,7 @@ import os
 import zipfile
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from sokvik.operators import catalog as C
@@ -264,3 +265,14 @@ def test_only_rows_with_a_wanted_key_are_read_on(spark):
     texts = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 1)], "pdf_url string, page_no int")
     wanted = spark.createDataFrame([("a",), ("a",), (None,)], "link string")
     assert sorted(r["page_no"] for r in C.matching(texts, "pdf_url", wanted, "link").collect()) == [1, 2]
+
+
+def test_a_large_archive_is_passed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(AR, "UNPACKED_AT_ONCE", 250)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as zf:
+        for i in range(7):
+            zf.writestr(f"m{i}.json", b"x" * 100)
+    parts = list(AR._unzip_batches("/landing")([pd.DataFrame({"path": ["/landing/a.zip"], "content": [packed.getvalue()]})]))
+    assert [len(p) for p in parts] == [3, 3, 1]
+    assert [m for p in parts for m in p["member"]] == [f"m{i}.json" for i in range(7)]
