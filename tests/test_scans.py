@@ -38,6 +38,17 @@ def test_made_up_scans(spark):
     assert S.correct_scans(pages.limit(0), docs).count() == S.scan_quality(pages.limit(0), docs).count() == 0
 
 
+def test_words_are_looked_up_without_a_table_of_each_scan(spark):
+    docs = golden_docs(spark, [("K1", "sou", 2001, "1", "Barn", "barn får lära sig", "")])
+    pages = spark.createDataFrame([("a", 1, "barn barn lar 11 1ä"), ("b", 1, "Barn")], PAGE_TEXT_SCHEMA)
+    quality = S.scan_quality(pages, docs)
+    plan = quality._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate [pdf_url" in line and "word#" in line for line in plan.splitlines())
+    want = {("a", 1, 0, 0, 4, 2, 0.5), ("b", 1, 0, 0, 1, 0, 0.0)}
+    assert {tuple(r) for r in quality.collect()} == want
+    assert {tuple(r) for r in S.scan_quality(pages, docs, max_broadcast_words=0).collect()} == want
+
+
 def misread_forms(word):
     """Every way to misread one or more letters of a word."""
     parts = regex.findall("|".join(p for p, _ in S.MISREADINGS) + "|.", word)
