@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from sokvik.operators import scans as S
 from sokvik.plans import ingest_jobs, report_jobs
@@ -87,3 +88,9 @@ def test_unusable_pairs_are_refused():
     for pairs in ((("l", "l"),), (("a", "bc"),), (("a", "b"), ("b", "c"))):
         with pytest.raises(ValueError):
             S._check_misreadings(pairs)
+
+
+def test_line_breaks_are_flattened_without_a_lookup_of_each_character(spark):
+    page = spark.createDataFrame([("a\r\nb\n\rå",)], "text string").select(X.flatten_newlines_col(F.col("text")).alias("text"))
+    assert page.first()["text"] == "a  b  å"
+    assert "translate" not in page._jdf.queryExecution().analyzed().toString()
